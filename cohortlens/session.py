@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -67,3 +68,8 @@ def work_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, name: str) -> str:
     """A named sub-folder of :func:`work_root` for one job's outputs."""
     return f"{work_root(spark)}/{name}"
+
+
+def input_key(base_dir: str) -> str:
+    """A short stable name for an input folder, to keep per-input state apart."""
+    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
