@@ -85,6 +85,19 @@ def build_monitoring(spark, roster: DataFrame, sessions: DataFrame, assignments:
     wanted = F.col("cohorte").isin(*labels) if labels else F.lit(False)
     s_cells = C.session_cell_stats(sessions.where(wanted))
     a_cells = C.assignment_cell_stats(assignments.where(wanted))
+    return monitoring_from_cells(spark, roster, s_cells, a_cells, labels, planned, keep_totals)
+
+
+def monitoring_from_cells(spark, roster: DataFrame, s_cells: DataFrame, a_cells: DataFrame,
+                          labels: list[str], planned: DataFrame | None = None,
+                          keep_totals: bool = False) -> DataFrame:
+    """Monitoring rows from cell aggregates (see :mod:`cohortlens.operators.cells`).
+
+    Cells may come from a batch aggregation or from a streaming query's
+    state; cells of cohorts outside ``labels`` are ignored.
+    """
+    wanted = F.col("cohorte").isin(*labels) if labels else F.lit(False)
+    s_cells, a_cells = s_cells.where(wanted), a_cells.where(wanted)
     totals = totals_for(spark, labels, s_cells, a_cells, planned)
 
     people = roster_columns(roster)
