@@ -91,6 +91,16 @@ def split_log(spark: SparkSession, base_dir: str, kind: str, out_dir: str | None
     return outputs.read_latest(spark, f"{out_dir}/{kind}_cuarentena")
 
 
+def split_log_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined session rows, without writing (lazy)."""
+    return split_log(spark, base_dir, "sesiones")
+
+
+def split_log_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined assignment rows, without writing (lazy)."""
+    return split_log(spark, base_dir, "trabajos")
+
+
 def quarantine_session_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate the session log: write clean and quarantine tables, return the quarantine."""
     return split_log(spark, base_dir, "sesiones", job_folder(spark, "validacion"))
