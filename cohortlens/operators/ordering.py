@@ -7,7 +7,8 @@ the rows are range-partitioned on ``group + order`` keys instead, so a hot
 group is cut into consecutive slices across many tasks. Each slice numbers
 its rows locally; the slice sizes (one row per slice and group) are summed
 in order to give each slice its offset, and the lag across a slice boundary
-comes from the previous slice's last row.
+comes from the previous slice's last row. The sliced rows are checkpointed
+to the shared working folder before they are used twice.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.session import work_root
+
 
 def positions_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[Column | str],
                             lag_col: str | None = None, partitions: int | None = None
@@ -27,8 +30,13 @@ def positions_within_groups(df: DataFrame, group_cols: list[str], order_cols: li
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     orders = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    # The slice of a row depends on sampled range bounds, so it is fixed once
+    # by a reliable checkpoint: both uses below, and any recomputation after
+    # a lost executor, then see the same slices.
+    work_root(spark)
     ranged = (df.repartitionByRange(n, *[F.col(g) for g in group_cols], *orders)
-              .withColumn("_slice", F.spark_partition_id()))
+              .withColumn("_slice", F.spark_partition_id())
+              .checkpoint(eager=True))
     local = Window.partitionBy("_slice", *group_cols).orderBy(*orders)
     ranged = ranged.withColumn("_local", F.row_number().over(local))
     slice_aggs = [F.count(F.lit(1)).alias("_n")]

@@ -272,15 +272,14 @@ def roster_duplicate_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     return groups.where(F.col("n") >= 2)
 
 
-def derive_contact_handles(spark: SparkSession, base_dir: str,
-                           domain: str = "example.com") -> DataFrame:
-    """Username and e-mail derived from the name by the handle rule, and whether they agree.
+def contact_handles(roster: DataFrame, domain: str = "example.com") -> DataFrame:
+    """Username and e-mail derived from each name by the handle rule, and whether they agree.
 
     The rule: first letter of the first name plus the surname(s) without
     spaces, lower-cased with accents kept, then a number (``id mod 990 +
-    10``) and ``@domain``.
+    10``) and ``@domain``. ``coincide`` compares the stored username without
+    its trailing digits with that base.
     """
-    roster = T.read_roster(spark, base_dir, check=False)
     name = text.trim_space("name")
     first = F.substring_index(name, " ", 1)
     surname = F.when(F.instr(name, " ") > 0,
@@ -293,3 +292,9 @@ def derive_contact_handles(spark: SparkSession, base_dir: str,
         usuario.alias("usuario"),
         F.concat(usuario, F.lit("@" + domain)).alias("correo"),
         F.when(F.col("username").isNotNull(), stored == base).alias("coincide"))
+
+
+def derive_contact_handles(spark: SparkSession, base_dir: str,
+                           domain: str = "example.com") -> DataFrame:
+    """Derived handles of every roster student and whether the stored username agrees."""
+    return contact_handles(T.read_roster(spark, base_dir, check=False), domain)

@@ -49,10 +49,11 @@ def work_root(spark: SparkSession) -> str:
     that tests and single-machine runs work; a cluster session without it is
     an error, because a machine-local folder is not visible to executors.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(f"{configured.rstrip('/')}/rdd")
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
