@@ -85,52 +85,34 @@ def session_cells_array(cells_map, total) -> Column:
 def assignment_cells_array(delivered, total) -> Column:
     """0/1 flags of assignments 1..total from the array of delivered ordinals."""
     delivered = F.coalesce(col(delivered), F.array().cast("array<int>"))
+    flags = F.map_from_arrays(delivered, F.array_repeat(F.lit(1).cast("tinyint"),
+                                                        F.size(delivered)))
     return F.transform(item_range(total),
-                       lambda j: F.array_contains(delivered, j).cast("tinyint"))
+                       lambda j: F.coalesce(flags[j], F.lit(0).cast("tinyint")))
 
 
-def share_of(cells: Column, predicate, total) -> Column:
-    """Share of ``cells`` meeting ``predicate`` over ``total``; 0.0 if total is 0."""
-    total = col(total)
-    hits = F.size(F.filter(cells, predicate))
-    return F.when(total > 0, hits / total.cast("double")).otherwise(F.lit(0.0))
-
-
-def completion_score(sessions: Column, assignments: Column, n_sessions, n_assignments,
-                     opening, closing) -> Column:
-    """Weighted completion score, unrounded.
+def before_cutoff(ts, cutoff) -> Column:
+    """Rows strictly before midnight at the start of the cutoff date.
 
-    ``40*min(a, 1) + 50*min(e, 1) + 5*opening + 5*closing`` with ``a`` the
-    share of session cells attended and ``e`` the share of assignment cells
-    equal to 1. A null survey makes the score null.
+    A null timestamp is never before the cutoff, so it is dropped too.
     """
-    attendance = share_of(sessions, is_attended, n_sessions)
-    delivery = share_of(assignments, lambda t: t == 1, n_assignments)
-    return (F.least(attendance, F.lit(1.0)) * ATTENDANCE_WEIGHT
-            + F.least(delivery, F.lit(1.0)) * DELIVERY_WEIGHT
-            + col(opening) * SURVEY_WEIGHT
-            + col(closing) * SURVEY_WEIGHT)
-
-
-def pending_items(cells: Column, prefix: str, done) -> Column:
-    """Names ``prefix + i`` of the cells not ``done``, in ordinal order."""
-    names = F.transform(
-        cells,
-        lambda c, i: F.when(~done(c), F.concat(F.lit(prefix), (i + 1).cast("string"))))
-    return F.filter(names, lambda n: n.isNotNull())
-
-
-def pending_sessions(sessions: Column) -> Column:
-    return pending_items(sessions, SESSION_PREFIX, is_attended)
+    return col(ts) < F.lit(f"{cutoff.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
-def pending_assignments(assignments: Column) -> Column:
-    return pending_items(assignments, ASSIGNMENT_PREFIX, lambda t: t == 1)
+def item_names(ordinals, prefix: str) -> Column:
+    """``[prefix + i for i in ordinals]`` with built-in array functions only.
 
+    The ordinals are joined into one text and split again
+    (``"sesion_" + "1,sesion_3"`` -> ``["sesion_1", "sesion_3"]``), which
+    stays inside generated code instead of evaluating a lambda per element.
+    """
+    ordinals = col(ordinals)
+    joined = F.concat(F.lit(prefix),
+                      F.array_join(ordinals.cast("array<string>"), "," + prefix))
+    return F.when(F.size(ordinals) > 0, F.split(joined, ",")).otherwise(
+        F.array().cast("array<string>"))
 
-def before_cutoff(ts, cutoff) -> Column:
-    """Rows strictly before midnight at the start of the cutoff date.
 
-    A null timestamp is never before the cutoff, so it is dropped too.
-    """
-    return col(ts) < F.lit(f"{cutoff.isoformat()} 00:00:00").cast("timestamp_ntz")
+def ordinals_within(ordinals, total) -> Column:
+    """The ordinals (sorted, >= 1) that are at most ``total``."""
+    return F.filter(col(ordinals), lambda i: i <= col(total))

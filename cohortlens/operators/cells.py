@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.expressions import ABSENT, LIVE, RECORDING, first_row_key
+from cohortlens.functions.expressions import (ABSENT, LIVE, RECORDING, first_row_key,
+                                              is_attended)
 
 SESSION_ITEM = "sesion_num"
 ASSIGNMENT_ITEM = "trabajo_num"
@@ -95,11 +96,14 @@ def session_student_stats(session_cells: DataFrame) -> DataFrame:
     """Per ``(cohorte, id)``: session counts, time bounds and first statuses.
 
     ``celdas_sesion`` maps each ordinal >= 1 to the first row's status
-    (absent when that status is null); its size is bounded by the number of
-    distinct ordinals of the student, not by the number of rows.
+    (absent when that status is null) and ``atendidas`` lists, ascending,
+    the ordinals whose first status is attended; both are bounded by the
+    number of distinct ordinals of the student, not by the number of rows.
     """
     status = F.coalesce(F.col("primera.tipo_asistencia"), F.lit(ABSENT))
-    entry = F.when(F.col(SESSION_ITEM) >= 1, F.struct(F.col(SESSION_ITEM), status))
+    item = F.col(SESSION_ITEM)
+    entry = F.when(item >= 1, F.struct(item, status))
+    attended = F.when((item >= 1) & is_attended(status), item)
     return (session_cells.where(F.col("estudiante_id").isNotNull())
             .groupBy("cohorte", F.col("estudiante_id").alias("id")).agg(
                 F.sum("n_filas").alias("sesiones_asistidas"),
@@ -107,7 +111,8 @@ def session_student_stats(session_cells: DataFrame) -> DataFrame:
                 F.sum("n_grabacion").alias("sesiones_grabacion"),
                 F.min("ts_min").alias("s_primera"),
                 F.max("ts_max").alias("s_ultima"),
-                F.map_from_entries(F.collect_list(entry)).alias("celdas_sesion")))
+                F.map_from_entries(F.collect_list(entry)).alias("celdas_sesion"),
+                F.array_sort(F.collect_list(attended)).alias("atendidas")))
 
 
 def assignment_student_stats(assignment_cells: DataFrame) -> DataFrame:
@@ -119,4 +124,4 @@ def assignment_student_stats(assignment_cells: DataFrame) -> DataFrame:
                 F.sum("n_entregado").alias("trabajos_true"),
                 F.min("ts_min").alias("t_primera"),
                 F.max("ts_max").alias("t_ultima"),
-                F.collect_list(entry).alias("celdas_trabajo")))
+                F.array_sort(F.collect_list(entry)).alias("celdas_trabajo")))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import expressions as X
+from cohortlens.functions.frames import literal_rows
 from cohortlens.operators import cells as C
 
 # Output columns after the roster's own columns.
@@ -34,7 +35,7 @@ def roster_columns(roster: DataFrame) -> list[str]:
 
 def cohort_frame(spark, labels: list[str]) -> DataFrame:
     """A one-column DataFrame of cohort labels (a bounded, driver-side list)."""
-    return spark.createDataFrame([(label,) for label in labels], "cohorte string")
+    return literal_rows(spark, [(label,) for label in labels], [("cohorte", "string")])
 
 
 def roster_by_cohort(roster: DataFrame, labels: list[str]) -> DataFrame:
@@ -101,38 +102,80 @@ def monitoring_from_cells(spark, roster: DataFrame, s_cells: DataFrame, a_cells:
     totals = totals_for(spark, labels, s_cells, a_cells, planned)
 
     people = roster_columns(roster)
+    totals = totals.select(
+        "cohorte", "n_sesiones", "n_trabajos",
+        X.item_names(X.item_range("n_sesiones"), X.SESSION_PREFIX).alias("_todas_s"),
+        X.item_names(X.item_range("n_trabajos"), X.ASSIGNMENT_PREFIX).alias("_todas_t"))
     base = roster_by_cohort(roster.select(*people), labels).join(
         F.broadcast(totals), "cohorte")
     joined = (base
-              .join(C.session_student_stats(s_cells), ["cohorte", "id"], "left")
-              .join(C.assignment_student_stats(a_cells), ["cohorte", "id"], "left"))
+              .join(session_items(C.session_student_stats(s_cells), totals),
+                    ["cohorte", "id"], "left")
+              .join(assignment_items(C.assignment_student_stats(a_cells), totals),
+                    ["cohorte", "id"], "left"))
     return monitoring_projection(joined, people, keep_totals)
 
 
+def session_items(stats: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per student with session rows: the N cells, attended count and pending names.
+
+    Computed on the per-student rows (before the roster join), so the array
+    work runs in parallel with the aggregation's partitions.
+    """
+    n = F.col("n_sesiones")
+    attended = X.ordinals_within("atendidas", n)
+    return stats.join(F.broadcast(totals.select("cohorte", "n_sesiones")), "cohorte").select(
+        "cohorte", "id", "sesiones_asistidas", "sesiones_en_vivo", "sesiones_grabacion",
+        "s_primera", "s_ultima",
+        X.session_cells_array("celdas_sesion", n).alias("_sesiones"),
+        F.size(attended).alias("_n_atendidas"),
+        X.item_names(F.array_except(X.item_range(n), attended), X.SESSION_PREFIX)
+        .alias("_no_vistas"))
+
+
+def assignment_items(stats: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per student with assignment rows: the M flags, delivered count and pending names."""
+    m = F.col("n_trabajos")
+    delivered = X.ordinals_within("celdas_trabajo", m)
+    return stats.join(F.broadcast(totals.select("cohorte", "n_trabajos")), "cohorte").select(
+        "cohorte", "id", "trabajos_entregados", "t_primera", "t_ultima",
+        X.assignment_cells_array(delivered, m).alias("_trabajos"),
+        F.size(delivered).alias("_n_entregados"),
+        X.item_names(F.array_except(X.item_range(m), delivered), X.ASSIGNMENT_PREFIX)
+        .alias("_no_avalados"))
+
+
 def monitoring_projection(joined: DataFrame, people: list[str], keep_totals: bool = False
                           ) -> DataFrame:
-    """Final projection of the monitoring table from joined per-student stats."""
+    """Final projection: defaults for students without rows, percentages and score.
+
+    Only built-in, code-generated expressions run here: the cells of
+    students without rows are constant arrays, and the score comes from the
+    attended and delivered counts.
+    """
     n_s, n_t = F.col("n_sesiones"), F.col("n_trabajos")
-    sessions = X.session_cells_array("celdas_sesion", n_s)
-    assignments = X.assignment_cells_array("celdas_trabajo", n_t)
-    staged = joined.select(
-        "*",
-        sessions.alias("sesiones"),
-        assignments.alias("trabajos"))
-    out = staged.select(
-        "cohorte", *people, "sesiones", "trabajos",
+    sessions = F.coalesce("_sesiones", F.array_repeat(F.lit(X.ABSENT), n_s))
+    assignments = F.coalesce("_trabajos", F.array_repeat(F.lit(0).cast("tinyint"), n_t))
+    attendance = F.when(n_s > 0, F.coalesce("_n_atendidas", F.lit(0)) / n_s.cast("double")) \
+        .otherwise(F.lit(0.0))
+    delivery = F.when(n_t > 0, F.coalesce("_n_entregados", F.lit(0)) / n_t.cast("double")) \
+        .otherwise(F.lit(0.0))
+    score = (F.least(attendance, F.lit(1.0)) * X.ATTENDANCE_WEIGHT
+             + F.least(delivery, F.lit(1.0)) * X.DELIVERY_WEIGHT
+             + F.col("encuesta_inicial") * X.SURVEY_WEIGHT
+             + F.col("encuesta_final") * X.SURVEY_WEIGHT)
+    return joined.select(
+        "cohorte", *people, sessions.alias("sesiones"), assignments.alias("trabajos"),
         F.least("s_primera", "t_primera").alias("primera_actividad"),
         "sesiones_asistidas", "sesiones_en_vivo", "sesiones_grabacion",
         "trabajos_entregados",
         X.percent_half_up("sesiones_asistidas", n_s).alias("pct_asistencia"),
         X.percent_half_up("trabajos_entregados", n_t).alias("pct_entrega"),
         F.greatest("s_ultima", "t_ultima").alias("ultima_actividad"),
-        X.completion_score(F.col("sesiones"), F.col("trabajos"), n_s, n_t,
-                           "encuesta_inicial", "encuesta_final").alias("complecion_min"),
-        X.pending_sessions(F.col("sesiones")).alias("sesiones_no_vistas"),
-        X.pending_assignments(F.col("trabajos")).alias("trabajos_no_avalados"),
+        score.alias("complecion_min"),
+        F.coalesce("_no_vistas", "_todas_s").alias("sesiones_no_vistas"),
+        F.coalesce("_no_avalados", "_todas_t").alias("trabajos_no_avalados"),
         *([n_s, n_t] if keep_totals else []))
-    return out
 
 
 def monitoring_columns(roster: DataFrame) -> list[str]:

@@ -15,6 +15,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.frames import literal_rows
 from cohortlens.operators import monitoring as M
 from cohortlens.plans.legacy import legacy_detail_table
 from cohortlens.plans.monitoring import cut
@@ -61,7 +62,7 @@ def _stage(table: DataFrame, stage_root: str) -> DataFrame:
 
 def _means_report(staged: DataFrame, widths: dict[str, int]) -> DataFrame:
     spark = staged.sparkSession
-    sizes = spark.createDataFrame(list(widths.items()), "cohorte string, columnas int")
+    sizes = literal_rows(spark, list(widths.items()), [("cohorte", "string"), ("columnas", "int")])
     return staged.groupBy("cohorte").agg(
         F.count(F.lit(1)).alias("filas"),
         F.avg("pct_asistencia").alias("asistencia_media"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import expressions as X
+from cohortlens.functions.frames import literal_rows
 from cohortlens.operators import cells as C
 from cohortlens.operators import monitoring as M
 from cohortlens.sources import tables as T
@@ -39,8 +40,9 @@ def monitoring_for_cohort(spark: SparkSession, roster: DataFrame, sessions: Data
     """One cohort's monitoring table, without the cohort column."""
     planned_frame = None
     if planned is not None:
-        planned_frame = spark.createDataFrame(
-            [(cohort, planned[0], planned[1])], "cohorte string, n_sesiones int, n_trabajos int")
+        planned_frame = literal_rows(spark, [(cohort, planned[0], planned[1])],
+                                     [("cohorte", "string"), ("n_sesiones", "int"),
+                                      ("n_trabajos", "int")])
     return M.build_monitoring(spark, roster, sessions, assignments, [cohort],
                               planned_frame).drop("cohorte")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import expressions as X
 from cohortlens.functions import text
+from cohortlens.functions.frames import literal_rows
 from cohortlens.operators import cells as C
 from cohortlens.operators import monitoring as M
 from cohortlens.plans.monitoring import DEFAULT_CUTOFF, monitoring_table_cohorts
@@ -209,8 +210,8 @@ def write_weekly_snapshots(spark: SparkSession, base_dir: str, table_dir: str,
     version = outputs.new_version()
     planned_progress(spark, base_dir, pending).write.mode("errorifexists").partitionBy(
         "corte").parquet(f"{table_dir}/{version}")
-    spark.createDataFrame([(c, version) for c in pending], "corte date, version string") \
-        .coalesce(1).write.mode("append").json(f"{table_dir}/{SNAPSHOT_COMMITS}")
+    literal_rows(spark, [(c, version) for c in pending],
+                 [("corte", "date"), ("version", "string")]).coalesce(1).write.mode("append").json(f"{table_dir}/{SNAPSHOT_COMMITS}")
 
 
 def read_weekly_snapshots(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.frames import literal_rows
+
 COMMITS = "_commits"
 
 
@@ -26,7 +28,7 @@ def new_version() -> str:
 
 
 def commit(spark: SparkSession, table_dir: str, version: str) -> None:
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode(
+    literal_rows(spark, [(version,)], [("version", "string")]).coalesce(1).write.mode(
         "append").json(f"{table_dir}/{COMMITS}")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import expressions as X
+from cohortlens.functions.frames import literal_rows
 from cohortlens.operators import cells as C
 from cohortlens.operators import monitoring as M
 from cohortlens.plans.quality import QUARANTINE_COLUMNS, classify
@@ -71,8 +72,8 @@ def commit_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     """
     version = outputs.new_version()
     df.write.mode("errorifexists").parquet(f"{table_dir}/{version}")
-    df.sparkSession.createDataFrame([(batch_id, version)], "batch long, version string") \
-        .coalesce(1).write.mode("append").json(f"{table_dir}/{BATCH_COMMITS}")
+    literal_rows(df.sparkSession, [(batch_id, version)],
+                 [("batch", "long"), ("version", "string")]).coalesce(1).write.mode("append").json(f"{table_dir}/{BATCH_COMMITS}")
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
