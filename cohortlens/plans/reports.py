@@ -227,3 +227,25 @@ def attendance_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
         "cohorte", "id",
         F.coalesce("racha_max", F.lit(0)).alias("racha_max"),
         F.coalesce("racha_final", F.lit(0)).alias("racha_final"))
+
+
+def session_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sparse cohort and planned session: roster students still attending by then.
+
+    A student is still attending at session ``i`` when their last attended
+    planned session is ``i`` or later; the share is over the roster. It is
+    the cumulative view of the drop-out distribution.
+    """
+    cohorts = _sparse_calendar(spark, base_dir)
+    roster = T.read_roster(spark, base_dir)
+    attended = A.attended_session_cells(T.read_sessions(spark, base_dir), roster, cohorts)
+    last = attended.groupBy("cohorte", "id").agg(F.max(C.SESSION_ITEM).alias("ultima"))
+    per_last = last.groupBy("cohorte", "ultima").agg(F.count(F.lit(1)).alias("n"))
+    items = A.planned_items(cohorts, "n_sesiones", C.SESSION_ITEM)
+    # one row per planned session and distinct last session: bounded by the calendar
+    reached = items.join(per_last, "cohorte").where(F.col("ultima") >= F.col(C.SESSION_ITEM)) \
+        .groupBy("cohorte", C.SESSION_ITEM).agg(F.sum("n").alias("activos"))
+    out = items.join(reached, ["cohorte", C.SESSION_ITEM], "left")
+    active = F.coalesce("activos", F.lit(0))
+    return out.select("cohorte", C.SESSION_ITEM, active.alias("estudiantes_activos"),
+                      X.ratio(active, roster_size(roster)).alias("cuota"))

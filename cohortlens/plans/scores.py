@@ -236,3 +236,17 @@ def weekly_progress_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     cutoffs = mondays(WEEKLY_FIRST, WEEKLY_LAST)
     write_weekly_snapshots(spark, base_dir, table_dir, cutoffs)
     return read_weekly_snapshots(spark, table_dir).where(F.col("corte").isin(*cutoffs))
+
+
+def cohort_progress_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sparse cohort and weekly cutoff: mean score and share of students at 50 or more.
+
+    Scores use the planned totals, so the curve shows how a cohort advances
+    through its calendar week by week.
+    """
+    progress = planned_progress(spark, base_dir, mondays(WEEKLY_FIRST, WEEKLY_LAST))
+    score = F.col("complecion_min")
+    return progress.groupBy("cohorte", "corte").agg(
+        F.avg(score).alias("puntaje_medio"),
+        X.ratio(F.count_if(score >= 50), F.count(score)).alias("cuota_50"),
+        F.count(F.lit(1)).alias("estudiantes"))

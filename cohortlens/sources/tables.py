@@ -54,9 +54,18 @@ def check_roster_ids(roster: DataFrame) -> DataFrame:
     return roster
 
 
+# Roster folders already checked in this application: the check is one
+# aggregate per folder, not one per job that reads the roster.
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_roster(spark: SparkSession, base_dir: str, check: bool = True) -> DataFrame:
     roster = read_table(spark, base_dir, "estudiantes")
-    return check_roster_ids(roster) if check else roster
+    key = (spark.sparkContext.applicationId, table_path(base_dir, "estudiantes"))
+    if check and key not in _CHECKED:
+        check_roster_ids(roster)
+        _CHECKED.add(key)
+    return roster
 
 
 def read_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:

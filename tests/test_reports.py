@@ -153,3 +153,21 @@ def test_dropout_model_beats_the_majority_guess(spark, sf001):
     accuracy = (scored.prediccion == scored.bajo_real).mean()
     majority = max(scored.bajo_real.mean(), 1 - scored.bajo_real.mean())
     assert accuracy >= majority
+
+
+def test_session_funnel_is_the_cumulative_dropout(spark, sf001):
+    drop = R.dropout_point_distribution(spark, sf001).toPandas()
+    funnel = R.session_funnel(spark, sf001).toPandas()
+    for (cohort, i), row in funnel.set_index(["cohorte", "sesion_num"]).iterrows():
+        part = drop[(drop.cohorte == cohort) & (drop.ultima_sesion >= i)]
+        assert row.estudiantes_activos == part.estudiantes.sum()
+
+
+def test_progress_curve_matches_the_snapshots(spark, sf001):
+    curve = {(r["cohorte"], r["corte"]): r for r in S.cohort_progress_curve(spark, sf001).collect()}
+    progress = S.planned_progress(spark, sf001, [date(2025, 10, 20)]).toPandas()
+    for cohort, part in progress.groupby("cohorte"):
+        row = curve[(cohort, date(2025, 10, 20))]
+        scored = part.complecion_min.dropna()
+        assert row["puntaje_medio"] == pytest.approx(scored.mean())
+        assert row["cuota_50"] == pytest.approx((scored >= 50).mean())
