@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import expressions as X
@@ -240,12 +240,14 @@ def session_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     roster = T.read_roster(spark, base_dir)
     attended = A.attended_session_cells(T.read_sessions(spark, base_dir), roster, cohorts)
     last = attended.groupBy("cohorte", "id").agg(F.max(C.SESSION_ITEM).alias("ultima"))
-    per_last = last.groupBy("cohorte", "ultima").agg(F.count(F.lit(1)).alias("n"))
+    per_last = last.groupBy("cohorte", F.col("ultima").alias(C.SESSION_ITEM)).agg(
+        F.count(F.lit(1)).alias("n"))
     items = A.planned_items(cohorts, "n_sesiones", C.SESSION_ITEM)
-    # one row per planned session and distinct last session: bounded by the calendar
-    reached = items.join(per_last, "cohorte").where(F.col("ultima") >= F.col(C.SESSION_ITEM)) \
-        .groupBy("cohorte", C.SESSION_ITEM).agg(F.sum("n").alias("activos"))
-    out = items.join(reached, ["cohorte", C.SESSION_ITEM], "left")
+    # suffix sum over the planned sessions: a window per cohort over its N items
+    later = Window.partitionBy("cohorte").orderBy(F.col(C.SESSION_ITEM).desc()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = items.join(per_last, ["cohorte", C.SESSION_ITEM], "left").withColumn(
+        "activos", F.sum(F.coalesce("n", F.lit(0))).over(later))
     active = F.coalesce("activos", F.lit(0))
     return out.select("cohorte", C.SESSION_ITEM, active.alias("estudiantes_activos"),
                       X.ratio(active, roster_size(roster)).alias("cuota"))
