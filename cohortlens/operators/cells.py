@@ -83,7 +83,7 @@ def inferred_totals(session_cells: DataFrame, assignment_cells: DataFrame) -> Da
 
     Columns ``cohorte, n_sesiones_inferido, n_trabajos_inferido``; one row
     per cohort present in either log; a log without rows gives null here and
-    0 after :func:`with_totals`.
+    0 after :func:`cohortlens.operators.monitoring.totals_for`.
     """
     s = session_cells.groupBy("cohorte").agg(
         F.max(SESSION_ITEM).alias("n_sesiones_inferido"))
