@@ -121,24 +121,40 @@ def _events_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_daily_active_students(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per cohort and day: active students and rows, maintained as events stream in.
-
-    Streaming state holds one row per (cohort, day, student); each batch
-    folds it into per-day figures. Late rows update their own day.
+    """Per cohort and day: active students and rows, maintained incrementally.
+
+    Two streams over both logs commit per-batch increments only: one counts
+    the batch's rows per day (no state), the other keeps the (cohort, day,
+    student) keys already seen and emits only new ones, so each batch adds
+    its newly active students per day. Late rows update their own day; the
+    result is the sum of the committed increments (one version per batch
+    id, so a replayed batch is not counted twice).
     """
     state = _state_dir(spark, "activos_por_dia", base_dir)
-    per_student = (_events_stream(spark, base_dir).where(F.col("timestamp").isNotNull())
-                   .groupBy("cohorte", F.to_date("timestamp").alias("dia"), "estudiante_id")
-                   .agg(F.count(F.lit(1)).alias("filas")))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        outputs.write_version(batch.groupBy("cohorte", "dia").agg(
-            F.count("estudiante_id").alias("estudiantes_activos"),
-            F.sum("filas").alias("filas")), f"{state}/tabla")
-
-    _run_available(per_student.writeStream.outputMode("complete").foreachBatch(publish),
-                   f"{state}/checkpoint")
-    return outputs.read_latest(spark, f"{state}/tabla")
+    events = (_events_stream(spark, base_dir).where(F.col("timestamp").isNotNull())
+              .withColumn("dia", F.to_date("timestamp")))
+
+    def rows_per_day(batch: DataFrame, batch_id: int) -> None:
+        commit_batch(batch.groupBy("cohorte", "dia").agg(F.count(F.lit(1)).alias("filas")),
+                     f"{state}/filas", batch_id)
+
+    def new_students_per_day(batch: DataFrame, batch_id: int) -> None:
+        commit_batch(batch.groupBy("cohorte", "dia").agg(F.count(F.lit(1)).alias("nuevos")),
+                     f"{state}/nuevos", batch_id)
+
+    _run_available(events.writeStream.foreachBatch(rows_per_day), f"{state}/filas_checkpoint")
+    first_seen = (events.where(F.col("estudiante_id").isNotNull())
+                  .dropDuplicates(["cohorte", "dia", "estudiante_id"]))
+    _run_available(first_seen.writeStream.foreachBatch(new_students_per_day),
+                   f"{state}/nuevos_checkpoint")
+    rows = read_batches(spark, f"{state}/filas", "cohorte string, dia date, filas long") \
+        .groupBy("cohorte", "dia").agg(F.sum("filas").alias("filas"))
+    students = read_batches(spark, f"{state}/nuevos", "cohorte string, dia date, nuevos long") \
+        .groupBy("cohorte", "dia").agg(F.sum("nuevos").alias("estudiantes_activos"))
+    return rows.join(students, ["cohorte", "dia"], "left").select(
+        "cohorte", "dia",
+        F.coalesce("estudiantes_activos", F.lit(0)).cast("long").alias("estudiantes_activos"),
+        F.col("filas").cast("long").alias("filas"))
 
 
 def _cell_stream(spark: SparkSession, base_dir: str) -> DataFrame:
