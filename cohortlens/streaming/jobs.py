@@ -93,23 +93,30 @@ def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
 
 
 def stream_attendance_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running per-cohort, per-session attendance counts as session events stream in."""
+    """Running per-cohort, per-session attendance counts as session events stream in.
+
+    Counts are sums, so each micro-batch commits only its own counts per
+    (cohort, session) under its batch id; no aggregation state is kept, a
+    replayed batch replaces its own increment, and the table is the sum of
+    the increments with the roster share computed on read.
+    """
     state = _state_dir(spark, "asistencia_por_sesion", base_dir)
     roster = T.read_roster(spark, base_dir, check=False)
     status = F.col("tipo_asistencia")
-    counts = (read_log_stream(spark, base_dir, "sesiones")
-              .where(status.isNotNull() & (status != X.ABSENT))
-              .groupBy("cohorte", C.SESSION_ITEM).agg(F.count(F.lit(1)).alias("cnt")))
+    kept = read_log_stream(spark, base_dir, "sesiones").where(
+        status.isNotNull() & (status != X.ABSENT))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        n = roster.select(F.count(F.lit(1))).scalar()
-        outputs.write_version(batch.select(
-            "cohorte", C.SESSION_ITEM, "cnt", X.percent_half_up("cnt", n).alias("pct")),
-            f"{state}/tabla")
-
-    _run_available(counts.writeStream.outputMode("complete").foreachBatch(publish),
-                   f"{state}/checkpoint")
-    return outputs.read_latest(spark, f"{state}/tabla")
+        commit_batch(batch.groupBy("cohorte", C.SESSION_ITEM).agg(
+            F.count(F.lit(1)).alias("cnt")), f"{state}/incrementos", batch_id)
+
+    _run_available(kept.writeStream.foreachBatch(publish), f"{state}/checkpoint")
+    counts = read_batches(spark, f"{state}/incrementos",
+                          "cohorte string, sesion_num int, cnt long") \
+        .groupBy("cohorte", C.SESSION_ITEM).agg(F.sum("cnt").cast("long").alias("cnt"))
+    n = roster.select(F.count(F.lit(1))).scalar()
+    return counts.select("cohorte", C.SESSION_ITEM, "cnt",
+                         X.percent_half_up("cnt", n).alias("pct"))
 
 
 def _events_stream(spark: SparkSession, base_dir: str) -> DataFrame:
