@@ -83,7 +83,7 @@ def export_monitoring(spark: SparkSession, base_dir: str, out_dir: str,
     ``trabajo_1..M``) and the pending lists joined with ``", "``.
     """
     cutoff = parse_cutoff(cutoff_text)
-    labels = T.cohort_labels(T.read_cohorts(spark, base_dir), SPARSE)
+    labels = T.calendar_labels(spark, base_dir, SPARSE)
     sessions, assignments = T.read_sessions(spark, base_dir), T.read_assignments(spark, base_dir)
     exported = cohorts_with_both_logs(sessions, assignments, labels)
     table = M.build_monitoring(spark, T.read_roster(spark, base_dir), cut(sessions, cutoff),
@@ -120,7 +120,7 @@ def export_legacy_monitoring(spark: SparkSession, base_dir: str, out_dir: str) -
     ``trabajo_n_entregado, trabajo_n_timestamp`` for every observed
     assignment ordinal, then the legacy summaries.
     """
-    labels = T.cohort_labels(T.read_cohorts(spark, base_dir), DENSE)
+    labels = T.calendar_labels(spark, base_dir, DENSE)
     sessions = T.read_dense_sessions(spark, base_dir)
     assignments = T.read_dense_assignments(spark, base_dir)
     exported = cohorts_with_both_logs(sessions, assignments, labels)

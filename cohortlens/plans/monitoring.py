@@ -76,7 +76,7 @@ def monitoring_table_planned(spark: SparkSession, base_dir: str, cohort: str = D
 
 
 def sparse_cohort_labels(spark: SparkSession, base_dir: str) -> list[str]:
-    return T.cohort_labels(T.read_cohorts(spark, base_dir), SPARSE)
+    return T.calendar_labels(spark, base_dir, SPARSE)
 
 
 def monitoring_table_cohorts(spark: SparkSession, base_dir: str,

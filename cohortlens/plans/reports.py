@@ -103,7 +103,7 @@ def daily_active_students(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def inactive_students(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sparse cohort: roster students with no row at all in either log."""
-    labels = T.cohort_labels(T.read_cohorts(spark, base_dir), SPARSE)
+    labels = T.calendar_labels(spark, base_dir, SPARSE)
     roster = T.read_roster(spark, base_dir)
     active = (sparse_events(spark, base_dir)
               .where(F.col("estudiante_id").isNotNull())
@@ -195,10 +195,10 @@ def session_retention_curve(spark: SparkSession, base_dir: str) -> DataFrame:
                       ret.alias("retenidos"), X.ratio(ret, asist).alias("tasa_retencion"))
 
 
-def _per_roster_student(spark: SparkSession, base_dir: str, per_student: DataFrame,
-                        cohorts: DataFrame) -> DataFrame:
+def _per_roster_student(spark: SparkSession, base_dir: str, per_student: DataFrame
+                        ) -> DataFrame:
     """Left-join per-student values onto every sparse cohort x roster student."""
-    labels = T.cohort_labels(cohorts)
+    labels = T.calendar_labels(spark, base_dir, SPARSE)
     roster = T.read_roster(spark, base_dir)
     return M.roster_by_cohort(roster.select("id"), labels).join(
         per_student, ["cohorte", "id"], "left")
@@ -210,7 +210,7 @@ def dropout_point_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     attended = A.attended_session_cells(T.read_sessions(spark, base_dir),
                                         T.read_roster(spark, base_dir), cohorts)
     last = attended.groupBy("cohorte", "id").agg(F.max(C.SESSION_ITEM).alias("ultima"))
-    everyone = _per_roster_student(spark, base_dir, last, cohorts)
+    everyone = _per_roster_student(spark, base_dir, last)
     return everyone.groupBy(
         "cohorte", F.coalesce("ultima", F.lit(0)).alias("ultima_sesion")).agg(
         F.count(F.lit(1)).alias("estudiantes"))
@@ -222,7 +222,7 @@ def attendance_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
     attended = A.attended_session_cells(T.read_sessions(spark, base_dir),
                                         T.read_roster(spark, base_dir), cohorts)
     runs = A.streaks(attended, cohorts)
-    everyone = _per_roster_student(spark, base_dir, runs, cohorts)
+    everyone = _per_roster_student(spark, base_dir, runs)
     return everyone.select(
         "cohorte", "id",
         F.coalesce("racha_max", F.lit(0)).alias("racha_max"),

@@ -109,7 +109,7 @@ def planned_progress(spark: SparkSession, base_dir: str, cutoffs: list[date]) ->
     before it.
     """
     cohorts = T.read_cohorts(spark, base_dir).where(F.col("convencion") == SPARSE)
-    labels = T.cohort_labels(cohorts)
+    labels = T.calendar_labels(spark, base_dir, SPARSE)
     roster = T.read_roster(spark, base_dir)
     calendar = F.broadcast(cohorts.select("cohorte", "n_sesiones", "n_trabajos"))
 
@@ -215,15 +215,21 @@ def write_weekly_snapshots(spark: SparkSession, base_dir: str, table_dir: str,
 
 
 def read_weekly_snapshots(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The snapshot table: for each cutoff, the rows of its latest committed version."""
-    parts = []
-    for corte, version in sorted(_committed_cutoffs(spark, table_dir).items()):
-        path = f"{table_dir}/{version}/corte={corte.isoformat()}"
-        parts.append(spark.read.parquet(path).select(
-            "cohorte", F.lit(corte).cast("date").alias("corte"), "id",
-            "sesiones_atendidas", "trabajos_con_entrega", "complecion_min"))
-    if not parts:
+    """The snapshot table: for each cutoff, the rows of its latest committed version.
+
+    Each version folder is read once (its cutoff partitions discovered from
+    the folder names) and kept only for the cutoffs it currently owns.
+    """
+    owned: dict[str, list] = {}
+    for corte, version in _committed_cutoffs(spark, table_dir).items():
+        owned.setdefault(version, []).append(corte)
+    if not owned:
         raise FileNotFoundError(f"no committed snapshot under {table_dir}")
+    parts = [spark.read.parquet(f"{table_dir}/{version}")
+             .where(F.col("corte").cast("date").isin(*cutoffs))
+             .select("cohorte", F.col("corte").cast("date").alias("corte"), "id",
+                     "sesiones_atendidas", "trabajos_con_entrega", "complecion_min")
+             for version, cutoffs in sorted(owned.items())]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

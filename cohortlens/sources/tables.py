@@ -103,3 +103,16 @@ def cohort_labels(cohorts: DataFrame, convention: str | None = None,
     if len(labels) > limit:
         raise ValueError(f"more than {limit} cohorts in the calendar")
     return sorted(label for label in labels if label is not None)
+
+
+# Calendar labels already read in this application, per folder and convention.
+_LABELS: dict[tuple[str, str, str | None], list[str]] = {}
+
+
+def calendar_labels(spark: SparkSession, base_dir: str, convention: str | None = None
+                    ) -> list[str]:
+    """:func:`cohort_labels` of a folder's calendar, read once per application."""
+    key = (spark.sparkContext.applicationId, table_path(base_dir, "cohortes"), convention)
+    if key not in _LABELS:
+        _LABELS[key] = cohort_labels(read_cohorts(spark, base_dir), convention)
+    return list(_LABELS[key])

@@ -194,7 +194,7 @@ def monitoring_stream_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     and the static roster and calendar, and commits it as the new version.
     """
     state = _state_dir(spark, "monitoreo", base_dir)
-    labels = T.cohort_labels(T.read_cohorts(spark, base_dir), SPARSE)
+    labels = T.calendar_labels(spark, base_dir, SPARSE)
     roster = T.read_roster(spark, base_dir)
 
     def publish(cells: DataFrame, batch_id: int) -> None:

@@ -66,3 +66,24 @@ def test_stream_quarantine_equals_batch_validation(spark, shuffled_feed, small):
              .unionByName(Q.split_log_assignments(spark, small)
                           .withColumn("log", F.lit("trabajos"))))
     assert rows_of(streamed) == rows_of(batch.select(*streamed.columns))
+
+
+def test_resume_after_new_files_arrive(spark, small, tmp_path):
+    """Run, let more files arrive, run again: the result covers every row exactly once."""
+    folder = str(tmp_path)
+    for name in ("estudiantes", "cohortes"):
+        T.read_table(spark, small, name).write.parquet(T.table_path(folder, name))
+    bucket = F.pmod(F.xxhash64("evento_id"), F.lit(2))
+    for name in ("sesiones", "trabajos"):
+        T.read_table(spark, small, name).where(bucket == 0).write.mode("append").parquet(
+            T.table_path(folder, name))
+    first = S.stream_attendance_counts(spark, folder)
+    first_monitoring = S.monitoring_stream_refresh(spark, folder)
+    assert first.count() > 0 and first_monitoring.count() > 0
+    for name in ("sesiones", "trabajos"):
+        T.read_table(spark, small, name).where(bucket == 1).write.mode("append").parquet(
+            T.table_path(folder, name))
+    assert rows_of(S.stream_attendance_counts(spark, folder)) == \
+        rows_of(R.attendance_by_session(spark, small))
+    assert rows_of(S.monitoring_stream_refresh(spark, folder)) == \
+        rows_of(P.monitoring_table_cohorts(spark, small))
