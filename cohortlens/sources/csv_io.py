@@ -36,14 +36,22 @@ def typed(df: DataFrame, schema) -> DataFrame:
         .alias(f.name) for f in schema.fields])
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A headed CSV file (or glob) with the declared schema; extra columns are ignored."""
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+def read_csv(spark: SparkSession, path: str, schema, multiline: bool = False) -> DataFrame:
+    """A headed CSV file (or glob) with the declared schema; extra columns are ignored.
+
+    ``multiline`` allows quoted values spanning lines (free-text answers);
+    such files are read whole by one task each, so logs, whose fields are
+    single-line, are read without it and split freely.
+    """
+    raw = (spark.read.option("header", "true").option("inferSchema", "false")
+           .option("multiLine", str(multiline).lower()).csv(path))
     return typed(raw, schema)
 
 
 def read_roster_csv(spark: SparkSession, folder: str) -> DataFrame:
-    return read_csv(spark, f"{folder.rstrip('/')}/estudiantes.csv", schemas.ROSTER)
+    """The roster export; its free-text answers may span lines."""
+    return read_csv(spark, f"{folder.rstrip('/')}/estudiantes.csv", schemas.ROSTER,
+                    multiline=True)
 
 
 def _labelled_log(spark: SparkSession, folder: str, stem: str, schema) -> DataFrame:

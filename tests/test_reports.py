@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions import text
 from cohortlens.plans import exports as E
 from cohortlens.plans import history as H
+from cohortlens.plans import legacy as L
 from cohortlens.plans import models as MO
 from cohortlens.plans import monitoring as P
 from cohortlens.plans import quality as Q
@@ -171,3 +172,28 @@ def test_progress_curve_matches_the_snapshots(spark, sf001):
         scored = part.complecion_min.dropna()
         assert row["puntaje_medio"] == pytest.approx(scored.mean())
         assert row["cuota_50"] == pytest.approx((scored >= 50).mean())
+
+
+def test_legacy_export_layout(spark, sf001, scratch):
+    report = {r["cohorte"]: r for r in E.export_legacy_monitoring(spark, sf001, scratch).collect()}
+    lists = {(r["cohorte"], r["tipo_item"]): r["n_items"]
+             for r in L.legacy_item_lists(spark, sf001).collect()}
+    for cohort, row in report.items():
+        written = outputs.read_latest(spark, f"{scratch}/bm_{cohort}", fmt="csv", header="true",
+                                      multiLine="true")
+        n, m = lists[(cohort, "sesion")], lists[(cohort, "trabajo")]
+        assert row["columnas"] == 15 + 2 * n + 2 * m == len(written.columns)
+        assert written.columns[7:11] == ["sesion_1_tipo", "sesion_1_timestamp",
+                                         "sesion_2_tipo", "sesion_2_timestamp"][:min(4, 2 * n)] \
+            or n < 2
+        assert written.count() == row["filas"]
+        assert "columna_extra" not in written.columns
+
+
+def test_export_with_cutoff_names_outputs_by_cutoff(spark, sf001, scratch):
+    report = E.export_monitoring(spark, sf001, scratch, cutoff_text="2025-10-20").collect()
+    assert report
+    for row in report:
+        path = outputs.latest_version(spark, f"{scratch}/bm_{row['cohorte']}_2025-10-20")
+        assert path is not None
+        assert outputs.latest_version(spark, f"{scratch}/bm_{row['cohorte']}") is None
