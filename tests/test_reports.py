@@ -176,18 +176,18 @@ def test_progress_curve_matches_the_snapshots(spark, sf001):
 
 def test_legacy_export_layout(spark, sf001, scratch):
     report = {r["cohorte"]: r for r in E.export_legacy_monitoring(spark, sf001, scratch).collect()}
-    lists = {(r["cohorte"], r["tipo_item"]): r["n_items"]
+    items = {(r["cohorte"], r["tipo_item"]): r["items"]
              for r in L.legacy_item_lists(spark, sf001).collect()}
     for cohort, row in report.items():
         written = outputs.read_latest(spark, f"{scratch}/bm_{cohort}", fmt="csv", header="true",
                                       multiLine="true")
-        n, m = lists[(cohort, "sesion")], lists[(cohort, "trabajo")]
-        assert row["columnas"] == 15 + 2 * n + 2 * m == len(written.columns)
-        assert written.columns[7:11] == ["sesion_1_tipo", "sesion_1_timestamp",
-                                         "sesion_2_tipo", "sesion_2_timestamp"][:min(4, 2 * n)] \
-            or n < 2
+        sessions, assignments = items[(cohort, "sesion")], items[(cohort, "trabajo")]
+        interleaved = ([f"sesion_{i}_{k}" for i in sessions for k in ("tipo", "timestamp")]
+                       + [f"trabajo_{j}_{k}" for j in assignments
+                          for k in ("entregado", "timestamp")])
+        assert written.columns[7:7 + len(interleaved)] == interleaved
+        assert row["columnas"] == 15 + len(interleaved) == len(written.columns)
         assert written.count() == row["filas"]
-        assert "columna_extra" not in written.columns
 
 
 def test_export_with_cutoff_names_outputs_by_cutoff(spark, sf001, scratch):
