@@ -95,6 +95,22 @@ def monitoring_table_cohorts(spark: SparkSession, base_dir: str,
                               keep_totals=keep_totals)
 
 
+def monitoring_table_cohorts_planned(spark: SparkSession, base_dir: str,
+                                     cutoff: date | None = None) -> DataFrame:
+    """Every sparse cohort's monitoring table with its planned totals from the calendar.
+
+    Item arrays have the calendar's ``n_sesiones`` and ``n_trabajos``
+    entries whatever ordinals the logs hold, so items not yet held count as
+    pending and stray ordinals only add to the row counts.
+    """
+    labels = sparse_cohort_labels(spark, base_dir)
+    planned = T.read_cohorts(spark, base_dir).select("cohorte", "n_sesiones", "n_trabajos")
+    roster = T.read_roster(spark, base_dir)
+    sessions = cut(T.read_sessions(spark, base_dir), cutoff)
+    assignments = cut(T.read_assignments(spark, base_dir), cutoff)
+    return M.build_monitoring(spark, roster, sessions, assignments, labels, planned)
+
+
 def monitoring_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five rows of the flagship table with the lowest ids (a top-k, not a sort)."""
     return monitoring_table(spark, base_dir).orderBy("id").limit(5)

@@ -15,8 +15,6 @@ streaming plans run unchanged with a processing-time trigger.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,13 +43,20 @@ def read_log_stream(spark: SparkSession, base_dir: str, name: str,
     schema = T.TABLE_SCHEMAS[name]
     path = T.table_path(base_dir, name)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    local = "://" not in path or path.startswith("file:")
-    if local and os.path.isfile(path.replace("file:", "", 1)):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(
-            os.path.dirname(path))
+    if _is_file(spark, path):
+        parent, _, file_name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", file_name).parquet(parent)
     return reader.parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, asked of the file system Spark uses for it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+
+
 def _state_dir(spark: SparkSession, job: str, base_dir: str) -> str:
     return job_folder(spark, f"streams/{job}/{input_key(base_dir)}")
 
