@@ -15,6 +15,7 @@ streaming plans run unchanged with a processing-time trigger.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -229,12 +230,15 @@ def stream_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     state = _state_dir(spark, "cuarentena", base_dir)
     for kind in ("sesiones", "trabajos"):
         def publish(batch: DataFrame, batch_id: int, kind=kind) -> None:
-            classified = classify(batch, kind, roster, cohorts).withColumn(
+            # two writes read the batch: keep it instead of reading its files twice
+            rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+            classified = classify(rows, kind, roster, cohorts).withColumn(
                 "log", F.lit(kind))
             commit_batch(classified.where(F.col("motivo").isNotNull()),
                          f"{state}/{kind}_cuarentena", batch_id)
             commit_batch(classified.where(F.col("motivo").isNull()).drop("motivo"),
                          f"{state}/{kind}_limpio", batch_id)
+            rows.unpersist()
         _run_available(read_log_stream(spark, base_dir, kind).writeStream.foreachBatch(publish),
                        f"{state}/{kind}_checkpoint")
     schema = ("evento_id string, estudiante_id bigint, item_num int, estado string, "
