@@ -8,6 +8,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from cohortlens.llm.tables import chosen_rows, held_out, read_documents
 
@@ -145,9 +146,8 @@ def train(labelled: DataFrame, texts_each: int = TRAINING_TEXTS) -> LanguageMode
     return LanguageModel(languages, counts)
 
 
-def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id",
-             text_col: str = "text") -> DataFrame:
-    """``doc_id, lang, score, spans`` for every row.
+def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
+    """``row, lang, score, spans`` for every row; ``row`` holds the columns of ``docs``.
 
     ``spans`` lists ``(lang, words)`` in order. ``lang`` has the most letters,
     ``score`` their share. A text that is null or has no letter is ``und``
@@ -158,18 +158,18 @@ def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
+            texts = batch.column("text").to_pylist()
             for part in by_size(texts):
                 found = found_in(texts[part], shared.value)
                 columns = [pa.array(column, kind) for column, kind in zip(
                     zip(*found), (pa.string(), pa.float64(), spans_type))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.start, len(found)), *columns],
-                    ["doc_id", "lang", "score", "spans"])
+                    [batch.column("row").slice(part.start, len(found)), *columns],
+                    ["row", "lang", "score", "spans"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(
-        run, f"doc_id {kind}, lang string, score double, spans array<struct<lang:string,words:int>>")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
+    found = StructType.fromDDL("lang string, score double, spans array<struct<lang:string,words:int>>")
+    return rows.mapInArrow(run, StructType([rows.schema["row"], *found.fields]))
 
 
 def found_in(texts: list[str | None], model: LanguageModel | None) -> list[tuple]:
@@ -203,5 +203,6 @@ def learned_languages(docs: DataFrame) -> LanguageModel | None:
 def document_languages(spark: SparkSession, table_folder: str) -> DataFrame:
     """The language of every document."""
     docs = read_documents(spark, table_folder)
-    return identify(docs, learned_languages(docs)).select(
-        "doc_id", held_out().alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+    found = identify(docs.select("doc_id", "text"), learned_languages(docs))
+    return found.select("row.doc_id", F.col("lang").alias("lang_pred"), "score").select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score")

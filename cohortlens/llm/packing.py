@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cohortlens.llm.byte_pairs import byte_pairs, tokenizer_file
-from cohortlens.llm.tables import read_documents, stored
+from cohortlens.llm.tables import read_documents, stored, with_fields
 
 # The ranks hold the same vocabulary as byte_bpe_50k.json, and give the same ids.
 RANKS = "byte_bpe_50k.tiktoken"
@@ -212,8 +212,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, order: str = "doc_id") ->
                 names + ["sequence_id", "offset"])
 
     names = pieces.columns
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-    return placed.mapInArrow(run, schema)
+    return placed.mapInArrow(run, with_fields(pieces, sequence_id="long", offset="long"))
 
 
 def packed_documents(spark: SparkSession, table_folder: str) -> DataFrame:

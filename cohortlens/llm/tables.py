@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from cohortlens.session import job_folder
@@ -49,3 +50,11 @@ def chosen_rows(rows: DataFrame, id_col: str, label_col: str, per_label: int) ->
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once even where a lambda in ``use`` needs it often."""
     return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def with_fields(df: DataFrame, **kinds: str) -> StructType:
+    """The schema of ``df`` and further fields, as a function over its batches returns it."""
+    schema = StructType(list(df.schema.fields))
+    for name, kind in kinds.items():
+        schema.add(name, kind)
+    return schema
