@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from cohortlens.llm.tables import chosen_rows, held_out, read_documents
+from cohortlens.llm.tables import held_out, read_documents, sampled
 
 # Code points at which a script or group of scripts begins.
 SCRIPTS = (0x41, 0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0xE00, 0x10A0, 0x1100, 0x1E00, 0x1F00,
@@ -110,7 +110,7 @@ def by_size(texts: list[str | None]) -> Iterator[slice]:
 
 
 def train(labelled: DataFrame, texts_each: int = TRAINING_TEXTS) -> LanguageModel | None:
-    """Learn from at most ``texts_each`` texts of each language in ``doc_id, text, lang``.
+    """Learn from about ``texts_each`` texts, or all there are, of each language in ``doc_id, text, lang``.
 
     Executors count trigrams and scripts; the driver gets one row per
     language and counter. ``None`` if there is nothing to learn from.
@@ -132,8 +132,8 @@ def train(labelled: DataFrame, texts_each: int = TRAINING_TEXTS) -> LanguageMode
                 [pa.array([lang] * len(feature)), pa.array(feature.astype(np.int32)),
                  pa.array(total[feature])], ["lang", "feature", "n"])
 
-    chosen = chosen_rows(labelled.where("text is not null and lang is not null"), "doc_id", "lang",
-                         texts_each)
+    chosen = sampled(labelled.where("text is not null and lang is not null").select("doc_id", "lang"),
+                     "doc_id", texts_each, "lang")
     rows = (labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .mapInArrow(run, "lang string, feature int, n long")
             .groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow())

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cohortlens.llm.tables import held_out, read_documents
+from cohortlens.llm.tables import held_out, read_documents, sampled
 
 WORDS = re.compile(r"\w+|[^\w\s]+")
 BITS = 18
@@ -79,7 +79,7 @@ def sigmoid(x: float) -> float:
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
           passes: int = 4) -> np.ndarray:
-    """Weights learned from the texts of at most ``rows`` labelled documents.
+    """Weights learned from the texts of about ``rows`` labelled documents.
 
     ``docs`` has ``doc_id, text`` and ``labels`` has ``doc_id, label`` (0 or
     1). The documents are picked by a hash of the id. Executors hash their
@@ -92,7 +92,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.binary())],
                                              ["label", "features"])
 
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    chosen = sampled(labels, "doc_id", rows)
     sample = (docs.join(F.broadcast(chosen), "doc_id")
               .select(F.col("label").cast("int").alias("label"), "text")
               .mapInArrow(run, "label int, features binary").toArrow().to_pylist())

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cohortlens.llm.components import components
-from cohortlens.llm.tables import stored, with_fields
+from cohortlens.llm.tables import sampled, stored, with_fields
 
 LEAST_COSINE = 0.98
 TARGET_RECALL = 0.999
@@ -172,7 +172,7 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
 
     ``vectors`` has ``vec_id, embedding, label``. Equal vectors of a label
     fold into the smallest id first. The rest go to the cells of a
-    multi-index, whose codebooks come from at most ``SAMPLE_ROWS`` vectors and
+    multi-index, whose codebooks come from about ``SAMPLE_ROWS`` vectors and
     grow in number with the table; every vector is indexed. Cells are compared
     in chunks of a bounded size.
 
@@ -209,8 +209,8 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def _links(distinct: DataFrame, count: int, width: int) -> DataFrame:
-    sample = (distinct.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id")
-              .limit(SAMPLE_ROWS).toArrow()["embedding"].combine_chunks())
+    sample = (sampled(distinct.select("vec_id", "embedding"), "vec_id", SAMPLE_ROWS)
+              .toArrow()["embedding"].combine_chunks())
     size = int(np.clip(round((count / CELL_ROWS) ** 0.5), 1, MOST_CODEWORDS))
     index = MultiIndex(unit_rows(sample, width), size)
     placed = stored(in_cells(distinct.select("vec_id", "copies", "label", "embedding"), index, width),

@@ -7,7 +7,6 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.window import Window
 
 from cohortlens.session import job_folder
 
@@ -35,16 +34,17 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % FOLDS == 0, F.lit(False))
 
 
-def chosen_rows(rows: DataFrame, id_col: str, label_col: str, per_label: int) -> DataFrame:
-    """At most ``per_label`` rows of each label, picked by a hash of the id.
+def sampled(rows: DataFrame, id_col: str, most: int, label_col: str | None = None) -> DataFrame:
+    """About ``most`` rows, or of each label if one is named; all of them if there are no more.
 
-    The choice doesn't depend on file order. Each task passes on its own first
-    ``per_label`` rows of a label only, so a frequent label is no hot key.
+    A row is chosen by a hash of its id and the share that is needed, so the
+    choice doesn't depend on the files and no task has to gather candidates.
     """
-    first = Window.partitionBy(label_col).orderBy(F.xxhash64(id_col), id_col)
-    return (rows.select(id_col, label_col)
-            .withColumn("place", F.row_number().over(first))
-            .where(F.col("place") <= per_label).drop("place"))
+    place = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / (1 << 30)
+    if label_col is None:
+        return rows.where(place * max(rows.count(), 1) < most)
+    counts = rows.groupBy(label_col).agg(F.count(F.lit(1)).alias("label_rows"))
+    return rows.join(counts, label_col).where(place * F.col("label_rows") < most).drop("label_rows")
 
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
