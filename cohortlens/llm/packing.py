@@ -181,9 +181,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, order: str = "doc_id") ->
     that many pieces share is spread over many tasks. Without pieces the
     result is empty.
     """
+    # Sorting over all tasks reads its input twice, so the pieces are written first.
+    pieces = stored(pieces, "pieces")
     # The table fixes each piece's place, whichever executor computes it again.
     placed = stored(pieces.repartitionByRange("length", order).sortWithinPartitions("length", order)
-                    .withColumn("at", F.monotonically_increasing_id()), "pieces")
+                    .withColumn("at", F.monotonically_increasing_id()), "sorted-pieces")
     part = F.shiftright("at", 33)
     # A row for each task and length: as the tasks share out the lengths in
     # order, there are at most as many rows as tasks and lengths together.
