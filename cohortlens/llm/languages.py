@@ -158,18 +158,17 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for part in by_size(texts):
-                found = found_in(texts[part], shared.value)
+            for at in range(0, batch.num_rows, 200):
+                rows = batch.column("row").slice(at, 200)
+                texts = rows.field(text_col).to_pylist()
+                found = [x for part in by_size(texts) for x in found_in(texts[part], shared.value)]
                 columns = [pa.array(column, kind) for column, kind in zip(
                     zip(*found), (pa.string(), pa.float64(), spans_type))]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").slice(part.start, len(found)), *columns],
-                    ["row", "lang", "score", "spans"])
+                yield pa.RecordBatch.from_arrays([rows, *columns], ["row", "lang", "score", "spans"])
 
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
     found = StructType.fromDDL("lang string, score double, spans array<struct<lang:string,words:int>>")
-    return rows.mapInArrow(run, StructType([rows.schema["row"], *found.fields]))
+    return rows.mapInArrow(run, StructType([*rows.schema.fields, *found.fields]))
 
 
 def found_in(texts: list[str | None], model: LanguageModel | None) -> list[tuple]:

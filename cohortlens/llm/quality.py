@@ -22,7 +22,7 @@ class WordHashes(dict):
     """Hashes of words, remembered up to a bounded number of them."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 100_000:
             self.clear()
         self[word] = code = zlib.crc32(word.encode())
         return code

@@ -98,23 +98,25 @@ def file_batches(docs: DataFrame, batches: int) -> list[DataFrame]:
 
 
 def drop_repeated_lines(docs: DataFrame, batches: list[DataFrame] | None = None,
-                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                        id_col: str = "doc_id", text_col: str = "text",
+                        keep: tuple[str, ...] = ()) -> DataFrame:
     """Drop lines that three or more documents hold, except in the one with the largest id.
 
     ``batches`` are the same documents in parts, as they came in. A line's key
     is the line stripped of white space, with A-Z in lower case, and counts
     from 20 characters on; every line with a dropped key goes. A null or empty
     text is one empty line. Repeated rows count as one document. Returns
-    ``doc_id, n_lines, n_dropped, text`` for every row.
+    ``doc_id, n_lines, n_dropped, text`` for every row, and the columns in
+    ``keep`` as they are.
     """
-    def plain(rows: DataFrame) -> DataFrame:
+    def plain(rows: DataFrame, *more: str) -> DataFrame:
         return rows.select(F.col(id_col).alias("doc_id"),
-                           F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+                           F.coalesce(F.col(text_col), F.lit("")).alias("text"), *more)
 
     index = LineRuns()
     for batch in batches or [docs]:
         index.add(hashed_lines(plain(batch)))
-    texts, repeated = plain(docs), index.repeated()
+    texts, repeated = plain(docs, *keep), index.repeated()
     places = (hashed_lines(texts).join(repeated, ["h1", "h2"])
               .where(F.col("doc_id") < F.col("last"))
               .groupBy("doc_id", "body")
@@ -122,7 +124,7 @@ def drop_repeated_lines(docs: DataFrame, batches: list[DataFrame] | None = None,
     dropped = F.coalesce("dropped", F.array().cast("array<int>"))
     return (texts.withColumn("body", F.xxhash64("text"))
             .join(places, ["doc_id", "body"], "left")
-            .select("doc_id", (F.regexp_count("text", F.lit("\n")) + 1).cast("long").alias("n_lines"),
+            .select("doc_id", *keep, (F.regexp_count("text", F.lit("\n")) + 1).cast("long").alias("n_lines"),
                     F.size(dropped).cast("long").alias("n_dropped"),
                     F.when(F.col("dropped").isNull(), F.col("text"))
                     .otherwise(with_value(F.split("text", "\n", -1), _without)).alias("text")))

@@ -30,7 +30,7 @@ class WordCodes(dict):
     """64-bit hashes of words, remembered up to a bounded number of them."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 100_000:
             self.clear()
         self[word] = code = xxhash.xxh3_64_intdigest(word)
         return code
