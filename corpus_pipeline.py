@@ -20,9 +20,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that many documents hold, and documents that have no other lines."""
-    lines = repeated_lines.drop_repeated_lines(docs, repeated_lines.file_batches(docs, 3))
-    kept = lines.where("n_dropped = 0 or trim(text) <> ''").select("doc_id", "text")
-    return _with_text(docs, kept)
+    others = tuple(name for name in docs.columns if name not in ("doc_id", "text", "n_chars"))
+    lines = repeated_lines.drop_repeated_lines(docs, repeated_lines.file_batches(docs, 3), keep=others)
+    return _counted(lines.where("n_dropped = 0 or trim(text) <> ''"), docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,12 +33,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in the place of every secret."""
-    found = secrets.find_secrets(docs).where(F.size("spans") > 0)
+    # Few documents hold any, so once their number is known the texts needn't be shuffled again.
+    found = stored(secrets.find_secrets(docs).where(F.size("spans") > 0), "secrets")
     clean = F.when(F.col("spans").isNull(), F.col("text")).otherwise(
         secrets.masked(F.col("text"), F.col("spans")))
-    return (docs.join(found, "doc_id", "left").withColumn("text", clean)
-            .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-            .select(docs.columns))
+    return _counted(docs.join(found, "doc_id", "left").withColumn("text", clean), docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,11 +45,10 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing.pack_texts(docs)
 
 
-def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The documents that have a row in ``texts``, with the text given there."""
-    return (docs.drop("text", "n_chars").join(texts, "doc_id")
-            .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-            .select(docs.columns))
+def _counted(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The changed documents with the columns of ``docs`` and their new lengths."""
+    length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return changed.withColumn("n_chars", length).select(docs.columns)
 
 
 STAGES = [
