@@ -69,18 +69,19 @@ def best_pattern(values: np.ndarray, capacity: int) -> Counter:
     return pattern
 
 
-def fractional_patterns(counts: np.ndarray, capacity: int, rounds: int, step: float = 0.2) -> list:
+def fractional_patterns(counts: np.ndarray, capacity: int, step: float = 1.0) -> list:
     """Patterns and how often to use each, from the linear program over all patterns.
 
     Every length has a price. The pattern worth most at these prices is used
     for a while, and the prices of its lengths fall by a factor, the more the
-    larger the part of their pieces it takes (multiplicative weights).
+    larger the part of their pieces it takes (multiplicative weights). A round
+    for every four lengths covers most pieces.
     """
     present = counts > 0
     prices = np.where(present, np.arange(capacity + 1) / capacity, 0.0)
     use: dict[tuple, float] = {}
     covered = np.zeros(capacity + 1)
-    for _ in range(rounds):
+    for _ in range(max(100, int(present.sum()) // 4)):
         pattern = best_pattern(prices, capacity)
         lengths = np.fromiter(pattern, int)
         times = np.fromiter(pattern.values(), float)
@@ -93,8 +94,7 @@ def fractional_patterns(counts: np.ndarray, capacity: int, rounds: int, step: fl
     return sorted(((amount / scale, key) for key, amount in use.items()), reverse=True)
 
 
-def packing_plan(counts: np.ndarray, capacity: int = CAPACITY,
-                 rounds: int = 150) -> list[tuple[tuple, int]]:
+def packing_plan(counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[tuple, int]]:
     """Patterns ``((length, times), ...)`` and whole numbers of sequences that hold all pieces.
 
     ``counts[n]`` is the number of pieces of length ``n``. The fractional
@@ -108,13 +108,13 @@ def packing_plan(counts: np.ndarray, capacity: int = CAPACITY,
         left[capacity] = 0
     while left.sum() > 4 * capacity:
         before = left.sum()
-        for amount, pattern in fractional_patterns(left, capacity, rounds):
+        for amount, pattern in fractional_patterns(left, capacity):
             times = min(int(amount), *(int(left[length]) // n for length, n in pattern))
             if times > 0:
                 plan.append((pattern, times))
                 for length, n in pattern:
                     left[length] -= n * times
-        if left.sum() > 0.7 * before:
+        if left.sum() > 0.5 * before:
             break
     return plan + best_fit(left, capacity)
 

@@ -72,7 +72,7 @@ def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES, id_col: s
     Chunks are deduplicated by digest: the smallest id keeps its chunk. A
     row ``doc_id, start, length, first_doc_id`` is a run of neighbouring
     repeated chunks of at least ``least_bytes``, in bytes of UTF-8, with the
-    smallest id that any of its chunks stands in. The ends of a passage lie
+    smallest id that its longest chunk stands in. The ends of a passage lie
     inside longer chunks, so runs are a little shorter than the passages.
     Null and empty texts have none. Repeated rows of one id count once.
     """
@@ -105,7 +105,9 @@ def _runs(least_bytes: int):
             fresh = np.append(True, (row[1:] != row[:-1]) | (start[1:] != (start + length)[:-1]))
             begins = np.flatnonzero(fresh)
             total = np.add.reduceat(length, begins)
-            first = np.minimum.reduceat(fields.field(2).to_numpy(), begins)
+            # The longest chunk tells best where the passage comes from.
+            source = fields.field(2).to_numpy()
+            first = source[np.lexsort((source, -length, np.cumsum(fresh)))][begins]
             long = total >= least_bytes
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row[begins][long])),
