@@ -32,9 +32,9 @@ EXPORT_HEADERS = {
     "trabajos_no_avalados": "trabajos no avalados",
 }
 LIST_SEPARATOR = ", "
-# Headed CSV, microsecond timestamps, and values written exactly as they are
+# Headed CSV with doubled quotes, microsecond timestamps, and values written exactly as they are
 # (Spark's CSV writer trims surrounding spaces unless told not to).
-CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+CSV_OPTIONS = {"header": "true", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Roster columns of the legacy export (the legacy roster had no survey columns).
 LEGACY_PEOPLE = ["id", "name", "username", "email", "pregunta_1", "pregunta_2", "pregunta_3"]

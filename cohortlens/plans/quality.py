@@ -10,7 +10,7 @@ from cohortlens.functions import text
 from cohortlens.operators import cells as C
 from cohortlens.operators import monitoring as M
 from cohortlens.operators.skew import join_splitting_hot_keys
-from cohortlens.session import job_folder
+from cohortlens.session import input_key, job_folder
 from cohortlens.sources import outputs
 from cohortlens.sources import tables as T
 
@@ -103,12 +103,12 @@ def split_log_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quarantine_session_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate the session log: write clean and quarantine tables, return the quarantine."""
-    return split_log(spark, base_dir, "sesiones", job_folder(spark, "validacion"))
+    return split_log(spark, base_dir, "sesiones", job_folder(spark, f"validacion/{input_key(base_dir)}"))
 
 
 def quarantine_assignment_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate the assignment log: write clean and quarantine tables, return the quarantine."""
-    return split_log(spark, base_dir, "trabajos", job_folder(spark, "validacion"))
+    return split_log(spark, base_dir, "trabajos", job_folder(spark, f"validacion/{input_key(base_dir)}"))
 
 
 def _quality_for(log: DataFrame, kind: str, roster: DataFrame, cohorts: DataFrame
@@ -252,13 +252,14 @@ def roster_validation(spark: SparkSession, base_dir: str, out_dir: str | None =
                       ) -> DataFrame:
     """Validate the roster on intake.
 
-    Loading fails on a null or repeated id. With ``out_dir`` the checked
-    roster is written (a new committed version) for the monitoring jobs.
+    Loading fails on a null or repeated id. The checked roster is written (a
+    new committed version) for the monitoring jobs, to ``out_dir`` or else
+    the job folder of this input.
     Returns one row per student and failed field check.
     """
     roster = T.read_roster(spark, base_dir, check=True)
-    if out_dir is not None:
-        outputs.write_version(roster, f"{out_dir}/estudiantes")
+    out_dir = out_dir or job_folder(spark, f"roster/{input_key(base_dir)}")
+    outputs.write_version(roster, f"{out_dir}/estudiantes")
     return roster_checks(roster)
 
 

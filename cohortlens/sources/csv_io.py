@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions import expressions as X
 from cohortlens.sources import schemas
 
 # Export file-name stems of the two logs, and the progress-stage fallback
@@ -43,7 +44,7 @@ def read_csv(spark: SparkSession, path: str, schema, multiline: bool = False) ->
     such files are read whole by one task each, so logs, whose fields are
     single-line, are read without it and split freely.
     """
-    raw = (spark.read.option("header", "true").option("inferSchema", "false")
+    raw = (spark.read.option("header", "true").option("escape", '"')
            .option("multiLine", str(multiline).lower()).csv(path))
     return typed(raw, schema)
 
@@ -59,7 +60,7 @@ def _labelled_log(spark: SparkSession, folder: str, stem: str, schema) -> DataFr
 
     A name may also be a folder of part files written by Spark.
     """
-    raw = (spark.read.option("header", "true").option("inferSchema", "false")
+    raw = (spark.read.option("header", "true").option("escape", '"')
            .csv(f"{folder.rstrip('/')}/{stem}_*.csv")
            .withColumn("archivo", F.regexp_extract(
                F.col("_metadata.file_path"), rf"/{stem}_([^/]+?)\.csv(?:/[^/]*)?$", 1)))
@@ -103,12 +104,15 @@ def read_cohort_logs(spark: SparkSession, folder: str, labels: list[str]
 
     Each row gets ``cohorte`` from the file it came from, resolved by
     :func:`resolve_cohort_files`; the result has the sparse-log schemas.
+    Stage files are dense, so their absences and non-deliveries are left out.
     """
     sessions = _labelled_log(spark, folder, SESSION_STEM, schemas.SESSION_LOG)
     assignments = _labelled_log(spark, folder, ASSIGNMENT_STEM, schemas.ASSIGNMENT_LOG)
     files = F.broadcast(resolve_cohort_files(sessions, assignments, labels))
-    s = sessions.join(files, "archivo").select(*schemas.SESSION_LOG.fieldNames())
-    t = assignments.join(files, "archivo").select(*schemas.ASSIGNMENT_LOG.fieldNames())
+    own = F.col("archivo") == F.col("cohorte")
+    s = (sessions.join(files, "archivo").where(own | (F.col("tipo_asistencia") != X.ABSENT))
+         .select(*schemas.SESSION_LOG.fieldNames()))
+    t = assignments.join(files, "archivo").where(own | F.col("entregado")).select(*schemas.ASSIGNMENT_LOG.fieldNames())
     return s, t
 
 

@@ -54,18 +54,10 @@ def check_roster_ids(roster: DataFrame) -> DataFrame:
     return roster
 
 
-# Roster folders already checked in this application: the check is one
-# aggregate per folder, not one per job that reads the roster.
-_CHECKED: set[tuple[str, str]] = set()
-
-
 def read_roster(spark: SparkSession, base_dir: str, check: bool = True) -> DataFrame:
+    """The roster; its ids are checked on every load, as the table may have changed."""
     roster = read_table(spark, base_dir, "estudiantes")
-    key = (spark.sparkContext.applicationId, table_path(base_dir, "estudiantes"))
-    if check and key not in _CHECKED:
-        check_roster_ids(roster)
-        _CHECKED.add(key)
-    return roster
+    return check_roster_ids(roster) if check else roster
 
 
 def read_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,30 +81,15 @@ def read_dense_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "trabajos_densos")
 
 
-def cohort_labels(cohorts: DataFrame, convention: str | None = None,
-                  limit: int = 100_000) -> list[str]:
-    """Labels of the cohort calendar, optionally of one convention, sorted.
-
-    The calendar is a small dimension table (one row per cohort); its size is
-    checked before it is brought to the driver.
-    """
+def cohort_labels(cohorts: DataFrame, convention: str | None = None) -> list[str]:
+    """Labels of the cohort calendar (one row per cohort), optionally of one convention, sorted."""
     if convention is not None:
         cohorts = cohorts.where(F.col("convencion") == convention)
-    labels = [r["cohorte"] for r in
-              cohorts.select("cohorte").distinct().limit(limit + 1).collect()]
-    if len(labels) > limit:
-        raise ValueError(f"more than {limit} cohorts in the calendar")
-    return sorted(label for label in labels if label is not None)
-
-
-# Calendar labels already read in this application, per folder and convention.
-_LABELS: dict[tuple[str, str, str | None], list[str]] = {}
+    rows = cohorts.where(F.col("cohorte").isNotNull()).select("cohorte").distinct().collect()
+    return sorted(row["cohorte"] for row in rows)
 
 
 def calendar_labels(spark: SparkSession, base_dir: str, convention: str | None = None
                     ) -> list[str]:
-    """:func:`cohort_labels` of a folder's calendar, read once per application."""
-    key = (spark.sparkContext.applicationId, table_path(base_dir, "cohortes"), convention)
-    if key not in _LABELS:
-        _LABELS[key] = cohort_labels(read_cohorts(spark, base_dir), convention)
-    return list(_LABELS[key])
+    """:func:`cohort_labels` of a folder's calendar as it is now."""
+    return cohort_labels(read_cohorts(spark, base_dir), convention)

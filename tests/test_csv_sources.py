@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.sources import csv_io
@@ -34,10 +35,12 @@ def test_cohort_files_with_fallback_and_skip(spark, scratch):
     # only the stage-2 pair exists for "base"; its session file has the legacy extra column
     write(os.path.join(scratch, "sesiones_momento_2_final.csv"),
           "evento_id,estudiante_id,sesion_num,tipo_asistencia,timestamp,\n"
-          "c1,1,1,SIN ASISTENCIA,2024-02-05T09:00:00.123,\n")
+          "c0,1,2,SIN ASISTENCIA,2024-02-05T09:00:00.123,\n"
+          "c1,1,1,EN VIVO,2024-02-05T09:00:00.123,\n")
     write(os.path.join(scratch, "trabajos_momento_2_final.csv"),
           "evento_id,estudiante_id,trabajo_num,entregado,timestamp\n"
-          "d1,1,1,false,2024-02-09T12:00:00\n")
+          "d0,1,2,false,2024-02-09T12:00:00\n"
+          "d1,1,1,true,2024-02-09T12:00:00\n")
     # "pesimista" lacks its assignment log, so it is skipped
     write(os.path.join(scratch, "sesiones_pesimista.csv"),
           "evento_id,estudiante_id,sesion_num,tipo_asistencia,timestamp\n"
@@ -50,7 +53,7 @@ def test_cohort_files_with_fallback_and_skip(spark, scratch):
     assert got[("base", "c1")]["timestamp"] == dt.datetime(2024, 2, 5, 9, 0, 0, 123000)
     assert sessions.schema.simpleString() == T.TABLE_SCHEMAS["sesiones"].simpleString()
     assert sorted((r["cohorte"], r["entregado"]) for r in assignments.collect()) == \
-        [("base", False), ("optimista", True)]
+        [("base", True), ("optimista", True)]
     roster = csv_io.read_roster_csv(spark, scratch).collect()
     assert roster[0]["id"] == 1 and roster[0]["encuesta_final"] == 0
 
@@ -73,3 +76,27 @@ def test_parquet_to_csv_round_trip(spark, data_root, scratch):
         F.col("cohorte").isin(*labels)))
     assert rows_of(assignments) == rows_of(T.read_assignments(spark, folder).where(
         F.col("cohorte").isin(*labels)))
+
+
+def test_quotes_commas_and_line_breaks_survive(spark, scratch):
+    # A made-up answer with everything that CSV has to quote.
+    answer = 'dijo "hola", y\nse fue'
+    write(os.path.join(scratch, "estudiantes.csv"),
+          'id,name,pregunta_2,encuesta_final\n1,Ana,"dijo ""hola"", y\nse fue",1\n')
+    row = csv_io.read_roster_csv(spark, scratch).first()
+    assert (row["pregunta_2"], row["encuesta_final"]) == (answer, 1)
+
+
+def test_loads_follow_the_tables(spark, data_root, scratch):
+    source = f"{data_root}/sf0.001"
+    for name in ("cohortes", "estudiantes"):
+        T.read_table(spark, source, name).write.parquet(f"{scratch}/{name}.parquet")
+    before = T.calendar_labels(spark, scratch)
+    T.read_roster(spark, scratch)
+    cohorts = T.read_cohorts(spark, source).limit(1).withColumn("cohorte", F.lit("nueva"))
+    cohorts.write.mode("append").parquet(f"{scratch}/cohortes.parquet")
+    assert T.calendar_labels(spark, scratch) == sorted([*before, "nueva"])
+    T.read_table(spark, source, "estudiantes").limit(1).write.mode("append").parquet(
+        f"{scratch}/estudiantes.parquet")
+    with pytest.raises(T.RosterError):
+        T.read_roster(spark, scratch)
