@@ -78,18 +78,19 @@ def first_assignment_events(assignments: DataFrame) -> DataFrame:
         "n_filas")
 
 
-def inferred_totals(session_cells: DataFrame, assignment_cells: DataFrame) -> DataFrame:
+def inferred_totals(sessions: DataFrame, assignments: DataFrame) -> DataFrame:
     """Highest non-null ordinal per cohort in each log (rows of any student).
 
-    Columns ``cohorte, n_sesiones_inferido, n_trabajos_inferido``; one row
-    per cohort present in either log; a log without rows gives null here and
-    0 after :func:`cohortlens.operators.monitoring.totals_for`.
+    Columns ``cohorte, n_sesiones, n_trabajos``; one row per cohort present
+    in either log, 0 for a log without ordinals. Takes the logs themselves,
+    of which it reads two columns, or their cells.
     """
-    s = session_cells.groupBy("cohorte").agg(
-        F.max(SESSION_ITEM).alias("n_sesiones_inferido"))
-    a = assignment_cells.groupBy("cohorte").agg(
-        F.max(ASSIGNMENT_ITEM).alias("n_trabajos_inferido"))
-    return s.join(a, "cohorte", "full")
+    none = F.lit(None).cast("int")
+    items = sessions.select("cohorte", F.col(SESSION_ITEM).alias("s"), none.alias("t")).unionByName(
+        assignments.select("cohorte", none.alias("s"), F.col(ASSIGNMENT_ITEM).alias("t")))
+    return items.groupBy("cohorte").agg(
+        F.coalesce(F.max("s"), F.lit(0)).alias("n_sesiones"),
+        F.coalesce(F.max("t"), F.lit(0)).alias("n_trabajos"))
 
 
 def session_student_stats(session_cells: DataFrame) -> DataFrame:

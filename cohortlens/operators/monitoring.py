@@ -49,27 +49,27 @@ def roster_by_cohort(roster: DataFrame, labels: list[str]) -> DataFrame:
     return roster.select(F.explode(cohorts).alias("cohorte"), *roster.columns)
 
 
-def totals_for(spark, labels: list[str], session_cells: DataFrame,
-               assignment_cells: DataFrame, planned: DataFrame | None = None) -> DataFrame:
-    """``(cohorte, n_sesiones, n_trabajos)`` for each label.
-
-    With ``planned`` (a frame with those three columns) the totals are taken
-    as given; otherwise they are the highest ordinals in each cohort's logs,
-    0 when a cohort has no rows. One row per label: bounded, so it can be
-    broadcast to the roster side.
+def totals_for(spark, labels: list[str], found: DataFrame) -> DataFrame:
+    """``(cohorte, n_sesiones, n_trabajos)`` for each label, 0 where ``found`` has no row.
+
+    One row per label: bounded, so it can be broadcast to the roster side.
     """
-    base = cohort_frame(spark, labels)
-    if planned is not None:
-        return base.join(planned.select("cohorte", "n_sesiones", "n_trabajos"),
-                         "cohorte", "left").select(
-            "cohorte",
-            F.coalesce("n_sesiones", F.lit(0)).alias("n_sesiones"),
-            F.coalesce("n_trabajos", F.lit(0)).alias("n_trabajos"))
-    inferred = C.inferred_totals(session_cells, assignment_cells)
-    return base.join(inferred, "cohorte", "left").select(
+    return cohort_frame(spark, labels).join(
+        found.select("cohorte", "n_sesiones", "n_trabajos"), "cohorte", "left").select(
         "cohorte",
-        F.coalesce("n_sesiones_inferido", F.lit(0)).alias("n_sesiones"),
-        F.coalesce("n_trabajos_inferido", F.lit(0)).alias("n_trabajos"))
+        F.coalesce("n_sesiones", F.lit(0)).alias("n_sesiones"),
+        F.coalesce("n_trabajos", F.lit(0)).alias("n_trabajos"))
+
+
+def inferred_rows(spark, sessions: DataFrame, assignments: DataFrame) -> DataFrame:
+    """The inferred totals of the given cohorts' rows, read once and kept as constants.
+
+    The table needs its totals in three places. As a plan they would read
+    both logs again for each; as one row per cohort they cost nothing.
+    """
+    rows = C.inferred_totals(sessions, assignments).collect()
+    return literal_rows(spark, [tuple(row) for row in rows], [
+        ("cohorte", "string"), ("n_sesiones", "int"), ("n_trabajos", "int")])
 
 
 def build_monitoring(spark, roster: DataFrame, sessions: DataFrame, assignments: DataFrame,
@@ -84,22 +84,22 @@ def build_monitoring(spark, roster: DataFrame, sessions: DataFrame, assignments:
     and ``n_trabajos`` stay in the output.
     """
     wanted = F.col("cohorte").isin(*labels) if labels else F.lit(False)
-    s_cells = C.session_cell_stats(sessions.where(wanted))
-    a_cells = C.assignment_cell_stats(assignments.where(wanted))
-    return monitoring_from_cells(spark, roster, s_cells, a_cells, labels, planned, keep_totals)
+    sessions, assignments = sessions.where(wanted), assignments.where(wanted)
+    if planned is None:
+        planned = inferred_rows(spark, sessions, assignments)
+    return monitoring_from_cells(spark, roster, C.session_cell_stats(sessions),
+                                 C.assignment_cell_stats(assignments), labels, planned,
+                                 keep_totals)
 
 
 def monitoring_from_cells(spark, roster: DataFrame, s_cells: DataFrame, a_cells: DataFrame,
-                          labels: list[str], planned: DataFrame | None = None,
+                          labels: list[str], totals: DataFrame,
                           keep_totals: bool = False) -> DataFrame:
-    """Monitoring rows from cell aggregates (see :mod:`cohortlens.operators.cells`).
+    """Monitoring rows from the labels' cells (see :mod:`cohortlens.operators.cells`) and totals.
 
-    Cells may come from a batch aggregation or from a streaming query's
-    state; cells of cohorts outside ``labels`` are ignored.
+    Cells may come from a batch aggregation or from a stream's kept table.
     """
-    wanted = F.col("cohorte").isin(*labels) if labels else F.lit(False)
-    s_cells, a_cells = s_cells.where(wanted), a_cells.where(wanted)
-    totals = totals_for(spark, labels, s_cells, a_cells, planned)
+    totals = totals_for(spark, labels, totals)
 
     people = roster_columns(roster)
     totals = totals.select(
@@ -210,12 +210,12 @@ def activity_summary(spark, sessions: DataFrame, assignments: DataFrame) -> Data
     """
     s_cells = C.session_cell_stats(sessions)
     a_cells = C.assignment_cell_stats(assignments)
-    totals = C.inferred_totals(s_cells, a_cells)
+    # one row per cohort label found in the logs
+    totals = F.broadcast(C.inferred_totals(sessions, assignments))
     s = C.session_student_stats(s_cells).drop("celdas_sesion")
     a = C.assignment_student_stats(a_cells).drop("celdas_trabajo", "trabajos_true")
     per_student = s.join(a, ["cohorte", "id"], "full")
-    n_s = F.coalesce("n_sesiones_inferido", F.lit(0))
-    n_t = F.coalesce("n_trabajos_inferido", F.lit(0))
+    n_s, n_t = F.col("n_sesiones"), F.col("n_trabajos")
     return per_student.join(totals, "cohorte", "left").select(
         "cohorte", F.col("id").alias("estudiante_id"),
         "sesiones_asistidas", "sesiones_en_vivo", "sesiones_grabacion",

@@ -59,17 +59,18 @@ def positions_within_groups(df: DataFrame, group_cols: list[str], order_cols: li
     return out.drop("_slice", "_local", "_offset")
 
 
-def exact_median(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
-    """Exact median of ``value_col`` per group (mean of the two middle values when even).
+def exact_median(ranked: DataFrame, counts: DataFrame, group_cols: list[str], value_col: str
+                 ) -> DataFrame:
+    """``counts`` with the exact median of ``value_col`` per group (``mediana``).
 
-    Positions come from :func:`positions_within_groups`; only the one or two
-    middle rows of each group are kept and averaged.
+    ``ranked`` has the rows' positions from :func:`positions_within_groups`,
+    ordered by the value with nulls last, and ``counts`` the number of
+    values per group in ``_total``. The groups must be few (planned items):
+    their counts are broadcast, so the rows aren't shuffled on the group.
     """
-    values = df.where(F.col(value_col).isNotNull()).select(*group_cols, value_col)
-    counts = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_total"))
-    ranked = positions_within_groups(values, group_cols, [value_col])
-    ranked = ranked.join(counts, group_cols)
-    lower = F.floor((F.col("_total") + 1) / 2)
-    upper = F.ceil((F.col("_total") + 1) / 2)
-    middle = ranked.where((F.col("_pos") == lower) | (F.col("_pos") == upper))
-    return middle.groupBy(*group_cols).agg(F.avg(value_col).alias("mediana"))
+    totals = F.broadcast(counts.select(*group_cols, "_total"))
+    # the one or two middle rows: halves of total + 1, rounded down and up
+    middle = ranked.join(totals, group_cols).where(
+        F.col("_pos").between(F.floor((F.col("_total") + 1) / 2), F.ceil((F.col("_total") + 1) / 2)))
+    medians = middle.groupBy(*group_cols).agg(F.avg(value_col).alias("mediana"))
+    return counts.join(medians, group_cols, "left").drop("_total")

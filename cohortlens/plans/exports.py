@@ -19,8 +19,8 @@ from cohortlens.functions.frames import literal_rows
 from cohortlens.operators import monitoring as M
 from cohortlens.plans.legacy import legacy_detail_table
 from cohortlens.plans.monitoring import cut
-from cohortlens.session import job_folder
-from cohortlens.sources import outputs
+from cohortlens.session import input_key, job_folder
+from cohortlens.sources import csv_io, outputs
 from cohortlens.sources import tables as T
 from cohortlens.sources.schemas import DENSE, SPARSE
 
@@ -32,12 +32,9 @@ EXPORT_HEADERS = {
     "trabajos_no_avalados": "trabajos no avalados",
 }
 LIST_SEPARATOR = ", "
-# Headed CSV with doubled quotes, microsecond timestamps, and values written exactly as they are
-# (Spark's CSV writer trims surrounding spaces unless told not to).
-CSV_OPTIONS = {"header": "true", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-# Roster columns of the legacy export (the legacy roster had no survey columns).
-LEGACY_PEOPLE = ["id", "name", "username", "email", "pregunta_1", "pregunta_2", "pregunta_3"]
+# Roster columns of the legacy export.
+LEGACY_PEOPLE = ["id", "name", "username", "email", "pregunta_1", "pregunta_2", "pregunta_3",
+                 "encuesta_inicial", "encuesta_final"]
 
 
 def parse_cutoff(text: str | None) -> date | None:
@@ -102,7 +99,7 @@ def export_monitoring(spark: SparkSession, base_dir: str, out_dir: str,
         rows = rows.withColumn("trabajos_no_avalados",
                                F.array_join("trabajos_no_avalados", LIST_SEPARATOR))
         wide = M.widen(rows, n, m).withColumnsRenamed(EXPORT_HEADERS)
-        outputs.write_version(wide, f"{out_dir}/bm_{cohort}{suffix}", fmt="csv", **CSV_OPTIONS)
+        outputs.write_version(wide, f"{out_dir}/bm_{cohort}{suffix}", fmt="csv", **csv_io.WRITE_OPTIONS)
         widths[cohort] = len(wide.columns)
     return _means_report(staged.drop("n_sesiones", "n_trabajos"), widths)
 
@@ -148,10 +145,10 @@ def export_legacy_monitoring(spark: SparkSession, base_dir: str, out_dir: str) -
                        cell["timestamp"].alias(f"trabajo_{n}_timestamp")]
         summaries = [c for c in staged.columns
                      if c not in ("cohorte", "sesion_detalle", "trabajo_detalle")
-                     and c not in LEGACY_PEOPLE and not c.startswith("encuesta")]
+                     and c not in LEGACY_PEOPLE]
         wide = staged.where(F.col("cohorte") == cohort).select(
             *LEGACY_PEOPLE, *detail, *summaries)
-        outputs.write_version(wide, f"{out_dir}/bm_{cohort}", fmt="csv", **CSV_OPTIONS)
+        outputs.write_version(wide, f"{out_dir}/bm_{cohort}", fmt="csv", **csv_io.WRITE_OPTIONS)
         widths[cohort] = len(wide.columns)
     return _means_report(staged, widths)
 
@@ -159,3 +156,34 @@ def export_legacy_monitoring(spark: SparkSession, base_dir: str, out_dir: str) -
 def legacy_monitoring_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """The legacy export of every dense stage cohort, into the shared working folder."""
     return export_legacy_monitoring(spark, base_dir, job_folder(spark, "exportacion_legado"))
+
+
+def monitoring_from_csv(spark: SparkSession, folder: str, labels: list[str], dense: list[str],
+                        out_dir: str) -> DataFrame:
+    """The monitoring tables of the cohorts whose CSV exports lie in ``folder``.
+
+    Cohorts that lack either log are skipped; their labels are written to the
+    table ``omitidas`` of ``out_dir``. ``dense`` names the cohorts whose logs
+    hold absences too.
+    """
+    sessions, assignments = csv_io.read_cohort_logs(spark, folder, labels, dense, multiline=True)
+    # the files are parsed once
+    sessions = _stage(sessions, f"{out_dir}/sesiones")
+    assignments = _stage(assignments, f"{out_dir}/trabajos")
+    found = list(csv_io.cohort_files(spark, folder, labels))
+    outputs.write_version(literal_rows(spark, [(label,) for label in labels if label not in found],
+                                       [("cohorte", "string")]), f"{out_dir}/omitidas")
+    roster = T.check_roster_ids(csv_io.read_roster_csv(spark, folder))
+    return M.build_monitoring(spark, roster, sessions, assignments, found)
+
+
+def monitoring_from_csv_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the tables as CSV exports and build every cohort's monitoring table from the files.
+
+    For exports of your own, call :func:`monitoring_from_csv`.
+    """
+    out_dir = job_folder(spark, f"csv/{input_key(base_dir)}/{outputs.new_version()}")
+    csv_io.write_csv_exports(spark, base_dir, f"{out_dir}/exportacion")
+    dense = T.calendar_labels(spark, base_dir, DENSE)
+    return monitoring_from_csv(spark, f"{out_dir}/exportacion",
+                               T.calendar_labels(spark, base_dir), dense, out_dir)

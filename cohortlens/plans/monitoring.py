@@ -122,7 +122,7 @@ def session_cells(spark: SparkSession, base_dir: str, cohort: str = DEFAULT_COHO
     roster = T.read_roster(spark, base_dir)
     sessions = T.read_sessions(spark, base_dir).where(F.col("cohorte") == cohort)
     cells = C.session_cell_stats(sessions)
-    totals = cells.groupBy("cohorte").agg(F.max(C.SESSION_ITEM).alias("n"))
+    totals = sessions.groupBy("cohorte").agg(F.max(C.SESSION_ITEM).alias("n"))
     totals = M.cohort_frame(spark, [cohort]).join(totals, "cohorte", "left").select(
         "cohorte", F.coalesce("n", F.lit(0)).alias("n"))
     grid = M.item_grid(spark, roster, cells, C.SESSION_ITEM, cohort, totals, "n")
@@ -138,7 +138,7 @@ def assignment_cells(spark: SparkSession, base_dir: str, cohort: str = DEFAULT_C
     roster = T.read_roster(spark, base_dir)
     assignments = T.read_assignments(spark, base_dir).where(F.col("cohorte") == cohort)
     cells = C.assignment_cell_stats(assignments)
-    totals = cells.groupBy("cohorte").agg(F.max(C.ASSIGNMENT_ITEM).alias("m"))
+    totals = assignments.groupBy("cohorte").agg(F.max(C.ASSIGNMENT_ITEM).alias("m"))
     totals = M.cohort_frame(spark, [cohort]).join(totals, "cohorte", "left").select(
         "cohorte", F.coalesce("m", F.lit(0)).alias("m"))
     grid = M.item_grid(spark, roster, cells, C.ASSIGNMENT_ITEM, cohort, totals, "m")

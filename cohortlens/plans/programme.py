@@ -21,10 +21,10 @@ from pyspark.sql import types as TY
 from cohortlens.functions import expressions as X
 from cohortlens.operators import attendance as A
 from cohortlens.operators import cells as C
-from cohortlens.operators.ordering import exact_median
+from cohortlens.operators.ordering import exact_median, positions_within_groups
 from cohortlens.plans.reports import roster_size
 from cohortlens.sources import tables as T
-from cohortlens.sources.schemas import SPARSE
+from cohortlens.sources.schemas import DENSE, SPARSE
 
 # The pandas functions below run in Python workers; shipping this module by
 # value means executors need no copy of the package installed.
@@ -35,8 +35,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SESSION_CURVE = (0.80, 0.27)
 ASSIGNMENT_CURVE = (0.60, 0.28)
 CURVE_STEEPNESS = 3.0
-# Progress stages: stage number and the tenths of the planned items it covers.
-STAGES = [(0, 2), (1, 5), (2, 10)]
+# Expected participation of the dense cohorts, by ordinal.
+LEGACY_SESSION_RATES = [0.80, 0.65, 0.55, 0.45, 0.32, 0.30, 0.30, 0.28]
+LEGACY_ASSIGNMENT_RATES = [0.60, 0.40, 0.32, 0.30]
+# Progress stages: stage number and the share of the planned items it covers.
+STAGES = [(0, 0.2), (1, 0.5), (2, 1.0)]
 # Search range of the fitted engagement factor.
 ALPHA_RANGE = (0.0, 3.0)
 
@@ -124,17 +127,19 @@ def schedule_adherence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def schedule_offset_by_item(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per cohort and planned item: label counts and the exact median offset."""
-    events = schedule_adherence(spark, base_dir)
     keys = ["cohorte", "tipo_item", "item_num"]
-    counts = events.groupBy(*keys).agg(
+    # the positions are kept in a checkpoint, so the logs are read once
+    ranked = positions_within_groups(
+        schedule_adherence(spark, base_dir).select(*keys, "desfase_horas", "etiqueta"), keys,
+        [F.col("desfase_horas").asc_nulls_last()])
+    counts = ranked.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("etiqueta") == "temprano").alias("temprano"),
         F.count_if(F.col("etiqueta") == "a_tiempo").alias("a_tiempo"),
-        F.count_if(F.col("etiqueta") == "tarde").alias("tarde"))
-    median = exact_median(events, keys, "desfase_horas")
-    return counts.join(median, keys, "left").select(
-        *keys, "n", "temprano", "a_tiempo", "tarde",
-        F.col("mediana").alias("mediana_desfase_horas"))
+        F.count_if(F.col("etiqueta") == "tarde").alias("tarde"),
+        F.count("desfase_horas").alias("_total"))
+    return exact_median(ranked, counts, keys, "desfase_horas").withColumnRenamed(
+        "mediana", "mediana_desfase_horas")
 
 
 def expected_rate(position, n_items, curve: tuple[float, float], alpha) -> "F.Column":
@@ -186,6 +191,51 @@ def participation_vs_expected(spark: SparkSession, base_dir: str) -> DataFrame:
                         (F.col("observado") - F.col("esperado")).alias("diferencia"))
 
 
+def legacy_participation_vs_expected(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per dense cohort and item of its stage: participation against the fixed expected rates.
+
+    Participation is the share of the students found in the cohort's logs.
+    A cohort without a known stage is an error.
+    """
+    stage = F.col("momento")
+    share = F.raise_error(F.concat(F.lit("unknown stage of cohort "), F.col("cohorte"))).cast("double")
+    for number, covered in STAGES:
+        share = F.when(stage == number, F.lit(covered)).otherwise(share)
+    cohorts = T.read_cohorts(spark, base_dir).where(F.col("convencion") == DENSE).withColumn("cuota", share)
+    items = None
+    for kind, total, rates in (("sesion", "n_sesiones", LEGACY_SESSION_RATES),
+                               ("trabajo", "n_trabajos", LEGACY_ASSIGNMENT_RATES)):
+        covered = F.greatest(F.lit(1), F.floor(F.col(total) * F.col("cuota"))).cast("int")
+        rate = F.get(F.array(*map(F.lit, rates)), F.col("item_num") - 1)
+        expected = F.when(rate.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("alpha") * rate)))
+        part = cohorts.select("cohorte", "alpha", F.lit(kind).alias("tipo_item"),
+                              F.explode(X.item_range(covered)).alias("item_num")).select(
+            "cohorte", "tipo_item", "item_num", expected.alias("esperado"))
+        items = part if items is None else items.unionByName(part)
+
+    # one row per student and item, then the student's fulfilled items
+    status = F.col("tipo_asistencia")
+    rows = T.read_dense_sessions(spark, base_dir).select(
+        "cohorte", "estudiante_id", F.lit("sesion").alias("tipo_item"),
+        F.col(C.SESSION_ITEM).alias("item_num"), (status != X.ABSENT).alias("cumple")).unionByName(
+        T.read_dense_assignments(spark, base_dir).select(
+            "cohorte", "estudiante_id", F.lit("trabajo").alias("tipo_item"),
+            F.col(C.ASSIGNMENT_ITEM).alias("item_num"), F.col("entregado").alias("cumple")))
+    done = F.when(F.col("cumple"), F.struct("tipo_item", "item_num"))
+    students = rows.where(F.col("estudiante_id").isNotNull()).groupBy("cohorte", "estudiante_id").agg(
+        F.collect_set(done).alias("cumplidos"))
+    # an entry without item counts the student
+    counted = students.select("cohorte", F.explode(F.concat("cumplidos", F.array(F.struct(
+        F.lit("todos").alias("tipo_item"), F.lit(0).alias("item_num"))))).alias("item")).groupBy(
+        "cohorte", "item.tipo_item", "item.item_num").agg(F.count(F.lit(1)).alias("n"))
+    people = counted.where("tipo_item = 'todos'").select("cohorte", F.col("n").alias("participantes"))
+    observed = X.ratio(F.coalesce("n", F.lit(0)), "participantes")
+    return (items.join(people, "cohorte", "left").join(counted, ["cohorte", "tipo_item", "item_num"], "left")
+            .select("cohorte", "tipo_item", "item_num",
+                    F.coalesce("participantes", F.lit(0)).alias("participantes"), "esperado",
+                    observed.alias("observado"), (observed - F.col("esperado")).alias("diferencia")))
+
+
 def best_alpha(observed: np.ndarray, base: np.ndarray, low: float, high: float
                ) -> tuple[float, float]:
     """Exact least-squares fit of ``a`` in ``[low, high]`` for ``min(1, max(0, a*base))``.
@@ -249,11 +299,11 @@ def progress_stage_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     three) stages that include its ordinal, then summed per student.
     """
     cohorts = T.read_cohorts(spark, base_dir).where(F.col("convencion") == SPARSE)
-    stages = F.array(*[F.struct(F.lit(m).alias("momento"), F.lit(t).alias("decimos"))
-                       for m, t in STAGES])
+    stages = F.array(*[F.struct(F.lit(m).alias("momento"), F.lit(share).alias("cuota"))
+                       for m, share in STAGES])
 
     def k(total):
-        return F.greatest(F.lit(1), F.floor(F.col(total) * F.col("decimos") / 10)).cast("int")
+        return F.greatest(F.lit(1), F.floor(F.col(total) * F.col("cuota"))).cast("int")
     calendar = cohorts.select("cohorte", F.inline(stages), "n_sesiones", "n_trabajos").select(
         "cohorte", "momento", k("n_sesiones").alias("k_sesiones"),
         k("n_trabajos").alias("k_trabajos"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlens.functions import expressions as X
 from cohortlens.functions import text
@@ -18,23 +19,26 @@ from cohortlens.sources import tables as T
 REASONS = ["cohorte_desconocida", "estudiante_nulo", "estudiante_desconocido", "item_nulo",
            "item_fuera_de_rango", "timestamp_nulo", "estado_invalido"]
 
+# The two parts of a validated log.
+CLEAN, QUARANTINED = "limpio", "cuarentena"
+
 QUARANTINE_COLUMNS = ["evento_id", "estudiante_id", "item_num", "estado", "timestamp",
                       "cohorte", "motivo"]
 
 
-def _normalised_log(log: DataFrame, kind: str) -> DataFrame:
-    """A sparse log in the common layout ``item_num, estado, valido``."""
+def _normalised_log(log: DataFrame, kind: str, *more: str) -> DataFrame:
+    """A sparse log in the common layout ``item_num, estado, valido``, and ``more`` of its columns."""
     if kind == "sesiones":
         estado = F.col("tipo_asistencia")
         return log.select("evento_id", "estudiante_id",
                           F.col(C.SESSION_ITEM).alias("item_num"), estado.alias("estado"),
                           "timestamp", "cohorte",
-                          F.coalesce(X.is_attended(estado), F.lit(False)).alias("valido"))
+                          F.coalesce(X.is_attended(estado), F.lit(False)).alias("valido"), *more)
     return log.select("evento_id", "estudiante_id",
                       F.col(C.ASSIGNMENT_ITEM).alias("item_num"),
                       F.col("entregado").cast("string").alias("estado"),
                       "timestamp", "cohorte",
-                      F.coalesce(F.col("entregado"), F.lit(False)).alias("valido"))
+                      F.coalesce(F.col("entregado"), F.lit(False)).alias("valido"), *more)
 
 
 def classify(log: DataFrame, kind: str, roster: DataFrame, cohorts: DataFrame) -> DataFrame:
@@ -67,28 +71,38 @@ def split_log(spark: SparkSession, base_dir: str, kind: str, out_dir: str | None
               ) -> DataFrame:
     """Quarantined rows of one sparse log; with ``out_dir``, also write both tables.
 
-    The clean table keeps the valid rows in the log's own columns; the
-    quarantine table keeps failing rows with their reason. Each write is a
-    new committed version, so a rerun over the same input replaces both
-    tables with identical content.
+    One pass over the log writes both, as the parts ``limpio`` and
+    ``cuarentena`` of one output, in the log's own columns and with the
+    reason. Each write is a new committed version, so a rerun over the same
+    input replaces both tables; :func:`split_table` reads them.
     """
     log = T.read_sessions(spark, base_dir) if kind == "sesiones" else \
         T.read_assignments(spark, base_dir)
     classified = classify(log, kind, T.read_roster(spark, base_dir, check=False),
                           T.read_cohorts(spark, base_dir))
-    quarantine = classified.where(F.col("motivo").isNotNull())
     if out_dir is None:
-        return quarantine
-    item_col = C.SESSION_ITEM if kind == "sesiones" else C.ASSIGNMENT_ITEM
-    valid_ids = classified.where(F.col("motivo").isNull())
-    clean = valid_ids.select(
-        "evento_id", "estudiante_id", F.col("item_num").alias(item_col),
-        *([F.col("estado").alias("tipo_asistencia")] if kind == "sesiones"
-          else [F.col("estado").cast("boolean").alias("entregado")]),
-        "timestamp", "cohorte")
-    outputs.write_version(clean, f"{out_dir}/{kind}_limpio")
-    outputs.write_version(quarantine, f"{out_dir}/{kind}_cuarentena")
-    return outputs.read_latest(spark, f"{out_dir}/{kind}_cuarentena")
+        return classified.where(F.col("motivo").isNotNull())
+    own = classified.select(
+        "evento_id", "estudiante_id", F.col("item_num").alias(_item_column(kind)),
+        F.col("estado").alias("tipo_asistencia") if kind == "sesiones"
+        else F.col("estado").cast("boolean").alias("entregado"),
+        "timestamp", "cohorte", "motivo",
+        F.when(F.col("motivo").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINED)).alias("tabla"))
+    outputs.write_version(own, f"{out_dir}/{kind}", partition_by=["tabla"])
+    return _normalised_log(split_table(spark, out_dir, kind, QUARANTINED), kind, "motivo").select(
+        *QUARANTINE_COLUMNS)
+
+
+def _item_column(kind: str) -> str:
+    return C.SESSION_ITEM if kind == "sesiones" else C.ASSIGNMENT_ITEM
+
+
+def split_table(spark: SparkSession, out_dir: str, kind: str, part: str) -> DataFrame:
+    """The ``CLEAN`` log (in its own columns) or its ``QUARANTINED`` rows, as last written."""
+    log = T.TABLE_SCHEMAS[kind]
+    schema = StructType([*log.fields]).add("motivo", "string").add("tabla", "string")
+    rows = outputs.read_latest(spark, f"{out_dir}/{kind}", schema=schema).where(F.col("tabla") == part)
+    return rows.drop("tabla") if part == QUARANTINED else rows.select(*log.fieldNames())
 
 
 def split_log_sessions(spark: SparkSession, base_dir: str) -> DataFrame:

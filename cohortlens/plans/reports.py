@@ -251,3 +251,22 @@ def session_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     active = F.coalesce("activos", F.lit(0))
     return out.select("cohorte", C.SESSION_ITEM, active.alias("estudiantes_activos"),
                       X.ratio(active, roster_size(roster)).alias("cuota"))
+
+
+def legacy_item_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dense cohorts' attendance per session and deliveries per assignment, with roster shares.
+
+    Every row counts. A session without any attendance has no row; an
+    assignment that nobody delivered has one, with a count of 0.
+    """
+    status = F.col("tipo_asistencia")
+    sessions = T.read_dense_sessions(spark, base_dir).where(status != X.ABSENT).select(
+        "cohorte", F.lit("sesion").alias("tipo_item"), F.col(C.SESSION_ITEM).alias("item_num"),
+        F.lit(True).alias("cuenta"))
+    assignments = T.read_dense_assignments(spark, base_dir).select(
+        "cohorte", F.lit("trabajo").alias("tipo_item"), F.col(C.ASSIGNMENT_ITEM).alias("item_num"),
+        F.col("entregado").alias("cuenta"))
+    keys = ["cohorte", "tipo_item", "item_num"]
+    counts = sessions.unionByName(assignments).groupBy(*keys).agg(F.count_if("cuenta").alias("cnt"))
+    students = roster_size(T.read_roster(spark, base_dir, check=False))
+    return counts.select(*keys, "cnt", X.percent_half_up("cnt", students).alias("pct")).orderBy(*keys)

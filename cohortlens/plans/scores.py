@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import expressions as X
 from cohortlens.functions import text
-from cohortlens.functions.frames import literal_rows
 from cohortlens.operators import cells as C
 from cohortlens.operators import monitoring as M
 from cohortlens.plans.monitoring import DEFAULT_CUTOFF, monitoring_table_cohorts
+from cohortlens.plans.programme import cohort_item_calendar
 from cohortlens.session import input_key, job_folder
 from cohortlens.sources import outputs
 from cohortlens.sources import tables as T
@@ -88,16 +88,69 @@ def attendance_delivery_correlation(spark: SparkSession, base_dir: str) -> DataF
 def pending_reminders(spark: SparkSession, base_dir: str, cutoff: date = DEFAULT_CUTOFF
                       ) -> DataFrame:
     """Students with pending items at a cutoff and a usable e-mail, with what they owe."""
-    table = monitoring_table_cohorts(spark, base_dir, cutoff=cutoff)
+    return _reminders(monitoring_table_cohorts(spark, base_dir, cutoff=cutoff))
+
+
+def pending_reminders_due(spark: SparkSession, base_dir: str, cutoff: date = DEFAULT_CUTOFF
+                          ) -> DataFrame:
+    """Reminders of what students owe: planned items whose window closed before the cutoff."""
+    labels = T.calendar_labels(spark, base_dir, SPARSE)
+    wanted = F.col("cohorte").isin(labels)
+    closed = cohort_item_calendar(spark, base_dir).where(
+        wanted & X.before_cutoff("ventana_fin", cutoff))
+
+    def due(kind: str) -> Column:
+        return F.array_sort(F.collect_list(F.when(F.col("tipo_item") == kind, F.col("item_num"))))
+    # one row per cohort with a due item
+    items = F.broadcast(closed.groupBy("cohorte").agg(due("sesion").alias("s"), due("trabajo").alias("t")))
+    before = wanted & X.before_cutoff("timestamp", cutoff)
+    attended = C.session_student_stats(C.session_cell_stats(T.read_sessions(spark, base_dir).where(before)))
+    delivered = C.assignment_student_stats(
+        C.assignment_cell_stats(T.read_assignments(spark, base_dir).where(before)))
+    none = F.array().cast("array<int>")
+    return _reminders(
+        M.roster_by_cohort(T.read_roster(spark, base_dir).select("id", "email"), labels)
+        .join(items, "cohorte")
+        .join(attended.select("cohorte", "id", "atendidas"), ["cohorte", "id"], "left")
+        .join(delivered.select("cohorte", "id", "celdas_trabajo"), ["cohorte", "id"], "left")
+        .select("cohorte", "id", "email",
+                X.item_names(F.array_except("s", F.coalesce("atendidas", none)), X.SESSION_PREFIX)
+                .alias("sesiones_no_vistas"),
+                X.item_names(F.array_except("t", F.coalesce("celdas_trabajo", none)), X.ASSIGNMENT_PREFIX)
+                .alias("trabajos_no_avalados")))
+
+
+def _reminders(owed: DataFrame) -> DataFrame:
+    """The rows of ``owed`` with a pending item and a usable e-mail."""
     correo = F.lower(text.trim_space("email"))
     usable = (correo.isNotNull() & (correo != "")
               & (F.size(F.split(correo, "@", -1)) == 2))
     pending = F.size("sesiones_no_vistas") + F.size("trabajos_no_avalados")
-    return table.where(usable & (pending > 0)).select(
+    return owed.where(usable & (pending > 0)).select(
         "cohorte", "id", correo.alias("correo"), "sesiones_no_vistas",
         "trabajos_no_avalados", pending.cast("int").alias("n_pendientes"))
 
 
+def outcomes_by_intake_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sparse cohort and intake answer: students, active students and their mean score.
+
+    Scores count the planned items, and inactive students are part of the mean.
+    """
+    questions = ["pregunta_1", "pregunta_3"]
+    # the monitoring table leaves out columns named as questions
+    roster = T.read_roster(spark, base_dir).withColumnsRenamed({q: f"en_{q}" for q in questions})
+    table = M.build_monitoring(
+        spark, roster, T.read_sessions(spark, base_dir), T.read_assignments(spark, base_dir),
+        T.calendar_labels(spark, base_dir, SPARSE), T.read_cohorts(spark, base_dir))
+    answers = F.array(*[F.struct(F.lit(q).alias("pregunta"),
+                                 F.col(f"en_{q}").cast("string").alias("respuesta")) for q in questions])
+    active = F.coalesce("sesiones_asistidas", "trabajos_entregados").isNotNull()
+    return (table.select("cohorte", "complecion_min", active.alias("activo"), F.inline(answers))
+            .groupBy("cohorte", "pregunta", "respuesta").agg(
+                F.count(F.lit(1)).alias("estudiantes"), F.count_if("activo").alias("activos"),
+                F.avg("complecion_min").alias("puntaje_medio")))
+
+
 def planned_progress(spark: SparkSession, base_dir: str, cutoffs: list[date]) -> DataFrame:
     """Per sparse cohort, cutoff and roster student: attended and delivered planned cells, score.
 
@@ -177,63 +230,26 @@ def mondays(first: date, last: date) -> list[date]:
     return [first + timedelta(days=7 * i) for i in range((last - first).days // 7 + 1)]
 
 
-SNAPSHOT_COMMITS = "_snapshots"
-
-
-def _committed_cutoffs(spark: SparkSession, table_dir: str) -> dict[date, str]:
-    """Latest committed version folder of each cutoff in the snapshot table."""
-    try:
-        log = spark.read.schema("corte date, version string").json(
-            f"{table_dir}/{SNAPSHOT_COMMITS}")
-        rows = log.groupBy("corte").agg(F.max("version").alias("v")).collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return {}
-        raise
-    return {r["corte"]: r["v"] for r in rows}
+SNAPSHOT = ("cohorte string, corte date, id long, sesiones_atendidas int, "
+            "trabajos_con_entrega int, complecion_min double")
 
 
 def write_weekly_snapshots(spark: SparkSession, base_dir: str, table_dir: str,
-                           cutoffs: list[date], rerun: bool = False) -> None:
-    """Write the snapshot rows of the cutoffs not yet committed (all of them with ``rerun``).
-
-    The pending cutoffs are computed in one job and written partitioned by
-    cutoff into a new version folder; only then is each cutoff committed.
-    A stopped run commits nothing, and the next run redoes exactly the
-    cutoffs still missing; a rerun of a cutoff commits a newer version that
-    replaces its rows for readers.
+                           cutoffs: list[date]) -> None:
+    """Write the snapshot rows of the cutoffs, resuming an unfinished table.
+
+    While cutoffs are missing from the table, only those are written: an
+    earlier run was stopped. Once it has them all, every cutoff is computed
+    anew and replaces its rows, as late events change past weeks too.
     """
-    done = _committed_cutoffs(spark, table_dir)
-    pending = [c for c in cutoffs if rerun or c not in done]
-    if not pending:
-        return
-    version = outputs.new_version()
-    planned_progress(spark, base_dir, pending).write.mode("errorifexists").partitionBy(
-        "corte").parquet(f"{table_dir}/{version}")
-    literal_rows(spark, [(c, version) for c in pending],
-                 [("corte", "date"), ("version", "string")]).coalesce(1).write.mode("append").json(f"{table_dir}/{SNAPSHOT_COMMITS}")
+    done = outputs.part_versions(spark, table_dir)
+    pending = [c for c in cutoffs if f"p-{c}" not in done] or cutoffs
+    outputs.write_parts(planned_progress(spark, base_dir, pending), table_dir, "corte", pending)
 
 
 def read_weekly_snapshots(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The snapshot table: for each cutoff, the rows of its latest committed version.
-
-    Each version folder is read once (its cutoff partitions discovered from
-    the folder names) and kept only for the cutoffs it currently owns.
-    """
-    owned: dict[str, list] = {}
-    for corte, version in _committed_cutoffs(spark, table_dir).items():
-        owned.setdefault(version, []).append(corte)
-    if not owned:
-        raise FileNotFoundError(f"no committed snapshot under {table_dir}")
-    parts = [spark.read.parquet(f"{table_dir}/{version}")
-             .where(F.col("corte").cast("date").isin(*cutoffs))
-             .select("cohorte", F.col("corte").cast("date").alias("corte"), "id",
-                     "sesiones_atendidas", "trabajos_con_entrega", "complecion_min")
-             for version, cutoffs in sorted(owned.items())]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """The snapshot table: for each cutoff, the rows last written."""
+    return outputs.read_parts(spark, table_dir, SNAPSHOT)
 
 
 def weekly_progress_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -248,9 +264,12 @@ def cohort_progress_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sparse cohort and weekly cutoff: mean score and share of students at 50 or more.
 
     Scores use the planned totals, so the curve shows how a cohort advances
-    through its calendar week by week.
+    through its calendar week by week: every Monday from the first cohort's
+    start to the first Monday after the last one's end.
     """
-    progress = planned_progress(spark, base_dir, mondays(WEEKLY_FIRST, WEEKLY_LAST))
+    first, last = T.read_cohorts(spark, base_dir).where(F.col("convencion") == SPARSE).agg(
+        F.next_day(F.min("inicio"), "Mon"), F.next_day(F.max("fin"), "Mon")).first()
+    progress = planned_progress(spark, base_dir, mondays(first, last) if first and last else [])
     score = F.col("complecion_min")
     return progress.groupBy("cohorte", "corte").agg(
         F.avg(score).alias("puntaje_medio"),

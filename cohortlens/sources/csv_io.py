@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import expressions as X
+from cohortlens.functions.frames import literal_rows
 from cohortlens.sources import schemas
+from cohortlens.sources import tables as T
 
 # Export file-name stems of the two logs, and the progress-stage fallback
 # name of a cohort: momento_2_<label>, or momento_2_final for "base".
@@ -29,6 +31,13 @@ STAGE_PREFIX = "momento_2_"
 BASE_LABEL, BASE_STAGE_LABEL = "base", "momento_2_final"
 
 
+# Quotes are doubled, spaces and times written as they are. An empty field is
+# null and a quoted empty one is empty text, so no text at all stands for null on reading.
+WRITE_OPTIONS = {"header": "true", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\0"}
+
+
 def typed(df: DataFrame, schema) -> DataFrame:
     """Select the schema's columns from text columns and cast them (missing ones are null)."""
     present = set(df.columns)
@@ -44,8 +53,7 @@ def read_csv(spark: SparkSession, path: str, schema, multiline: bool = False) ->
     such files are read whole by one task each, so logs, whose fields are
     single-line, are read without it and split freely.
     """
-    raw = (spark.read.option("header", "true").option("escape", '"')
-           .option("multiLine", str(multiline).lower()).csv(path))
+    raw = spark.read.options(**READ_OPTIONS, multiLine=multiline).csv(path)
     return typed(raw, schema)
 
 
@@ -55,15 +63,15 @@ def read_roster_csv(spark: SparkSession, folder: str) -> DataFrame:
                     multiline=True)
 
 
-def _labelled_log(spark: SparkSession, folder: str, stem: str, schema) -> DataFrame:
+def _labelled_log(spark: SparkSession, folder: str, stem: str, schema, multiline: bool) -> DataFrame:
     """Every ``<stem>_<label>.csv`` of the folder, with ``archivo`` = the label in the name.
 
     A name may also be a folder of part files written by Spark.
     """
-    raw = (spark.read.option("header", "true").option("escape", '"')
+    raw = (spark.read.options(**READ_OPTIONS, multiLine=multiline)
            .csv(f"{folder.rstrip('/')}/{stem}_*.csv")
            .withColumn("archivo", F.regexp_extract(
-               F.col("_metadata.file_path"), rf"/{stem}_([^/]+?)\.csv(?:/[^/]*)?$", 1)))
+               F.col("_metadata.file_path"), _label_pattern(stem), 1)))
     fields = [f for f in schema.fields if f.name != "cohorte"]
     present = set(raw.columns)
     return raw.select(
@@ -71,51 +79,70 @@ def _labelled_log(spark: SparkSession, folder: str, stem: str, schema) -> DataFr
           .alias(f.name) for f in fields], "archivo")
 
 
-def stage_name(label) -> F.Column:
-    """The progress-stage file label a cohort falls back to."""
-    return F.when(label == BASE_LABEL, F.lit(BASE_STAGE_LABEL)).otherwise(
-        F.concat(F.lit(STAGE_PREFIX), label))
+def cohort_files(spark: SparkSession, folder: str, labels: list[str]) -> dict[str, str]:
+    """The label in the file names that each cohort is read from, without the skipped cohorts.
 
+    A cohort uses its own pair of files, else the pair of its last progress
+    stage, else it is skipped. Only file names are read.
+    """
+    def present(stem: str) -> set[str]:
+        names = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/{stem}_*.csv").select(
+            F.regexp_extract("path", _label_pattern(stem), 1)).distinct()
+        return {row[0] for row in names.collect()}
+    both = present(SESSION_STEM) & present(ASSIGNMENT_STEM)
+    found = {}
+    for label in labels:
+        stage = BASE_STAGE_LABEL if label == BASE_LABEL else STAGE_PREFIX + label
+        if label in both or stage in both:
+            found[label] = label if label in both else stage
+    return found
 
-def resolve_cohort_files(sessions: DataFrame, assignments: DataFrame, labels: list[str]
-                         ) -> DataFrame:
-    """``(cohorte, archivo)``: the file label each cohort is read from, skipping the rest.
 
-    A cohort uses its own pair when both files exist, else its stage pair
-    when both of those exist; otherwise it is skipped. The frame has one
-    row per cohort (a bounded calendar).
-    """
-    spark = sessions.sparkSession
-    s_names = sessions.select("archivo").distinct()
-    both = s_names.join(assignments.select("archivo").distinct(), "archivo")
-    wanted = spark.range(1).select(F.explode(F.array(*[F.lit(x) for x in labels]))
-                                   .alias("cohorte"))
-    own = wanted.join(both.withColumnRenamed("archivo", "cohorte"), "cohorte", "left_semi") \
-        .select("cohorte", F.col("cohorte").alias("archivo"))
-    fallback = (wanted.join(own, "cohorte", "left_anti")
-                .select("cohorte", stage_name(F.col("cohorte")).alias("archivo"))
-                .join(both, "archivo", "left_semi"))
-    return own.unionByName(fallback)
-
-
-def read_cohort_logs(spark: SparkSession, folder: str, labels: list[str]
+def _label_pattern(stem: str) -> str:
+    return rf"/{stem}_([^/]+?)\.csv(?:/[^/]*)?$"
+
+
+def read_cohort_logs(spark: SparkSession, folder: str, labels: list[str],
+                     dense: list[str] | None = None, multiline: bool = False
                      ) -> tuple[DataFrame, DataFrame]:
     """Session and assignment logs of the given cohorts from an export folder.
 
     Each row gets ``cohorte`` from the file it came from, resolved by
-    :func:`resolve_cohort_files`; the result has the sparse-log schemas.
-    Stage files are dense, so their absences and non-deliveries are left out.
+    :func:`cohort_files`; the result has the sparse-log schemas.
+    Stage files and those of the ``dense`` cohorts hold a row per student and
+    item, so their absences and non-deliveries are left out. ``multiline``
+    is as in :func:`read_csv`.
     """
-    sessions = _labelled_log(spark, folder, SESSION_STEM, schemas.SESSION_LOG)
-    assignments = _labelled_log(spark, folder, ASSIGNMENT_STEM, schemas.ASSIGNMENT_LOG)
-    files = F.broadcast(resolve_cohort_files(sessions, assignments, labels))
-    own = F.col("archivo") == F.col("cohorte")
-    s = (sessions.join(files, "archivo").where(own | (F.col("tipo_asistencia") != X.ABSENT))
+    sessions = _labelled_log(spark, folder, SESSION_STEM, schemas.SESSION_LOG, multiline)
+    assignments = _labelled_log(spark, folder, ASSIGNMENT_STEM, schemas.ASSIGNMENT_LOG, multiline)
+    files = F.broadcast(literal_rows(spark, list(cohort_files(spark, folder, labels).items()),
+                                     [("cohorte", "string"), ("archivo", "string")]))
+    sparse = (F.col("archivo") == F.col("cohorte")) & ~F.col("cohorte").isin(dense or [])
+    s = (sessions.join(files, "archivo").where(sparse | (F.col("tipo_asistencia") != X.ABSENT))
          .select(*schemas.SESSION_LOG.fieldNames()))
-    t = assignments.join(files, "archivo").where(own | F.col("entregado")).select(*schemas.ASSIGNMENT_LOG.fieldNames())
+    t = (assignments.join(files, "archivo").where(sparse | F.col("entregado"))
+         .select(*schemas.ASSIGNMENT_LOG.fieldNames()))
     return s, t
 
 
+def write_csv_exports(spark: SparkSession, base_dir: str, folder: str) -> None:
+    """Write a table folder as CSV exports: the roster, and two logs per cohort of the calendar.
+
+    Each export is a folder of headed part files, named as a single file
+    would be. A log without rows of a cohort gives no file.
+    """
+    T.read_table(spark, base_dir, "estudiantes").write.options(**WRITE_OPTIONS).csv(
+        f"{folder}/estudiantes.csv")
+    for convention, names in ((schemas.SPARSE, ("sesiones", "trabajos")),
+                              (schemas.DENSE, ("sesiones_densas", "trabajos_densos"))):
+        labels = T.calendar_labels(spark, base_dir, convention)
+        for stem, name in zip((SESSION_STEM, ASSIGNMENT_STEM), names):
+            log = T.read_table(spark, base_dir, name).where(F.col("cohorte").isin(labels))
+            for row in log.select("cohorte").distinct().collect():
+                log.where(F.col("cohorte") == row[0]).write.options(**WRITE_OPTIONS).csv(
+                    f"{folder}/{stem}_{row[0]}.csv")
+
+
 def csv_export_to_tables(spark: SparkSession, folder: str, labels: list[str], out_dir: str
                          ) -> None:
     """Convert an export folder into a table folder (``<table>.parquet``) for every job."""

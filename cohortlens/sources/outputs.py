@@ -14,12 +14,15 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlens.functions.frames import literal_rows
 
 COMMITS = "_commits"
+PARTS = "_parts"
 
 
 def new_version() -> str:
@@ -66,3 +69,50 @@ def read_latest(spark: SparkSession, table_dir: str, fmt: str = "parquet",
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def write_parts(df: DataFrame, table_dir: str, column: str, values: list, batch: int = 0) -> None:
+    """Replace the parts of a table that hold ``values`` in ``column``; other parts stay.
+
+    ``df`` has all rows of those parts, and may have none for some. A stream
+    passes its batch id, so that a replayed batch can start from what
+    :func:`read_parts` gave before it.
+    """
+    version = new_version()
+    (df.withColumn("parte", _part(F.col(column))).write.mode("errorifexists")
+     .partitionBy("parte").parquet(f"{table_dir}/version={version}"))
+    rows = df.sparkSession.createDataFrame([(value,) for value in values], df.select(column).schema)
+    rows.select(_part(F.col(column)).alias("parte"), F.lit(batch).cast("long").alias("lote"),
+                F.lit(version).alias("version")).coalesce(1).write.mode("append").json(
+        f"{table_dir}/{PARTS}")
+
+
+def _part(value: Column) -> Column:
+    return F.concat(F.lit("p-"), value.cast("string"))
+
+
+def part_versions(spark: SparkSession, table_dir: str, before: int | None = None) -> dict[str, str]:
+    """The latest version of each part, of batches below ``before`` if it is given."""
+    try:
+        log = spark.read.schema("parte string, lote long, version string").json(f"{table_dir}/{PARTS}")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    if before is not None:
+        log = log.where(F.col("lote") < before)
+    return dict(log.groupBy("parte").agg(F.max("version")).collect())
+
+
+def read_parts(spark: SparkSession, table_dir: str, schema: StructType | str,
+               before: int | None = None) -> DataFrame:
+    """The table of :func:`write_parts`, each part from its latest version, in one scan."""
+    empty = spark.createDataFrame([], schema)
+    latest = part_versions(spark, table_dir, before)
+    if not latest:
+        return empty
+    paths = [f"{table_dir}/version={version}" for version in sorted(set(latest.values()))]
+    stored = StructType([*empty.schema.fields]).add("parte", "string").add("version", "string")
+    chosen = F.concat_ws("/", "version", "parte").isin([f"{v}/{part}" for part, v in latest.items()])
+    return (spark.read.schema(stored).option("basePath", table_dir).parquet(*paths)
+            .where(chosen).select(empty.columns))

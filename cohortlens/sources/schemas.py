@@ -58,6 +58,19 @@ DENSE_SESSION_LOG = T.StructType(
 
 DENSE_ASSIGNMENT_LOG = ASSIGNMENT_LOG
 
+# Receipt log: every row of both sparse logs with the time the platform got it.
+RECEIPT_LOG = T.StructType([
+    T.StructField("recepcion_id", T.LongType()),
+    T.StructField("log", T.StringType()),
+    T.StructField("estudiante_id", T.LongType()),
+    T.StructField("item_num", T.IntegerType()),
+    T.StructField("tipo_asistencia", T.StringType()),
+    T.StructField("entregado", T.BooleanType()),
+    T.StructField("timestamp", T.TimestampNTZType()),
+    T.StructField("recibido", T.TimestampNTZType()),
+    T.StructField("cohorte", T.StringType()),
+])
+
 # Convention labels of the cohort calendar: sparse logs store positive
 # events only, dense legacy logs store one row per student and item.
 SPARSE = "positivos"

@@ -20,6 +20,7 @@ TABLE_SCHEMAS = {
     "trabajos": schemas.ASSIGNMENT_LOG,
     "sesiones_densas": schemas.DENSE_SESSION_LOG,
     "trabajos_densos": schemas.DENSE_ASSIGNMENT_LOG,
+    "recepciones": schemas.RECEIPT_LOG,
 }
 
 
@@ -72,6 +73,10 @@ def read_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "trabajos")
 
 
+def read_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "recepciones")
+
+
 def read_dense_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Legacy dense session log, without its always-null export column."""
     return read_table(spark, base_dir, "sesiones_densas").drop("columna_extra")

@@ -16,7 +16,7 @@ streaming plans run unchanged with a processing-time trigger.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import expressions as X
@@ -29,21 +29,24 @@ from cohortlens.sources import outputs
 from cohortlens.sources import tables as T
 from cohortlens.sources.schemas import SPARSE
 
-# Files taken per micro-batch when a log folder holds many files.
-FILES_PER_BATCH = 1
 BATCH_COMMITS = "_batches"
+# An event is late when it is this many days older than the newest one received by the day before.
+LATE_AFTER_DAYS = 7
 
 
 def read_log_stream(spark: SparkSession, base_dir: str, name: str,
-                    files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+                    files_per_batch: int | None = None) -> DataFrame:
     """A file stream over one log table, with its declared schema.
 
-    A table stored as a folder of files is streamed file by file; a table
-    stored as one file is picked out of its folder with a name filter.
+    A batch takes all files that have arrived, unless ``files_per_batch``
+    limits them. A table stored as one file is picked out of its folder with
+    a name filter.
     """
     schema = T.TABLE_SCHEMAS[name]
     path = T.table_path(base_dir, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if _is_file(spark, path):
         parent, _, file_name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", file_name).parquet(parent)
@@ -98,13 +101,24 @@ def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*[f"{table_dir}/{v}" for v in versions])
 
 
+def add_counts(counts: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Add a batch's counts (the last column) to the running counts of a table.
+
+    A replayed batch starts again from the counts before it, so no row
+    counts twice.
+    """
+    *keys, total = counts.columns
+    before = outputs.read_parts(counts.sparkSession, table_dir, counts.schema, before=batch_id)
+    summed = before.unionByName(counts).groupBy(*keys).agg(F.sum(total).alias(total))
+    outputs.write_parts(summed.withColumn("tabla", F.lit("conteos")), table_dir, "tabla", ["conteos"],
+                        batch_id)
+
+
 def stream_attendance_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running per-cohort, per-session attendance counts as session events stream in.
 
-    Counts are sums, so each micro-batch commits only its own counts per
-    (cohort, session) under its batch id; no aggregation state is kept, a
-    replayed batch replaces its own increment, and the table is the sum of
-    the increments with the roster share computed on read.
+    Each micro-batch adds its counts to the table of counts; the share of
+    the roster is computed on read.
     """
     state = _state_dir(spark, "asistencia_por_sesion", base_dir)
     roster = T.read_roster(spark, base_dir, check=False)
@@ -113,13 +127,11 @@ def stream_attendance_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         status.isNotNull() & (status != X.ABSENT))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch.groupBy("cohorte", C.SESSION_ITEM).agg(
-            F.count(F.lit(1)).alias("cnt")), f"{state}/incrementos", batch_id)
+        add_counts(batch.groupBy("cohorte", C.SESSION_ITEM).agg(F.count(F.lit(1)).alias("cnt")),
+                   f"{state}/conteos", batch_id)
 
     _run_available(kept.writeStream.foreachBatch(publish), f"{state}/checkpoint")
-    counts = read_batches(spark, f"{state}/incrementos",
-                          "cohorte string, sesion_num int, cnt long") \
-        .groupBy("cohorte", C.SESSION_ITEM).agg(F.sum("cnt").cast("long").alias("cnt"))
+    counts = outputs.read_parts(spark, f"{state}/conteos", "cohorte string, sesion_num int, cnt long")
     n = roster.select(F.count(F.lit(1))).scalar()
     return counts.select("cohorte", C.SESSION_ITEM, "cnt",
                          X.percent_half_up("cnt", n).alias("pct"))
@@ -136,42 +148,39 @@ def _events_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_daily_active_students(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per cohort and day: active students and rows, maintained incrementally.
 
-    Two streams over both logs commit per-batch increments only: one counts
-    the batch's rows per day (no state), the other keeps the (cohort, day,
-    student) keys already seen and emits only new ones, so each batch adds
-    its newly active students per day. Late rows update their own day; the
-    result is the sum of the committed increments (one version per batch
-    id, so a replayed batch is not counted twice).
+    Two streams over both logs add to running counts: one counts the batch's
+    rows per day (no state), the other keeps the (cohort, day, student) keys
+    already seen and emits only new ones, so each batch adds its newly
+    active students per day. Late rows update their own day.
     """
     state = _state_dir(spark, "activos_por_dia", base_dir)
     events = (_events_stream(spark, base_dir).where(F.col("timestamp").isNotNull())
               .withColumn("dia", F.to_date("timestamp")))
 
     def rows_per_day(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch.groupBy("cohorte", "dia").agg(F.count(F.lit(1)).alias("filas")),
-                     f"{state}/filas", batch_id)
+        add_counts(batch.groupBy("cohorte", "dia").agg(F.count(F.lit(1)).alias("filas")),
+                   f"{state}/filas", batch_id)
 
     def new_students_per_day(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch.groupBy("cohorte", "dia").agg(F.count(F.lit(1)).alias("nuevos")),
-                     f"{state}/nuevos", batch_id)
+        add_counts(batch.groupBy("cohorte", "dia").agg(
+            F.count(F.lit(1)).alias("estudiantes_activos")), f"{state}/nuevos", batch_id)
 
     _run_available(events.writeStream.foreachBatch(rows_per_day), f"{state}/filas_checkpoint")
     first_seen = (events.where(F.col("estudiante_id").isNotNull())
                   .dropDuplicates(["cohorte", "dia", "estudiante_id"]))
     _run_available(first_seen.writeStream.foreachBatch(new_students_per_day),
                    f"{state}/nuevos_checkpoint")
-    rows = read_batches(spark, f"{state}/filas", "cohorte string, dia date, filas long") \
-        .groupBy("cohorte", "dia").agg(F.sum("filas").alias("filas"))
-    students = read_batches(spark, f"{state}/nuevos", "cohorte string, dia date, nuevos long") \
-        .groupBy("cohorte", "dia").agg(F.sum("nuevos").alias("estudiantes_activos"))
+    rows = outputs.read_parts(spark, f"{state}/filas", "cohorte string, dia date, filas long")
+    students = outputs.read_parts(spark, f"{state}/nuevos",
+                                  "cohorte string, dia date, estudiantes_activos long")
     return rows.join(students, ["cohorte", "dia"], "left").select(
         "cohorte", "dia",
         F.coalesce("estudiantes_activos", F.lit(0)).cast("long").alias("estudiantes_activos"),
         F.col("filas").cast("long").alias("filas"))
 
 
-def _cell_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Both logs as one stream of cell aggregates (streaming state = one row per cell)."""
+def _both_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows of both logs as one stream in a common layout."""
     s = read_log_stream(spark, base_dir, "sesiones").select(
         F.lit("s").alias("log"), "cohorte", "estudiante_id",
         F.col(C.SESSION_ITEM).alias("item"), "evento_id", "timestamp",
@@ -180,8 +189,16 @@ def _cell_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit("t").alias("log"), "cohorte", "estudiante_id",
         F.col(C.ASSIGNMENT_ITEM).alias("item"), "evento_id", "timestamp",
         F.lit(None).cast("string").alias("tipo_asistencia"), "entregado")
+    return s.unionByName(t)
+
+
+CELL = ["log", "cohorte", "estudiante_id", "item"]
+CELL_COUNTS = ["n_filas", "n_en_vivo", "n_grabacion", "n_entregado"]
+
+
+def _cells(rows: DataFrame) -> DataFrame:
     status = F.col("tipo_asistencia")
-    return s.unionByName(t).groupBy("log", "cohorte", "estudiante_id", "item").agg(
+    return rows.groupBy(*CELL).agg(
         F.count(F.lit(1)).alias("n_filas"),
         F.count_if(status == X.LIVE).alias("n_en_vivo"),
         F.count_if(status == X.RECORDING).alias("n_grabacion"),
@@ -195,27 +212,43 @@ def _cell_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def monitoring_stream_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """All-cohort monitoring table kept current while both logs stream in.
 
-    The streaming query keeps one state row per cell (first row, counts,
-    time bounds); every batch rebuilds the monitoring table from that state
-    and the static roster and calendar, and commits it as the new version.
+    The cells (first row, counts, time bounds) are kept as a table in one
+    part per cohort. A batch merges its own cells into those of the cohorts
+    it has rows of, and rebuilds the monitoring table of these cohorts only.
     """
     state = _state_dir(spark, "monitoreo", base_dir)
     labels = T.calendar_labels(spark, base_dir, SPARSE)
     roster = T.read_roster(spark, base_dir)
+    rows = _both_logs(spark, base_dir)
+    cell_schema = _cells(rows).schema
+
+    def table_of(cohorts: list[str], totals: DataFrame | None = None) -> DataFrame:
+        cells = outputs.read_parts(spark, f"{state}/celdas", cell_schema).where(
+            F.col("cohorte").isin(cohorts))
+        s_cells = cells.where(F.col("log") == "s").withColumnRenamed("item", C.SESSION_ITEM)
+        a_cells = cells.where(F.col("log") == "t").withColumnRenamed("item", C.ASSIGNMENT_ITEM)
+        if totals is None:
+            totals = M.inferred_rows(spark, s_cells, a_cells)
+        return M.monitoring_from_cells(spark, roster, s_cells, a_cells, cohorts, totals)
 
-    def publish(cells: DataFrame, batch_id: int) -> None:
-        s_cells = cells.where(F.col("log") == "s").select(
-            "cohorte", "estudiante_id", F.col("item").alias(C.SESSION_ITEM), "n_filas",
-            "n_en_vivo", "n_grabacion", "ts_min", "ts_max", "primera")
-        a_cells = cells.where(F.col("log") == "t").select(
-            "cohorte", "estudiante_id", F.col("item").alias(C.ASSIGNMENT_ITEM), "n_filas",
-            "n_entregado", "ts_min", "ts_max", "primera")
-        table = M.monitoring_from_cells(spark, roster, s_cells, a_cells, labels)
-        outputs.write_version(table, f"{state}/tabla")
-
-    _run_available(_cell_stream(spark, base_dir).writeStream.outputMode("complete")
-                   .foreachBatch(publish), f"{state}/checkpoint")
-    return outputs.read_latest(spark, f"{state}/tabla")
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.where(F.col("cohorte").isin(labels))
+        changed = [row[0] for row in batch.select("cohorte").distinct().collect()]
+        before = outputs.read_parts(spark, f"{state}/celdas", cell_schema, before=batch_id)
+        merged = before.where(F.col("cohorte").isin(changed)).unionByName(_cells(batch)).groupBy(*CELL).agg(
+            *[F.sum(name).alias(name) for name in CELL_COUNTS], F.min("ts_min").alias("ts_min"),
+            F.max("ts_max").alias("ts_max"), F.min("primera").alias("primera"))
+        outputs.write_parts(merged, f"{state}/celdas", "cohorte", changed, batch_id)
+        outputs.write_parts(table_of(changed), f"{state}/tabla", "cohorte", changed, batch_id)
+
+    _run_available(rows.writeStream.foreachBatch(publish), f"{state}/checkpoint")
+    done = outputs.part_versions(spark, f"{state}/tabla")
+    silent = [label for label in labels if f"p-{label}" not in done]
+    if silent:
+        outputs.write_parts(table_of(silent), f"{state}/tabla", "cohorte", silent)
+    no_totals = literal_rows(spark, [], [("cohorte", "string"), ("n_sesiones", "int"), ("n_trabajos", "int")])
+    return outputs.read_parts(spark, f"{state}/tabla", table_of(labels, no_totals).schema).where(
+        F.col("cohorte").isin(labels))
 
 
 def stream_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -248,41 +281,50 @@ def stream_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).select("log", *QUARANTINE_COLUMNS)
 
 
-def late_event_audit(spark: SparkSession, feed_dir: str, out_dir: str,
-                     delay_hours: float = 24.0) -> DataFrame:
-    """Flag events that arrive after the watermark has passed their time.
+RECEIPTS = ("recepcion_id long, log string, cohorte string, estudiante_id long, item_num int, "
+            "timestamp timestamp_ntz, recibido timestamp_ntz, dia date")
+
+
+def _watermarks(newest: DataFrame) -> DataFrame:
+    """Per log and day of receipt: the newest event of earlier days, less the allowed delay."""
+    earlier = Window.partitionBy("log").orderBy("dia").rowsBetween(Window.unboundedPreceding, -1)
+    return newest.select("log", "dia", (F.max("ultima").over(earlier)
+                                        - F.make_dt_interval(F.lit(LATE_AFTER_DAYS))).alias("marca"))
+
+
+def stream_late_event_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events that were older than the watermark of the day on which they were received.
 
-    ``feed_dir`` holds ``sesiones`` and ``trabajos`` folders whose files
-    arrive in order. The watermark of a batch is the latest event time seen
-    in earlier batches minus ``delay_hours``; an event older than it is
-    late, and its lateness is how far behind the watermark it is. The
-    highest event time so far is kept in a one-row table per batch.
+    The newest event time per log and day of receipt is kept as a small
+    table (one row per day), from which the watermarks follow. A batch can
+    raise those of days already read, if its files came out of order, so it
+    judges anew the rows of every day that it touches or whose watermark
+    changed; the late rows are kept as a table in one part per day.
     """
-    mark_dir = f"{out_dir}/marca"
-    audit_dir = f"{out_dir}/tardios"
-    mark_schema = "batch long, max_ts timestamp_ntz"
-    for kind in ("sesiones", "trabajos"):
-        stream = read_log_stream(spark, feed_dir, kind).select(
-            F.lit(kind).alias("log"), "cohorte", "evento_id", "estudiante_id", "timestamp")
+    state = _state_dir(spark, "tardios", base_dir)
+    newest_schema = "log string, dia date, ultima timestamp_ntz"
 
-        def publish(batch: DataFrame, batch_id: int, kind=kind) -> None:
-            marks = read_batches(spark, f"{mark_dir}/{kind}", mark_schema)
-            seen = marks.where(F.col("batch") < batch_id).agg(F.max("max_ts")).first()[0]
-            if seen is not None:
-                mark = F.lit(seen) - F.expr(f"INTERVAL {int(delay_hours * 3600)} SECONDS")
-                late = batch.where(F.col("timestamp") < mark).select(
-                    "*", mark.alias("marca_de_agua"),
-                    (F.timestamp_diff("MICROSECOND", F.col("timestamp"), mark)
-                     / 3_600_000_000.0).alias("horas_de_retraso"),
-                    F.lit(batch_id).alias("lote"))
-                commit_batch(late, f"{audit_dir}/{kind}", batch_id)
-            top = batch.agg(F.max("timestamp").alias("max_ts")).select(
-                F.lit(batch_id).cast("long").alias("batch"), "max_ts")
-            commit_batch(top, f"{mark_dir}/{kind}", batch_id)
-        _run_available(stream.writeStream.foreachBatch(publish), f"{out_dir}/{kind}_checkpoint")
-    schema = ("log string, cohorte string, evento_id string, estudiante_id bigint, "
-              "timestamp timestamp_ntz, marca_de_agua timestamp_ntz, "
-              "horas_de_retraso double, lote int")
-    parts = [read_batches(spark, f"{audit_dir}/{kind}", schema)
-             for kind in ("sesiones", "trabajos")]
-    return parts[0].unionByName(parts[1])
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("dia", F.to_date("recibido")).select(
+            *spark.createDataFrame([], RECEIPTS).columns)
+        commit_batch(rows, f"{state}/recibidas", batch_id)
+        received = read_batches(spark, f"{state}/recibidas", RECEIPTS)
+        before = outputs.read_parts(spark, f"{state}/ultimas", newest_schema, before=batch_id)
+        batch_days = rows.groupBy("log", "dia").agg(F.max("timestamp").alias("ultima"))
+        newest = before.unionByName(batch_days).groupBy("log", "dia").agg(F.max("ultima").alias("ultima"))
+        outputs.write_parts(newest.withColumn("tabla", F.lit("dias")), f"{state}/ultimas", "tabla",
+                            ["dias"], batch_id)
+        marks = _watermarks(outputs.read_parts(spark, f"{state}/ultimas", newest_schema))
+        old = _watermarks(before).withColumnRenamed("marca", "anterior")
+        raised = marks.join(old, ["log", "dia"], "left").where(~F.col("marca").eqNullSafe(F.col("anterior")))
+        days = [row[0] for row in
+                raised.select("dia").union(batch_days.select("dia")).distinct().collect()]
+        late = received.where(F.col("dia").isin(days)).join(F.broadcast(marks), ["log", "dia"]).where(
+            F.col("timestamp") < F.col("marca"))
+        outputs.write_parts(late, f"{state}/tardias", "dia", days, batch_id)
+
+    _run_available(read_log_stream(spark, base_dir, "recepciones").writeStream.foreachBatch(publish),
+                   f"{state}/checkpoint")
+    late = outputs.read_parts(spark, f"{state}/tardias", f"{RECEIPTS}, marca timestamp_ntz")
+    return late.drop("dia").withColumn(
+        "retraso_horas", F.timestamp_diff("MICROSECOND", "timestamp", "marca") / 3_600_000_000.0)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from cohortlens.sources import tables as T
 
-TABLES = ["estudiantes", "cohortes", "sesiones", "trabajos", "sesiones_densas", "trabajos_densos"]
+TABLES = ["estudiantes", "cohortes", "sesiones", "trabajos", "sesiones_densas", "trabajos_densos", "recepciones"]
 
 
 def norm(value):

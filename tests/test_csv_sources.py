@@ -11,6 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.plans import exports, monitoring
 from cohortlens.sources import csv_io
 from cohortlens.sources import tables as T
 from tests.helpers import rows_of
@@ -87,6 +88,29 @@ def test_quotes_commas_and_line_breaks_survive(spark, scratch):
     assert (row["pregunta_2"], row["encuesta_final"]) == (answer, 1)
 
 
+def test_text_survives_the_export(spark, scratch):
+    """Made-up answers: empty, null, spaces, quotes, backslashes, breaks and both Unicode forms."""
+    answers = ["", None, "  a ", 'a"b', 'a\\"b\\', "a,b", "a\nb", "a\r\nb", "\\", '"', "o\u0301", "\u00f3", "NULL", "#a"]
+    roster = spark.createDataFrame([(i, a) for i, a in enumerate(answers)], "id long, pregunta_2 string")
+    roster.coalesce(1).write.options(**csv_io.WRITE_OPTIONS).csv(f"{scratch}/estudiantes.csv")
+    read = csv_io.read_roster_csv(spark, scratch).orderBy("id").collect()
+    assert [row["pregunta_2"] for row in read] == answers
+
+
+def test_tables_from_exports_equal_those_from_the_logs(spark, data_root):
+    folder = f"{data_root}/odd"
+    table = exports.monitoring_from_csv_exports(spark, folder)
+    sparse = monitoring.monitoring_table_cohorts(spark, folder)
+    labels = [row[0] for row in sparse.select("cohorte").distinct().collect()]
+    found = {row[0] for row in table.select("cohorte").distinct().collect()}
+    assert "piloto_m2" in found
+    both = found & set(labels)
+    assert both and rows_of(table.where(F.col("cohorte").isin(labels))) == rows_of(
+        sparse.where(F.col("cohorte").isin(list(both))))
+    assert rows_of(table.where("cohorte = 'piloto_m2'").drop("cohorte")) == rows_of(
+        monitoring.pilot_monitoring_table(spark, folder))
+
+
 def test_loads_follow_the_tables(spark, data_root, scratch):
     source = f"{data_root}/sf0.001"
     for name in ("cohortes", "estudiantes"):

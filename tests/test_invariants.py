@@ -95,3 +95,9 @@ def test_planned_totals_scan_each_log_once(spark, sf001):
     plan = _plan(P.monitoring_table_planned(spark, sf001))
     assert plan.count("sesiones.parquet") == 1
     assert plan.count("trabajos.parquet") == 1
+
+
+def test_inferred_totals_do_not_scan_again(spark, sf001):
+    plan = _plan(P.monitoring_table_cohorts(spark, sf001))
+    assert plan.count("sesiones.parquet") == 1
+    assert plan.count("trabajos.parquet") == 1

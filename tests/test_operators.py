@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.operators.ordering import exact_median, positions_within_groups
 from cohortlens.operators.skew import join_splitting_hot_keys
@@ -34,7 +35,9 @@ def test_positions_match_a_sort(spark, skewed):
 
 def test_exact_median_matches_numpy(spark, skewed):
     df, pdf = skewed
-    got = {r["g"]: r["mediana"] for r in exact_median(df, ["g"], "v").collect()}
+    counts = df.groupBy("g").agg(F.count("v").alias("_total"))
+    ranked = positions_within_groups(df, ["g"], ["v"])
+    got = {r["g"]: r["mediana"] for r in exact_median(ranked, counts, ["g"], "v").collect()}
     expected = pdf.groupby("g")["v"].median().to_dict()
     assert got == pytest.approx(expected)
 

@@ -84,7 +84,7 @@ def test_weekly_snapshots_resume_and_replace(spark, sf001, scratch):
     cutoffs = [date(2025, 9, 1), date(2025, 9, 8)]
     S.write_weekly_snapshots(spark, sf001, scratch, cutoffs[:1])
     S.write_weekly_snapshots(spark, sf001, scratch, cutoffs)
-    S.write_weekly_snapshots(spark, sf001, scratch, cutoffs[1:], rerun=True)
+    S.write_weekly_snapshots(spark, sf001, scratch, cutoffs[1:])
     table = S.read_weekly_snapshots(spark, scratch)
     keys = table.groupBy("cohorte", "corte", "id").count()
     assert keys.where(F.col("count") > 1).count() == 0
@@ -154,6 +154,10 @@ def test_dropout_model_beats_the_majority_guess(spark, sf001):
     accuracy = (scored.prediccion == scored.bajo_real).mean()
     majority = max(scored.bajo_real.mean(), 1 - scored.bajo_real.mean())
     assert accuracy >= majority
+    # a constant answer finds none of the low scores, or takes all others for low
+    found = scored[scored.bajo_real == 1].prediccion.mean()
+    spared = 1 - scored[scored.bajo_real == 0].prediccion.mean()
+    assert (found + spared) / 2 > 0.6
 
 
 def test_session_funnel_is_the_cumulative_dropout(spark, sf001):
@@ -185,8 +189,8 @@ def test_legacy_export_layout(spark, sf001, scratch):
         interleaved = ([f"sesion_{i}_{k}" for i in sessions for k in ("tipo", "timestamp")]
                        + [f"trabajo_{j}_{k}" for j in assignments
                           for k in ("entregado", "timestamp")])
-        assert written.columns[7:7 + len(interleaved)] == interleaved
-        assert row["columnas"] == 15 + len(interleaved) == len(written.columns)
+        assert written.columns[9:9 + len(interleaved)] == interleaved
+        assert row["columnas"] == 17 + len(interleaved) == len(written.columns)
         assert written.count() == row["filas"]
 
 
