@@ -19,7 +19,9 @@ from cohortlens.plans import quality as Q
 from cohortlens.plans import reports as R
 from cohortlens.plans import scores as S
 from cohortlens.plans import sketches as K
+from cohortlens.session import input_key, job_folder
 from cohortlens.sources import outputs
+from cohortlens.sources import tables as T
 from tests.helpers import rows_of
 
 
@@ -201,3 +203,36 @@ def test_export_with_cutoff_names_outputs_by_cutoff(spark, sf001, scratch):
         path = outputs.latest_version(spark, f"{scratch}/bm_{row['cohorte']}_2025-10-20")
         assert path is not None
         assert outputs.latest_version(spark, f"{scratch}/bm_{row['cohorte']}") is None
+
+
+def test_validated_logs_add_up_and_stay_apart(spark, data_root):
+    first, second = f"{data_root}/sf0.001", f"{data_root}/odd"
+    Q.quarantine_session_rows(spark, first)
+    Q.quarantine_session_rows(spark, second)
+    for folder in (first, second):
+        out = job_folder(spark, f"validacion/{input_key(folder)}")
+        parts = [Q.split_table(spark, out, "sesiones", part) for part in (Q.CLEAN, Q.QUARANTINED)]
+        log = T.read_sessions(spark, folder)
+        assert parts[0].columns == log.columns
+        assert rows_of(parts[0].unionByName(parts[1].drop("motivo"))) == rows_of(log)
+
+
+def test_finished_snapshots_take_in_late_rows(spark, data_root, scratch):
+    small = f"{data_root}/sf0.001"
+    for name in ("estudiantes", "cohortes", "trabajos"):
+        T.read_table(spark, small, name).write.parquet(T.table_path(scratch, name))
+    log, late = T.read_sessions(spark, small), F.pmod(F.xxhash64("evento_id"), F.lit(2)) == 0
+    log.where(~late).write.parquet(T.table_path(scratch, "sesiones"))
+    before = S.weekly_progress_snapshots(spark, scratch).agg(F.sum("sesiones_atendidas")).first()[0]
+    log.where(late).write.mode("append").parquet(T.table_path(scratch, "sesiones"))
+    after = S.weekly_progress_snapshots(spark, scratch)
+    assert after.agg(F.sum("sesiones_atendidas")).first()[0] > before
+    assert rows_of(after) == rows_of(S.weekly_progress_snapshots(spark, small))
+
+
+def test_segments_follow_engagement(spark, sf001):
+    found = MO.engagement_segments(spark, sf001).toPandas()
+    means = found.groupby("segmento")[["cuota_asistencia", "puntaje_final"]].mean()
+    assert list(means.index) == list(range(MO.SEGMENTS))
+    assert means.puntaje_final.is_monotonic_increasing
+    assert means.cuota_asistencia.iloc[-1] > means.cuota_asistencia.iloc[0] + 0.3

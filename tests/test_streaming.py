@@ -87,3 +87,17 @@ def test_resume_after_new_files_arrive(spark, small, tmp_path):
         rows_of(R.attendance_by_session(spark, small))
     assert rows_of(S.monitoring_stream_refresh(spark, folder)) == \
         rows_of(P.monitoring_table_cohorts(spark, small))
+
+
+def test_late_audit_does_not_depend_on_the_order_of_files(spark, small, tmp_path):
+    """Later receipts are read first, so the watermarks of days already read rise afterwards."""
+    receipts = T.read_receipts(spark, small)
+    middle = receipts.selectExpr("percentile_approx(recepcion_id, 0.5)").first()[0]
+    parts = [receipts.where(F.col("recepcion_id") > middle),
+             receipts.where((F.col("recepcion_id") <= middle) & (F.col("recepcion_id") % 2 == 0)),
+             receipts.where((F.col("recepcion_id") <= middle) & (F.col("recepcion_id") % 2 == 1))]
+    for part in parts:
+        part.write.mode("append").parquet(T.table_path(str(tmp_path), "recepciones"))
+        audit = S.stream_late_event_audit(spark, str(tmp_path))
+    expected = rows_of(S.stream_late_event_audit(spark, small))
+    assert expected and rows_of(audit) == expected
