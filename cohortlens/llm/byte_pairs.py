@@ -23,6 +23,9 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 SPACE = "\t-\r \x85\xa0" + "".join(map(chr, (
     0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 SPACE_STARTS = re.compile(f"[^{SPACE}][{SPACE}]")
+# Never allowed, so it is encoded as plain text. Without any special token the
+# library searches for the empty one at every character, which takes as long as the encoding.
+UNUSED = "<|unused|>"
 LONG_SPACE = re.compile(f"[{SPACE}]{{4096,}}")
 BLOCK = 1 << 16
 
@@ -44,10 +47,11 @@ class BytePairs:
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        special = {UNUSED: max(ranks.values()) + 1}
         self._split = tiktoken.Encoding("split", pat_str=PATTERN, mergeable_ranks=ranks,
-                                        special_tokens={})
+                                        special_tokens=special)
         self._whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks,
-                                        special_tokens={})
+                                        special_tokens=special)
 
     def encode(self, text: str) -> np.ndarray:
         if len(text) <= 4096:
