@@ -93,7 +93,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
                                              ["label", "features"])
 
     chosen = sampled(labels, "doc_id", rows)
-    sample = (docs.join(F.broadcast(chosen), "doc_id")
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "label")), "doc_id")
               .select(F.col("label").cast("int").alias("label"), "text")
               .mapInArrow(run, "label int, features binary").toArrow().to_pylist())
     model = FollowTheLeader()

@@ -105,7 +105,8 @@ def drop_repeated_lines(docs: DataFrame, batches: list[DataFrame] | None = None,
     ``batches`` are the same documents in parts, as they came in. A line's key
     is the line stripped of white space, with A-Z in lower case, and counts
     from 20 characters on; every line with a dropped key goes. A null or empty
-    text is one empty line. Repeated rows count as one document. Returns
+    text is one empty line. Repeated rows in one batch count as one document,
+    those in several batches as one each. Returns
     ``doc_id, n_lines, n_dropped, text`` for every row, and the columns in
     ``keep`` as they are.
     """

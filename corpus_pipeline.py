@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept, written as
-Parquet. All but the last return documents with the same columns.
+Parquet. All but the last return documents with the same columns, whatever
+further ones there are. Documents without a letter go in the first stage, null
+and empty texts among them; repeated rows stay repeated. An empty table gives
+an empty result.
 """
 
 from __future__ import annotations
@@ -20,9 +23,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that many documents hold, and documents that have no other lines."""
-    others = tuple(name for name in docs.columns if name not in ("doc_id", "text", "n_chars"))
-    lines = repeated_lines.drop_repeated_lines(docs, repeated_lines.file_batches(docs, 3), keep=others)
-    return _counted(lines.where("n_dropped = 0 or trim(text) <> ''"), docs)
+    lines = repeated_lines.drop_repeated_lines(
+        _texts(docs), repeated_lines.file_batches(docs, 3), keep=("rest",))
+    left = F.btrim("text", F.lit(repeated_lines.STRIPPED)) != ""
+    return _documents(lines.where((F.col("n_dropped") == 0) | left), docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,10 +38,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in the place of every secret."""
     # Few documents hold any, so once their number is known the texts needn't be shuffled again.
-    found = stored(secrets.find_secrets(docs).where(F.size("spans") > 0), "secrets")
+    found = stored(secrets.find_secrets(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id"]),
+                   "secrets")
     clean = F.when(F.col("spans").isNull(), F.col("text")).otherwise(
         secrets.masked(F.col("text"), F.col("spans")))
-    return _counted(docs.join(found, "doc_id", "left").withColumn("text", clean), docs)
+    return _documents(_texts(docs).join(found, "doc_id", "left").withColumn("text", clean), docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,10 +50,16 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing.pack_texts(docs)
 
 
-def _counted(changed: DataFrame, docs: DataFrame) -> DataFrame:
-    """The changed documents with the columns of ``docs`` and their new lengths."""
-    length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-    return changed.withColumn("n_chars", length).select(docs.columns)
+def _texts(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, rest``: the other columns are put away, as their names may be in use."""
+    rest = F.struct(*[name for name in docs.columns if name != "text"])
+    return docs.select("doc_id", "text", rest.alias("rest"))
+
+
+def _documents(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, with the texts as they are now and their lengths."""
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)}
+    return texts.select(*[new.get(name, F.col("rest")[name]).alias(name) for name in docs.columns])
 
 
 STAGES = [
