@@ -56,7 +56,7 @@ def work_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(f"{configured.rstrip('/')}/rdd")
         return configured.rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not master.startswith("local") or master.startswith("local-cluster"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by "
             "the whole cluster")

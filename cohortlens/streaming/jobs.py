@@ -16,6 +16,7 @@ streaming plans run unchanged with a processing-time trigger.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -86,19 +87,21 @@ def commit_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """All committed micro-batches of an append table (latest version per batch id)."""
+    """All committed micro-batches of an append table (latest version per batch id).
+
+    The log of batches is joined as a table, so the driver never lists them.
+    """
     try:
-        log = spark.read.schema("batch long, version string").json(
-            f"{table_dir}/{BATCH_COMMITS}")
-        versions = [r["v"] for r in log.groupBy("batch").agg(F.max("version").alias("v"))
-                    .collect()]
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        log = spark.read.schema("batch long, version string").json(f"{table_dir}/{BATCH_COMMITS}")
+        rows = spark.read.schema(schema).parquet(f"{table_dir}/v*")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        versions = []
-    if not versions:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{table_dir}/{v}" for v in versions])
+    latest = log.groupBy("batch").agg(F.max("version").alias("version"))
+    version = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    return (rows.withColumn("version", version).join(latest, "version", "left_semi")
+            .select(rows.columns))
 
 
 def add_counts(counts: DataFrame, table_dir: str, batch_id: int) -> None:
