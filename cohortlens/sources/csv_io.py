@@ -143,11 +143,24 @@ def write_csv_exports(spark: SparkSession, base_dir: str, folder: str) -> None:
                     f"{folder}/{stem}_{row[0]}.csv")
 
 
-def csv_export_to_tables(spark: SparkSession, folder: str, labels: list[str], out_dir: str
-                         ) -> None:
-    """Convert an export folder into a table folder (``<table>.parquet``) for every job."""
-    read_roster_csv(spark, folder).write.mode("errorifexists").parquet(
-        f"{out_dir}/estudiantes.parquet")
-    s, t = read_cohort_logs(spark, folder, labels)
-    s.write.mode("errorifexists").parquet(f"{out_dir}/sesiones.parquet")
-    t.write.mode("errorifexists").parquet(f"{out_dir}/trabajos.parquet")
+def csv_export_to_tables(spark: SparkSession, folder: str, calendar: DataFrame, out_dir: str) -> None:
+    """Convert an export folder into a table folder (``<table>.parquet``) for the batch jobs.
+
+    ``calendar`` lists the cohorts, with the columns of the table
+    ``cohortes``; exports don't hold it. Dense cohorts keep their absences.
+    Cohorts that lack a log are left out of both. There is no receipt log.
+    """
+    def written(table: DataFrame, name: str) -> None:
+        table.write.mode("errorifexists").parquet(T.table_path(out_dir, name))
+
+    written(read_roster_csv(spark, folder), "estudiantes")
+    written(calendar.select(*schemas.COHORTS.fieldNames()), "cohortes")
+    sparse = T.cohort_labels(calendar, schemas.SPARSE)
+    for log, name in zip(read_cohort_logs(spark, folder, sparse, multiline=True), ("sesiones", "trabajos")):
+        written(log, name)
+    found = cohort_files(spark, folder, T.cohort_labels(calendar, schemas.DENSE))
+    files = F.broadcast(literal_rows(spark, list(found.items()), [("cohorte", "string"), ("archivo", "string")]))
+    for stem, name in ((SESSION_STEM, "sesiones_densas"), (ASSIGNMENT_STEM, "trabajos_densos")):
+        schema = T.TABLE_SCHEMAS[name]
+        log = _labelled_log(spark, folder, stem, schema, multiline=True).join(files, "archivo")
+        written(log.select(*schema.fieldNames()), name)

@@ -124,3 +124,18 @@ def test_loads_follow_the_tables(spark, data_root, scratch):
         f"{scratch}/estudiantes.parquet")
     with pytest.raises(T.RosterError):
         T.read_roster(spark, scratch)
+
+
+def test_exports_become_a_table_folder_again(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    csv_io.write_csv_exports(spark, folder, f"{scratch}/csv")
+    csv_io.csv_export_to_tables(spark, f"{scratch}/csv", T.read_cohorts(spark, folder), f"{scratch}/tables")
+    calendar = T.read_cohorts(spark, folder)
+    for name, kind in (("estudiantes", None), ("cohortes", None), ("sesiones", "positivos"),
+                       ("trabajos", "positivos"), ("sesiones_densas", "completo"),
+                       ("trabajos_densos", "completo")):
+        want, got = T.read_table(spark, folder, name), T.read_table(spark, f"{scratch}/tables", name)
+        if kind:
+            want = want.where(want.cohorte.isin(T.cohort_labels(calendar, kind)))
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
