@@ -199,6 +199,11 @@ def learned_languages(docs: DataFrame) -> LanguageModel | None:
     return train(docs.where(~held_out()).select("doc_id", "text", "lang"))
 
 
+def any_language() -> LanguageModel:
+    """A model for texts without labels: it tells no languages apart, and calls all words ``mul``."""
+    return LanguageModel(["mul"], np.zeros((1, GRAMS + len(SCRIPTS) + 1)))
+
+
 def document_languages(spark: SparkSession, table_folder: str) -> DataFrame:
     """The language of every document."""
     docs = read_documents(spark, table_folder)

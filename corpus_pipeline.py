@@ -16,9 +16,12 @@ from cohortlens.llm.tables import read_documents, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those without a letter."""
-    found = languages.identify(docs, languages.learned_languages(docs))
-    return found.where("lang <> 'und'").select("row.*")
+    """Drop documents in no language: those without a letter.
+
+    Without labels to learn from, all documents with a letter stay just the same.
+    """
+    model = languages.learned_languages(docs) or languages.any_language()
+    return languages.identify(docs, model).where("lang <> 'und'").select("row.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

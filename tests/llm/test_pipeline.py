@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from cohortlens.llm.tables import stored
 
@@ -38,6 +40,14 @@ def test_stages_keep_columns_and_clean_documents(spark, scratch):
         assert tuple(row)[2:4] + tuple(row)[5:] == ("en", None, "b", 7, "s", row.doc_id, None, 3)
 
 
+def test_documents_without_labels_stay(spark, scratch):
+    docs = documents(spark, {1: None, 2: "", 3: "12 + 34", 4: STORY, 5: "ж", 6: "7 owls"})
+    docs = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, scratch)
+    assert kept.schema == docs.schema
+    assert sorted(kept.collect()) == sorted(docs.where("doc_id > 3").collect())
+
+
 def test_run_packs_what_is_left(spark, scratch):
     documents(spark, {1: STORY, 2: STORY, 3: "an owl", 4: None}).write.parquet(f"{scratch}/documents.parquet")
     rows = corpus_pipeline.run(spark, scratch).collect()
