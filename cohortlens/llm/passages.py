@@ -1,4 +1,4 @@
-"""Substring dedup: passages that documents share, found by content-defined chunks."""
+"""Substring dedup: passages that documents share, found by seeds at places that the text itself fixes."""
 
 from __future__ import annotations
 
@@ -11,109 +11,219 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cohortlens.llm.tables import read_documents, stored
 
-# A chunk ends where the hash of the last WINDOW bytes is low: after 24 bytes on average.
-WINDOW = 16
-CHUNK_BYTES = 24
-# A passage counts from this many bytes of neighbouring repeated chunks on.
+# A passage counts from this many bytes on.
 LEAST_BYTES = 128
+# Seeds are chosen by the hash of their first bytes.
+HASHED = 16
+# Fewer equal bytes beside a passage are taken for chance.
+CHANCE_BYTES = 16
 GEAR = np.random.default_rng(20).integers(0, 1 << 32, 256, np.uint32)
+# Stands for the bytes beyond the ends of a text; UTF-8 has no such byte.
+OUTSIDE = b"\xff"
 
 
-def chunk_ends(data: np.ndarray) -> np.ndarray:
-    """Where the chunks of a text's bytes end.
+def seed_bytes(least_bytes: int) -> int:
+    """The length of a seed: longer ones mislead less often, shorter ones can lie farther apart."""
+    return max(least_bytes * 5 // 8, HASHED)
 
-    The gear hash of a place adds up a random number for each byte before it,
-    shifted left once per step, so a byte falls out after ``WINDOW`` steps of
-    two bits. It depends on nothing further back: the same passage is cut at
-    the same places in every text.
+
+def seed_starts(data: np.ndarray, least_bytes: int = LEAST_BYTES) -> np.ndarray:
+    """Where the seeds of a text's bytes start (winnowing).
+
+    Of all the seeds that fit into ``least_bytes`` bytes, the one with the
+    lowest hash is chosen, for every place of those bytes. So two texts that
+    share as many bytes choose the same seed there.
+
+    The gear hash adds up a random number for each byte, shifted left once
+    per step, so a byte falls out after ``HASHED`` steps of two bits.
     """
-    if not len(data):
+    size = seed_bytes(least_bytes)
+    if len(data) < max(least_bytes, size):
         return np.zeros(0, np.int64)
     rolled, width = GEAR[data], 1
-    while width < WINDOW:
+    while width < HASHED:
         older = np.zeros_like(rolled)
         older[width:] = rolled[:-width] << np.uint32(2 * width)
         rolled, width = rolled + older, 2 * width
-    ends = np.flatnonzero(rolled < np.uint32((1 << 32) // CHUNK_BYTES)) + 1
-    return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
+    hashes = rolled[HASHED - 1:len(data) - size + HASHED].astype(np.uint64)
+    lowest = hashes << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
+    window, width = max(least_bytes - size + 1, 1), 1
+    while width < window:
+        step = min(width, window - width)
+        lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
+    starts = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return starts[np.diff(starts, prepend=-1) != 0]
 
 
-def text_chunks(docs: DataFrame) -> DataFrame:
-    """The chunks of each text: ``doc_id, start, length`` in bytes, and a 64-bit ``digest``."""
+def text_seeds(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
+    """The seeds of each text: ``doc_id, start, digest``, and ``again`` if an earlier one is equal."""
+    size = seed_bytes(least_bytes)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                row, start, length, digest = [], [], [], []
+                row, start, digest, again = [], [], [], []
                 for i, data in enumerate(part.column(1).to_pylist()):
-                    ends = chunk_ends(np.frombuffer(data, np.uint8))
-                    begins = np.append(0, ends[:-1])[:len(ends)]
-                    row.append(np.full(len(ends), i))
-                    start.append(begins)
-                    length.append(ends - begins)
-                    digest += [xxhash.xxh3_64_intdigest(data[a:b])
-                               for a, b in zip(begins.tolist(), ends.tolist())]
+                    starts = seed_starts(np.frombuffer(data, np.uint8), least_bytes)
+                    digests = np.array([xxhash.xxh3_64_intdigest(data[a:a + size])
+                                        for a in starts.tolist()], np.uint64).view(np.int64)
+                    # In a stretch that repeats itself, equal seeds follow each other closely:
+                    # one for each length of a seed covers it.
+                    fresh = np.append(True, digests[1:] != digests[:-1])[:len(digests)]
+                    stretch = np.cumsum(fresh) - 1
+                    nth = (starts - starts[fresh][stretch]) // size
+                    kept = fresh | (np.diff(nth, prepend=0) != 0)
+                    starts, digests = starts[kept], digests[kept]
+                    repeated = np.ones(len(digests), bool)
+                    repeated[np.unique(digests, return_index=True)[1]] = False
+                    row.append(np.full(len(starts), i))
+                    start.append(starts)
+                    digest.append(digests)
+                    again.append(repeated)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(np.concatenate(row))),
                      pa.array(np.concatenate(start).astype(np.int32)),
-                     pa.array(np.concatenate(length).astype(np.int32)),
-                     pa.array(np.array(digest, np.uint64).view(np.int64))],
-                    ["doc_id", "start", "length", "digest"])
+                     pa.array(np.concatenate(digest)), pa.array(np.concatenate(again))],
+                    ["doc_id", "start", "digest", "again"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.where("text <> ''").select("doc_id", F.col("text").cast("binary"))
-            .mapInArrow(run, f"doc_id {kind}, start int, length int, digest long"))
+    return (docs.where(F.octet_length("text") >= least_bytes)
+            .select("doc_id", F.col("text").cast("binary"))
+            .mapInArrow(run, f"doc_id {kind}, start int, digest long, again boolean"))
 
 
 def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Passages of a document that already stand in one with a smaller id.
 
-    Chunks are deduplicated by digest: the smallest id keeps its chunk. A
-    row ``doc_id, start, length, first_doc_id`` is a run of neighbouring
-    repeated chunks of at least ``least_bytes``, in bytes of UTF-8, with the
-    smallest id that its longest chunk stands in. The ends of a passage lie
-    inside longer chunks, so runs are a little shorter than the passages.
-    Null and empty texts have none. Repeated rows of one id count once.
+    A row ``doc_id, start, length, first_doc_id`` says that these bytes of
+    UTF-8, at least ``least_bytes``, stand in ``first_doc_id`` in one piece.
+    Passages from several documents may overlap, but none lies within
+    another; of documents that hold nearly the same one, the smallest id
+    counts. Null and empty texts have none. Repeated rows of one id count once.
+
+    Each seed is looked up in the smallest id that holds it. So a passage is
+    missed if for each of its seeds a still smaller id holds that seed, but
+    less than ``least_bytes`` of the text around it.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    chunks = text_chunks(texts)
-    shared = stored(chunks.groupBy("digest")
-                    .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-                    .where("first_doc_id < last").drop("last"), "shared-chunks")
-    later = (chunks.join(shared, "digest").where(F.col("doc_id") > F.col("first_doc_id"))
-             .select("doc_id", F.struct("start", "length", "first_doc_id").alias("chunk"))
-             .groupBy("doc_id").agg(F.array_sort(F.collect_set("chunk")).alias("chunks")))
-    return later.mapInArrow(_runs(least_bytes), _runs_schema(docs, id_col))
+    kind = docs.schema[id_col].dataType.simpleString()
+    seeds = text_seeds(texts, least_bytes)
+    shared = stored(seeds.groupBy("digest")
+                    .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"),
+                         F.min_by("start", F.when(~F.col("again"), F.col("doc_id"))).alias("first_start"))
+                    .where("first_doc_id < last").drop("last"), "shared-seeds")
+    later = (seeds.join(shared, "digest").where(F.col("doc_id") > F.col("first_doc_id"))
+             .withColumn("length", F.lit(seed_bytes(least_bytes))))
+    runs = stored(_joined(later, kind), "passage-runs")
+    return (_joined(_extended(runs, texts, least_bytes), kind, least_bytes)
+            .select("doc_id", "start", "length", "first_doc_id"))
+
+
+def _joined(pieces: DataFrame, kind: str, least_bytes: int = 0) -> DataFrame:
+    """Join pieces that touch or overlap in both documents, then drop those that are short or within others."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = batch.column("pieces")
+            fields = pieces.flatten()
+            if not len(fields):
+                continue
+            row = np.repeat(np.arange(batch.num_rows), pieces.value_lengths().to_numpy())
+            start, length, there = (fields.field(i).to_numpy().astype(np.int64) for i in (0, 1, 3))
+            source = fields.field(2).dictionary_encode().indices.to_numpy()
+            order = np.lexsort((start, there - start, source, row))
+            row, start, length, there, source = (x[order] for x in (row, start, length, there, source))
+            # Places are counted on from one pair of documents and shift to the next.
+            new = np.diff(row, prepend=-1) != 0
+            new |= (np.diff(source, prepend=-1) != 0) | (np.diff(there - start, prepend=0) != 0)
+            base = np.cumsum(new) << 32
+            ends = np.maximum.accumulate(base + start + length)
+            begins = np.flatnonzero(np.append(True, (base + start)[1:] > ends[:-1]))
+            lasts = np.append(begins[1:], len(row)) - 1
+            length = (ends - base)[lasts] - start[begins]
+            row, start, there, order = row[begins], start[begins], there[begins], order[begins]
+            if least_bytes:
+                long = np.flatnonzero(length >= least_bytes)
+                long = long[np.lexsort((-length[long], start[long], row[long]))]
+                ids = fields.field(2).take(pa.array(order[long])).to_pylist()
+                long = long[_telling(row[long].tolist(), start[long].tolist(),
+                                     (start + length)[long].tolist(), ids)]
+                row, start, length, there, order = (x[long] for x in (row, start, length, there, order))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(length),
+                 fields.field(2).take(pa.array(order)), pa.array(there)],
+                ["doc_id", "start", "length", "first_doc_id", "first_start"])
 
+    piece = F.struct("start", "length", "first_doc_id", "first_start")
+    return (pieces.groupBy("doc_id").agg(F.array_sort(F.collect_set(piece)).alias("pieces"))
+            .mapInArrow(run, f"doc_id {kind}, start long, length long, first_doc_id {kind}, first_start long"))
 
-def _runs_schema(docs: DataFrame, id_col: str) -> str:
-    kind = docs.schema[id_col].dataType.simpleString()
-    return f"doc_id {kind}, start long, length long, first_doc_id {kind}"
 
+def _telling(rows: list, starts: list, ends: list, ids: list) -> list[int]:
+    """Which passages, sorted by row and start, aren't already told by the ones beside them.
 
-def _runs(least_bytes: int):
-    """Join the neighbouring chunks of each document."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Next to a passage a few bytes more may be equal by chance. So of two
+    documents that hold the same passage but for a few bytes, the smaller id counts.
+    """
+    kept: list[int] = []
+    for i, (row, start, end, source) in enumerate(zip(rows, starts, ends, ids)):
+        while kept and rows[kept[-1]] == row:
+            last = kept[-1]
+            few = 1 if ids[last] == source else CHANCE_BYTES
+            more = end - max(ends[last], start)
+            less = min(start, ends[last]) - starts[last] + max(ends[last] - end, 0)
+            if more < few and (less >= few or ids[last] <= source):
+                break
+            if less >= few:
+                kept.append(i)
+                break
+            kept.pop()
+        else:
+            kept.append(i)
+    return kept
+
+
+def _extended(runs: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
+    """Extend runs byte by byte in both documents, by up to ``reach`` bytes on each side."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chunks = batch.column("chunks")
-            fields = chunks.flatten()
-            start, length = (fields.field(i).to_numpy().astype(np.int64) for i in (0, 1))
-            row = np.repeat(np.arange(batch.num_rows), chunks.value_lengths().to_numpy())
-            if not len(start):
-                continue
-            fresh = np.append(True, (row[1:] != row[:-1]) | (start[1:] != (start + length)[:-1]))
-            begins = np.flatnonzero(fresh)
-            total = np.add.reduceat(length, begins)
-            # The longest chunk tells best where the passage comes from.
-            source = fields.field(2).to_numpy()
-            first = source[np.lexsort((source, -length, np.cumsum(fresh)))][begins]
-            long = total >= least_bytes
+            for i in range(batch.num_rows):
+                data, places = batch.column("text")[i].as_py(), batch.column("places").slice(i, 1).flatten()
+                start, length = places.field(0), places.field(1)
+                sides = [(data[max(a - reach, 0):a][::-1].ljust(reach, OUTSIDE),
+                          data[a + n:a + n + reach].ljust(reach, OUTSIDE))
+                         for a, n in zip(start.to_pylist(), length.to_pylist())]
+                before, after = zip(*sides)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array([i] * len(places))), start, length,
+                     pa.array(before, pa.binary()), pa.array(after, pa.binary())],
+                    ["doc_id", "start", "length", "before", "after"])
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            more = []
+            for side in ("before", "after"):
+                here, there = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint8)
+                               .reshape(-1, reach) for name in (side, f"first_{side}"))
+                same = (here == there) & (here != OUTSIDE[0])
+                more.append(np.where(same.all(1), reach, same.argmin(1)))
+            start, length, there = (batch.column(name).to_numpy()
+                                    for name in ("start", "length", "first_start"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row[begins][long])),
-                 pa.array(start[begins][long]), pa.array(total[long]), pa.array(first[long])],
-                ["doc_id", "start", "length", "first_doc_id"])
-    return run
+                [batch.column("doc_id"), pa.array(start - more[0]), pa.array(length + more[0] + more[1]),
+                 batch.column("first_doc_id"), pa.array(there - more[0])], names)
+
+    names, kind = runs.columns, runs.schema["doc_id"].dataType.simpleString()
+    places = (runs.select("doc_id", "start", "length")
+              .unionAll(runs.select("first_doc_id", "first_start", "length"))
+              .groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("places")))
+    sides = stored(texts.select("doc_id", F.col("text").cast("binary").alias("text")).join(places, "doc_id")
+                   .mapInArrow(cut, f"doc_id {kind}, start long, length long, before binary, after binary"),
+                   "passage-sides")
+    first = sides.toDF("first_doc_id", "first_start", "length", "first_before", "first_after")
+    return (runs.join(sides, ["doc_id", "start", "length"])
+            .join(first, ["first_doc_id", "first_start", "length"]).mapInArrow(extend, runs.schema))
 
 
 def document_passages(spark: SparkSession, table_folder: str) -> DataFrame:
