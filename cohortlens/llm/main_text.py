@@ -51,7 +51,8 @@ class Page:
     page order; ``content`` is false in menus, forms and the like. ``below``
     gives for each path the number of its elements, the characters of content
     and of links in them, whether they hold a main heading, and a checksum of
-    the text that stands in the element itself.
+    the text that stands in the element itself, or in the whole page for the
+    empty path.
     """
 
     def __init__(self, html: str):
@@ -121,7 +122,8 @@ class Page:
                 for _, above, _ in self._open:
                     self.below[above][1] += len(text)
                     self.below[above][2] += min(self._linked, len(text))
-                self.below[path][4] = crc32(text.encode("utf-8", "replace"), self.below[path][4])
+                for own in {"", path}:
+                    self.below[own][4] = crc32(text.encode("utf-8", "replace"), self.below[own][4])
         self._text, self._linked = [], 0
 
     def region(self) -> str:
@@ -187,7 +189,8 @@ def host_templates(pages: DataFrame) -> DataFrame:
     deepest container that holds over half of the content of its pages and
     their main heading, if it has any. A class needs ``LEAST_SHARE`` of the
     host's pages, so a host has a bounded number of them. Fixed are elements
-    with the same text in all pages, and lists of links.
+    with the same text in all pages, unless it is the main heading or all pages
+    are copies, and lists of links.
     """
     page = F.struct("page_id", "elements")
     paths = element_counts(pages).groupBy("host", "path").agg(
@@ -197,9 +200,11 @@ def host_templates(pages: DataFrame) -> DataFrame:
         F.sum("page_chars").alias("page_chars"), F.sum("chars").alias("chars"), F.sum("link_chars").alias("link_chars"),
         F.count_if("heading").alias("headings"), F.min("own_text").alias("least"), F.max("own_text").alias("greatest"))
     paths = stored(paths.where("most = 1"), "page-elements")
-    hosts = paths.where("path = ''").select("host", F.col("pages").alias("host_pages"))
+    hosts = paths.where("path = ''").select("host", F.col("pages").alias("host_pages"),
+                                            (F.col("least") != F.col("greatest")).alias("varied"))
     central = F.col("container") & (2 * F.col("chars") > F.col("page_chars"))
-    constant = (F.col("least") == F.col("greatest")) & (F.col("least") != 0) & (F.col("pages") >= LEAST_PAGES)
+    constant = (F.col("varied") & (F.col("least") == F.col("greatest")) & (F.col("least") != 0)
+                & (F.col("pages") >= LEAST_PAGES) & ~F.col("path").rlike("/h1[^/]*$"))
     links = (F.col("pages") >= 2) & (5 * F.col("link_chars") > 4 * F.col("chars"))
     order = F.struct(2 * F.col("headings") > F.col("pages"), "depth", "path")
     classes = (paths.join(hosts, "host")
