@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions import expressions as X
 from cohortlens.functions.frames import literal_rows
 from cohortlens.operators import cells as C
+from cohortlens.session import work_root
 
 # Output columns after the roster's own columns.
 ITEM_COLUMNS = ["sesiones", "trabajos"]
@@ -34,79 +35,75 @@ def roster_columns(roster: DataFrame) -> list[str]:
 
 
 def cohort_frame(spark, labels: list[str]) -> DataFrame:
-    """A one-column DataFrame of cohort labels (a bounded, driver-side list)."""
+    """Cohort labels that a caller names, as a table."""
     return literal_rows(spark, [(label,) for label in labels], [("cohorte", "string")])
 
 
-def roster_by_cohort(roster: DataFrame, labels: list[str]) -> DataFrame:
-    """Each roster row once per cohort label, without a join.
+def roster_by_cohort(roster: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Each roster row once per cohort, without a join.
 
-    The labels come from the small cohort calendar; exploding a literal array
-    keeps the roster scan narrow and needs no shuffle.
+    The cohorts are one array, found by a subquery when the query runs; so the
+    roster scan stays narrow and needs no shuffle.
     """
-    cohorts = F.array(*[F.lit(label) for label in labels]) if labels else \
-        F.array().cast("array<string>")
-    return roster.select(F.explode(cohorts).alias("cohorte"), *roster.columns)
+    labels = cohorts.select(F.array_sort(F.collect_set("cohorte"))).scalar()
+    return roster.select(F.explode(labels).alias("cohorte"), *roster.columns)
 
 
-def totals_for(spark, labels: list[str], found: DataFrame) -> DataFrame:
-    """``(cohorte, n_sesiones, n_trabajos)`` for each label, 0 where ``found`` has no row.
+def totals_for(cohorts: DataFrame, found: DataFrame) -> DataFrame:
+    """``(cohorte, n_sesiones, n_trabajos)`` for each cohort, 0 where ``found`` has no row.
 
-    One row per label: bounded, so it can be broadcast to the roster side.
+    One row per cohort: bounded, so it can be broadcast to the roster side.
     """
-    return cohort_frame(spark, labels).join(
+    return cohorts.select("cohorte").join(
         found.select("cohorte", "n_sesiones", "n_trabajos"), "cohorte", "left").select(
         "cohorte",
         F.coalesce("n_sesiones", F.lit(0)).alias("n_sesiones"),
         F.coalesce("n_trabajos", F.lit(0)).alias("n_trabajos"))
 
 
-def inferred_rows(spark, sessions: DataFrame, assignments: DataFrame) -> DataFrame:
-    """The inferred totals of the given cohorts' rows, read once and kept as constants.
+def inferred_rows(sessions: DataFrame, assignments: DataFrame) -> DataFrame:
+    """The inferred totals of the given rows, one row per cohort, checkpointed.
 
     The table needs its totals in three places. As a plan they would read
-    both logs again for each; as one row per cohort they cost nothing.
+    both logs again for each.
     """
-    rows = C.inferred_totals(sessions, assignments).collect()
-    return literal_rows(spark, [tuple(row) for row in rows], [
-        ("cohorte", "string"), ("n_sesiones", "int"), ("n_trabajos", "int")])
+    work_root(sessions.sparkSession)
+    return C.inferred_totals(sessions, assignments).coalesce(1).checkpoint()
 
 
-def build_monitoring(spark, roster: DataFrame, sessions: DataFrame, assignments: DataFrame,
-                     labels: list[str], planned: DataFrame | None = None,
+def build_monitoring(roster: DataFrame, sessions: DataFrame, assignments: DataFrame,
+                     cohorts: DataFrame, planned: DataFrame | None = None,
                      keep_totals: bool = False) -> DataFrame:
-    """Monitoring rows for every roster student in every cohort of ``labels``.
+    """Monitoring rows for every roster student in every one of the ``cohorts``.
 
-    ``sessions`` and ``assignments`` are the logs to count (already cut off,
-    already restricted to the wanted cohorts or not: rows of other cohorts
-    do not reach the output). Totals are inferred per cohort unless
+    ``sessions`` and ``assignments`` are the logs to count, already cut off.
+    Rows of other cohorts don't reach the output; leaving them out beforehand
+    saves their aggregation. Totals are inferred per cohort unless
     ``planned`` gives them. With ``keep_totals`` the columns ``n_sesiones``
     and ``n_trabajos`` stay in the output.
     """
-    wanted = F.col("cohorte").isin(*labels) if labels else F.lit(False)
-    sessions, assignments = sessions.where(wanted), assignments.where(wanted)
     if planned is None:
-        planned = inferred_rows(spark, sessions, assignments)
-    return monitoring_from_cells(spark, roster, C.session_cell_stats(sessions),
-                                 C.assignment_cell_stats(assignments), labels, planned,
+        planned = inferred_rows(sessions, assignments)
+    return monitoring_from_cells(roster, C.session_cell_stats(sessions),
+                                 C.assignment_cell_stats(assignments), cohorts, planned,
                                  keep_totals)
 
 
-def monitoring_from_cells(spark, roster: DataFrame, s_cells: DataFrame, a_cells: DataFrame,
-                          labels: list[str], totals: DataFrame,
+def monitoring_from_cells(roster: DataFrame, s_cells: DataFrame, a_cells: DataFrame,
+                          cohorts: DataFrame, totals: DataFrame,
                           keep_totals: bool = False) -> DataFrame:
-    """Monitoring rows from the labels' cells (see :mod:`cohortlens.operators.cells`) and totals.
+    """Monitoring rows from the cohorts' cells (see :mod:`cohortlens.operators.cells`) and totals.
 
     Cells may come from a batch aggregation or from a stream's kept table.
     """
-    totals = totals_for(spark, labels, totals)
+    totals = totals_for(cohorts, totals)
 
     people = roster_columns(roster)
     totals = totals.select(
         "cohorte", "n_sesiones", "n_trabajos",
         X.item_names(X.item_range("n_sesiones"), X.SESSION_PREFIX).alias("_todas_s"),
         X.item_names(X.item_range("n_trabajos"), X.ASSIGNMENT_PREFIX).alias("_todas_t"))
-    base = roster_by_cohort(roster.select(*people), labels).join(
+    base = roster_by_cohort(roster.select(*people), cohorts).join(
         F.broadcast(totals), "cohorte")
     joined = (base
               .join(session_items(C.session_student_stats(s_cells), totals),

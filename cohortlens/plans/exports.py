@@ -1,10 +1,10 @@
 """Batch exports: one headed CSV output per cohort, plus a report of what was written.
 
-Each cohort's table is staged once as Parquet in the shared working folder
+All cohorts' tables are staged once as Parquet in the shared working folder
 (cutting the lineage, so a lost executor recomputes from the staged files,
-not from the raw logs), then widened to its own column layout and written
-as CSV. Every CSV output is a new committed version of the folder named by
-cohort and cutoff, so a rerun replaces what readers see without deleting
+not from the raw logs), then widened to their column layouts and written as
+CSV, one folder per cohort. An export is a new committed version of a folder
+named by the cutoff, so a rerun replaces what readers see without deleting
 anything.
 """
 
@@ -12,13 +12,12 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.frames import literal_rows
 from cohortlens.operators import monitoring as M
 from cohortlens.plans.legacy import legacy_detail_table
-from cohortlens.plans.monitoring import cut
+from cohortlens.plans.monitoring import cut, sparse_logs
 from cohortlens.session import input_key, job_folder
 from cohortlens.sources import csv_io, outputs
 from cohortlens.sources import tables as T
@@ -47,28 +46,24 @@ def parse_cutoff(text: str | None) -> date | None:
         raise ValueError(f"malformed cutoff date {text!r}; expected YYYY-MM-DD") from exc
 
 
-def cohorts_with_both_logs(sessions: DataFrame, assignments: DataFrame, labels: list[str]
-                           ) -> list[str]:
-    """The labels that have at least one row in each log (a per-cohort aggregate)."""
-    s = sessions.where(F.col("cohorte").isin(*labels)).select("cohorte").distinct()
-    t = assignments.where(F.col("cohorte").isin(*labels)).select("cohorte").distinct()
-    return sorted(r["cohorte"] for r in s.join(t, "cohorte").collect())
+def cohorts_with_both_logs(sessions: DataFrame, assignments: DataFrame) -> DataFrame:
+    """The cohorts that have at least one row in each log (a per-cohort aggregate)."""
+    return sessions.select("cohorte").distinct().join(assignments.select("cohorte").distinct(), "cohorte")
 
 
 def _stage(table: DataFrame, stage_root: str) -> DataFrame:
+    """Write the table in a partition per cohort; labels stay text on reading, whatever they look like."""
     path = outputs.write_version(table, stage_root, partition_by=["cohorte"])
-    return table.sparkSession.read.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def _means_report(staged: DataFrame, widths: dict[str, int]) -> DataFrame:
-    spark = staged.sparkSession
-    sizes = literal_rows(spark, list(widths.items()), [("cohorte", "string"), ("columnas", "int")])
+def _means_report(staged: DataFrame, columns: Column) -> DataFrame:
+    """Per cohort: rows, columns written, and means; ``columns`` is the same in all rows of a cohort."""
     return staged.groupBy("cohorte").agg(
         F.count(F.lit(1)).alias("filas"),
+        F.max(columns).cast("int").alias("columnas"),
         F.avg("pct_asistencia").alias("asistencia_media"),
-        F.avg("pct_entrega").alias("entrega_media"),
-    ).join(F.broadcast(sizes), "cohorte").select(
-        "cohorte", "filas", "columnas", "asistencia_media", "entrega_media")
+        F.avg("pct_entrega").alias("entrega_media"))
 
 
 def export_monitoring(spark: SparkSession, base_dir: str, out_dir: str,
@@ -77,31 +72,27 @@ def export_monitoring(spark: SparkSession, base_dir: str, out_dir: str,
 
     Cohorts lacking rows in either log are skipped and not reported. The
     CSV has one column per session and assignment (``sesion_1..N``,
-    ``trabajo_1..M``) and the pending lists joined with ``", "``.
+    ``trabajo_1..M``) and the pending lists joined with ``", "``. It is a
+    version of ``bm`` (with a cutoff, ``bm_<cutoff>``) with a folder
+    ``cohorte=<label>`` for each cohort. All cohorts of one width are written
+    together, so the number of jobs doesn't grow with the cohorts.
     """
     cutoff = parse_cutoff(cutoff_text)
-    labels = T.calendar_labels(spark, base_dir, SPARSE)
-    sessions, assignments = T.read_sessions(spark, base_dir), T.read_assignments(spark, base_dir)
-    exported = cohorts_with_both_logs(sessions, assignments, labels)
-    table = M.build_monitoring(spark, T.read_roster(spark, base_dir), cut(sessions, cutoff),
-                               cut(assignments, cutoff), exported, keep_totals=True)
+    logs = sparse_logs(spark, base_dir, T.listed_cohorts(spark, base_dir, SPARSE))
+    table = M.build_monitoring(T.read_roster(spark, base_dir), *(cut(log, cutoff) for log in logs),
+                               cohorts_with_both_logs(*logs), keep_totals=True)
     staged = _stage(table, job_folder(spark, "exportacion_intermedia"))
-    totals = {r["cohorte"]: (r["n"], r["m"]) for r in staged.groupBy("cohorte").agg(
-        F.max("n_sesiones").alias("n"), F.max("n_trabajos").alias("m")).collect()}
-    suffix = f"_{cutoff.isoformat()}" if cutoff else ""
-    widths = {}
-    for cohort in exported:
-        n, m = totals.get(cohort, (0, 0))
-        rows = staged.where(F.col("cohorte") == cohort).drop("cohorte", "n_sesiones",
-                                                             "n_trabajos")
-        rows = rows.withColumn("sesiones_no_vistas",
-                               F.array_join("sesiones_no_vistas", LIST_SEPARATOR))
-        rows = rows.withColumn("trabajos_no_avalados",
-                               F.array_join("trabajos_no_avalados", LIST_SEPARATOR))
-        wide = M.widen(rows, n, m).withColumnsRenamed(EXPORT_HEADERS)
-        outputs.write_version(wide, f"{out_dir}/bm_{cohort}{suffix}", fmt="csv", **csv_io.WRITE_OPTIONS)
-        widths[cohort] = len(wide.columns)
-    return _means_report(staged.drop("n_sesiones", "n_trabajos"), widths)
+    listed = {name: F.array_join(name, LIST_SEPARATOR) for name in ("sesiones_no_vistas", "trabajos_no_avalados")}
+    totals = ["n_sesiones", "n_trabajos"]
+    tables = []
+    for n, m in staged.select(*totals).distinct().collect():
+        rows = staged.where((F.col("n_sesiones") == n) & (F.col("n_trabajos") == m)).drop(*totals)
+        tables.append(M.widen(rows.withColumns(listed), n, m).withColumnsRenamed(EXPORT_HEADERS))
+    outputs.write_layouts(spark, tables, f"{out_dir}/bm{f'_{cutoff.isoformat()}' if cutoff else ''}", "csv",
+                          ["cohorte"], **csv_io.WRITE_OPTIONS)
+    # all columns but the cohort, the totals and the two lists of cells
+    fixed = len(staged.columns) - 5
+    return _means_report(staged, fixed + F.col("n_sesiones") + F.col("n_trabajos"))
 
 
 def monitoring_export(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,42 +106,34 @@ def export_legacy_monitoring(spark: SparkSession, base_dir: str, out_dir: str) -
     Columns: the legacy roster columns, then ``sesion_n_tipo,
     sesion_n_timestamp`` for every observed session ordinal and
     ``trabajo_n_entregado, trabajo_n_timestamp`` for every observed
-    assignment ordinal, then the legacy summaries.
+    assignment ordinal, then the legacy summaries. The output is a version of
+    ``bm`` as in :func:`export_monitoring`; cohorts with the same ordinals are
+    written together.
     """
-    labels = T.calendar_labels(spark, base_dir, DENSE)
-    sessions = T.read_dense_sessions(spark, base_dir)
-    assignments = T.read_dense_assignments(spark, base_dir)
-    exported = cohorts_with_both_logs(sessions, assignments, labels)
-    wanted = F.col("cohorte").isin(*exported)
-    table = legacy_detail_table(spark, T.read_roster(spark, base_dir), sessions.where(wanted),
-                                assignments.where(wanted), exported, keep_cohort=True)
+    cohorts = T.listed_cohorts(spark, base_dir, DENSE)
+    logs = [T.in_cohorts(log, cohorts) for log in
+            (T.read_dense_sessions(spark, base_dir), T.read_dense_assignments(spark, base_dir))]
+    table = legacy_detail_table(T.read_roster(spark, base_dir), *logs, cohorts_with_both_logs(*logs))
     staged = _stage(table, job_folder(spark, "exportacion_legado_intermedia"))
-    ordinals = {}
-    for log, item, kind in ((sessions, "sesion_num", "s"), (assignments, "trabajo_num", "t")):
-        for r in (log.where(wanted & F.col(item).isNotNull()).groupBy("cohorte")
-                  .agg(F.array_sort(F.collect_set(item)).alias("items")).collect()):
-            ordinals[(r["cohorte"], kind)] = r["items"]
-    widths = {}
-    for cohort in exported:
-        s_items = ordinals.get((cohort, "s"), [])
-        t_items = ordinals.get((cohort, "t"), [])
-        detail = []
+    details = ["sesion_detalle", "trabajo_detalle"]
+    summaries = [name for name in staged.columns if name not in ("cohorte", *details, *LEGACY_PEOPLE)]
+    items = [F.col("sesion_detalle.sesion_num"), F.col("trabajo_detalle.trabajo_num")]
+    tables = []
+    for s_items, t_items in staged.select(*items).distinct().collect():
+        wide = []
         for k, n in enumerate(s_items):
             cell = F.get("sesion_detalle", k)
-            detail += [cell["tipo_asistencia"].alias(f"sesion_{n}_tipo"),
-                       cell["timestamp"].alias(f"sesion_{n}_timestamp")]
+            wide += [cell["tipo_asistencia"].alias(f"sesion_{n}_tipo"),
+                     cell["timestamp"].alias(f"sesion_{n}_timestamp")]
         for k, n in enumerate(t_items):
             cell = F.get("trabajo_detalle", k)
-            detail += [cell["entregado"].alias(f"trabajo_{n}_entregado"),
-                       cell["timestamp"].alias(f"trabajo_{n}_timestamp")]
-        summaries = [c for c in staged.columns
-                     if c not in ("cohorte", "sesion_detalle", "trabajo_detalle")
-                     and c not in LEGACY_PEOPLE]
-        wide = staged.where(F.col("cohorte") == cohort).select(
-            *LEGACY_PEOPLE, *detail, *summaries)
-        outputs.write_version(wide, f"{out_dir}/bm_{cohort}", fmt="csv", **csv_io.WRITE_OPTIONS)
-        widths[cohort] = len(wide.columns)
-    return _means_report(staged, widths)
+            wide += [cell["entregado"].alias(f"trabajo_{n}_entregado"),
+                     cell["timestamp"].alias(f"trabajo_{n}_timestamp")]
+        same = (items[0] == F.lit(s_items).cast("array<int>")) & (items[1] == F.lit(t_items).cast("array<int>"))
+        tables.append(staged.where(same).select("cohorte", *LEGACY_PEOPLE, *wide, *summaries))
+    outputs.write_layouts(spark, tables, f"{out_dir}/bm", "csv", ["cohorte"], **csv_io.WRITE_OPTIONS)
+    return _means_report(staged, len(LEGACY_PEOPLE) + len(summaries)
+                         + 2 * F.size("sesion_detalle") + 2 * F.size("trabajo_detalle"))
 
 
 def legacy_monitoring_export(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -158,23 +141,20 @@ def legacy_monitoring_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_legacy_monitoring(spark, base_dir, job_folder(spark, "exportacion_legado"))
 
 
-def monitoring_from_csv(spark: SparkSession, folder: str, labels: list[str], dense: list[str],
-                        out_dir: str) -> DataFrame:
+def monitoring_from_csv(spark: SparkSession, folder: str, cohorts: DataFrame, out_dir: str) -> DataFrame:
     """The monitoring tables of the cohorts whose CSV exports lie in ``folder``.
 
-    Cohorts that lack either log are skipped; their labels are written to the
-    table ``omitidas`` of ``out_dir``. ``dense`` names the cohorts whose logs
-    hold absences too.
+    ``cohorts`` are :func:`csv_io.named_cohorts`. Those that lack either log
+    are skipped; their labels are written to the table ``omitidas`` of ``out_dir``.
     """
-    sessions, assignments = csv_io.read_cohort_logs(spark, folder, labels, dense, multiline=True)
+    files = outputs.stored(csv_io.cohort_files(spark, folder, cohorts), "archivos")
+    sessions, assignments = csv_io.read_cohort_logs(spark, folder, files)
     # the files are parsed once
     sessions = _stage(sessions, f"{out_dir}/sesiones")
     assignments = _stage(assignments, f"{out_dir}/trabajos")
-    found = list(csv_io.cohort_files(spark, folder, labels))
-    outputs.write_version(literal_rows(spark, [(label,) for label in labels if label not in found],
-                                       [("cohorte", "string")]), f"{out_dir}/omitidas")
+    outputs.write_version(cohorts.join(files, "cohorte", "left_anti").select("cohorte"), f"{out_dir}/omitidas")
     roster = T.check_roster_ids(csv_io.read_roster_csv(spark, folder))
-    return M.build_monitoring(spark, roster, sessions, assignments, found)
+    return M.build_monitoring(roster, sessions, assignments, files)
 
 
 def monitoring_from_csv_exports(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,6 +164,5 @@ def monitoring_from_csv_exports(spark: SparkSession, base_dir: str) -> DataFrame
     """
     out_dir = job_folder(spark, f"csv/{input_key(base_dir)}/{outputs.new_version()}")
     csv_io.write_csv_exports(spark, base_dir, f"{out_dir}/exportacion")
-    dense = T.calendar_labels(spark, base_dir, DENSE)
-    return monitoring_from_csv(spark, f"{out_dir}/exportacion",
-                               T.calendar_labels(spark, base_dir), dense, out_dir)
+    cohorts = T.read_cohorts(spark, base_dir).select("cohorte", (F.col("convencion") == DENSE).alias("densa"))
+    return monitoring_from_csv(spark, f"{out_dir}/exportacion", cohorts.distinct(), out_dir)

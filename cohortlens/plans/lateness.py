@@ -29,9 +29,7 @@ def late_event_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
         "cohorte", "n_sesiones", "n_trabajos",
         F.sequence(next_monday(F.col("inicio")), next_monday(F.col("fin")), F.expr("INTERVAL 7 DAYS"))
         .alias("cortes"))
-    labels = T.calendar_labels(spark, base_dir, SPARSE)
-    receipts = T.read_receipts(spark, base_dir).where(
-        F.col("cohorte").isin(labels) & F.col("timestamp").isNotNull())
+    receipts = T.in_cohorts(T.read_receipts(spark, base_dir).where(F.col("timestamp").isNotNull()), calendar)
     weeks = F.broadcast(calendar)
 
     # rows per span of weeks in which they are missing, then per week
@@ -44,7 +42,7 @@ def late_event_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
     changes = _changes(receipts, weeks).groupBy("cohorte", F.col("estudiante_id").alias("id")).agg(
         F.collect_list(F.struct("semana", "log", "informado", "final")).alias("cambios"))
     roster = T.read_roster(spark, base_dir).select("id", "encuesta_inicial", "encuesta_final")
-    students = (M.roster_by_cohort(roster, labels).join(weeks, "cohorte")
+    students = (M.roster_by_cohort(roster, calendar).join(weeks, "cohorte")
                 .join(changes, ["cohorte", "id"], "left")
                 .select("*", F.explode("cortes").alias("corte")))
 

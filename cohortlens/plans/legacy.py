@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from cohortlens.functions import expressions as X
 from cohortlens.functions.expressions import first_row_key
 from cohortlens.operators import cells as C
-from cohortlens.operators.monitoring import roster_by_cohort
+from cohortlens.operators.monitoring import cohort_frame, roster_by_cohort
 from cohortlens.plans.monitoring import DEFAULT_DENSE_COHORT, positive_events
+from cohortlens.sources import outputs
 from cohortlens.sources import tables as T
 from cohortlens.sources.schemas import DENSE, SPARSE
 
@@ -38,9 +39,12 @@ def legacy_item_lists(spark: SparkSession, base_dir: str) -> DataFrame:
             .unionByName(items(assignments, C.ASSIGNMENT_ITEM, "trabajo")))
 
 
-def _legacy_cells(sessions: DataFrame, assignments: DataFrame
-                  ) -> tuple[DataFrame, DataFrame]:
-    """Cell aggregates of both dense logs with the legacy counters."""
+def _legacy_cells(sessions: DataFrame, assignments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cell aggregates of both dense logs with the legacy counters.
+
+    They are stored, as ordinals, counts and details all follow from them; so
+    each log is read once.
+    """
     status = F.col("tipo_asistencia")
     s = sessions.groupBy("cohorte", "estudiante_id", C.SESSION_ITEM).agg(
         F.count_if(status.isNotNull() & (status != X.ABSENT)).alias("asistidas"),
@@ -52,16 +56,21 @@ def _legacy_cells(sessions: DataFrame, assignments: DataFrame
         F.count_if(F.col("entregado")).alias("entregados"),
         F.min("timestamp").alias("ts_min"), F.max("timestamp").alias("ts_max"),
         F.min(first_row_key("timestamp", "evento_id", "entregado")).alias("primera"))
-    return s, t
+    return outputs.stored(s, "celdas-densas-sesion"), outputs.stored(t, "celdas-densas-trabajo")
 
 
-def _legacy_summary(s_cells: DataFrame, t_cells: DataFrame, with_detail: bool
-                    ) -> DataFrame:
-    """Per (cohorte, id) legacy summaries from cells; detail arrays on request.
+def _observed_items(s_cells: DataFrame, t_cells: DataFrame) -> DataFrame:
+    """Per cohort, the ordinals of its logs in order (``s_items, t_items``); one row per cohort."""
+    def items(cells: DataFrame, item: str, name: str) -> DataFrame:
+        return cells.groupBy("cohorte").agg(F.array_sort(F.collect_set(item)).alias(name))
+    none = F.array().cast("array<int>")
+    return items(s_cells, C.SESSION_ITEM, "s_items").join(
+        items(t_cells, C.ASSIGNMENT_ITEM, "t_items"), "cohorte", "full").select(
+        "cohorte", F.coalesce("s_items", none).alias("s_items"), F.coalesce("t_items", none).alias("t_items"))
 
-    Denominators are the distinct non-null ordinals of each cohort's log,
-    taken from the same cells (one small aggregate).
-    """
+
+def _legacy_summary(s_cells: DataFrame, t_cells: DataFrame, with_detail: bool) -> DataFrame:
+    """Per (cohorte, id) legacy counts and time bounds from cells; detail arrays on request."""
     def per_student(cells: DataFrame, item: str, counters: list, payload: str, detail: str):
         aggs = [F.sum(c).alias(c) for c in counters] + [
             F.min("ts_min").alias(f"{detail}_min"), F.max("ts_max").alias(f"{detail}_max")]
@@ -76,24 +85,18 @@ def _legacy_summary(s_cells: DataFrame, t_cells: DataFrame, with_detail: bool
     s = per_student(s_cells, C.SESSION_ITEM, ["asistidas", "en_vivo", "grabacion"],
                     "tipo_asistencia", "sesion_detalle")
     t = per_student(t_cells, C.ASSIGNMENT_ITEM, ["entregados"], "entregado", "trabajo_detalle")
-    n_s = s_cells.where(F.col(C.SESSION_ITEM).isNotNull()).groupBy("cohorte").agg(
-        F.count_distinct(C.SESSION_ITEM).alias("n_s"))
-    n_t = t_cells.where(F.col(C.ASSIGNMENT_ITEM).isNotNull()).groupBy("cohorte").agg(
-        F.count_distinct(C.ASSIGNMENT_ITEM).alias("n_t"))
-    joined = (s.join(t, ["cohorte", "id"], "full")
-              .join(F.broadcast(n_s), "cohorte", "left")
-              .join(F.broadcast(n_t), "cohorte", "left"))
-    return joined
+    return s.join(t, ["cohorte", "id"], "full")
 
 
 def _summary_columns() -> list:
+    """The legacy summaries; percentages are of the ordinals observed in the cohort's log."""
     return [
         F.col("asistidas").alias("sesiones_asistidas"),
         F.col("en_vivo").alias("sesiones_en_vivo"),
         F.col("grabacion").alias("sesiones_grabacion"),
         F.col("entregados").alias("trabajos_entregados"),
-        X.percent_half_up("asistidas", F.coalesce("n_s", F.lit(0))).alias("pct_asistencia"),
-        X.percent_half_up("entregados", F.coalesce("n_t", F.lit(0))).alias("pct_entrega"),
+        X.percent_half_up("asistidas", F.size("s_items")).alias("pct_asistencia"),
+        X.percent_half_up("entregados", F.size("t_items")).alias("pct_entrega"),
         F.least("sesion_detalle_min", "trabajo_detalle_min").alias("primera_actividad"),
         F.greatest("sesion_detalle_max", "trabajo_detalle_max").alias("ultima_actividad"),
     ]
@@ -101,32 +104,26 @@ def _summary_columns() -> list:
 
 def legacy_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Absence-aware activity summaries for every dense cohort and student."""
-    s_cells, t_cells = _legacy_cells(*_dense(spark, base_dir))
-    joined = _legacy_summary(s_cells, t_cells, with_detail=False)
-    return joined.select("cohorte", F.col("id").alias("estudiante_id"), *_summary_columns())
+    cells = _legacy_cells(*_dense(spark, base_dir))
+    return _legacy_summary(*cells, with_detail=False).join(
+        F.broadcast(_observed_items(*cells)), "cohorte").select(
+        "cohorte", F.col("id").alias("estudiante_id"), *_summary_columns())
 
 
-def legacy_detail_table(spark: SparkSession, roster: DataFrame, sessions: DataFrame,
-                        assignments: DataFrame, labels: list[str],
-                        keep_cohort: bool = False) -> DataFrame:
+def legacy_detail_table(roster: DataFrame, sessions: DataFrame, assignments: DataFrame,
+                        cohorts: DataFrame) -> DataFrame:
     """Legacy monitoring rows: roster columns, per-item detail arrays, legacy summaries.
 
-    Every roster student gets a row per cohort of ``labels`` (the
-    per-cohort ordinal lists are one row per cohort, broadcast). Detail
+    Every roster student gets a row for each of the ``cohorts``. Detail
     arrays list every ordinal observed in the cohort's log, ascending, with
     nulls for items the student has no row for.
     """
-    s_cells, t_cells = _legacy_cells(sessions, assignments)
-    joined = _legacy_summary(s_cells, t_cells, with_detail=True)
-    s_items = s_cells.where(F.col(C.SESSION_ITEM).isNotNull()).groupBy("cohorte").agg(
-        F.array_sort(F.collect_set(C.SESSION_ITEM)).alias("s_items"))
-    t_items = t_cells.where(F.col(C.ASSIGNMENT_ITEM).isNotNull()).groupBy("cohorte").agg(
-        F.array_sort(F.collect_set(C.ASSIGNMENT_ITEM)).alias("t_items"))
-    cohorts = s_items.join(t_items, "cohorte", "full")
-    people = roster.columns
-    rows = (roster_by_cohort(roster, labels)
-            .join(F.broadcast(cohorts), "cohorte", "left")
-            .join(joined, ["cohorte", "id"], "left"))
+    cells = _legacy_cells(sessions, assignments)
+    none = F.array().cast("array<int>")
+    rows = (roster_by_cohort(roster, cohorts)
+            .join(F.broadcast(_observed_items(*cells)), "cohorte", "left")
+            .withColumns({name: F.coalesce(name, none) for name in ("s_items", "t_items")})
+            .join(_legacy_summary(*cells, with_detail=True), ["cohorte", "id"], "left"))
 
     def detail(items_col: str, detail_col: str, item: str, payload: str, payload_type: str):
         lookup = F.map_from_entries(F.transform(
@@ -134,30 +131,28 @@ def legacy_detail_table(spark: SparkSession, roster: DataFrame, sessions: DataFr
             lambda e: F.struct(e[item], F.struct(e[payload].alias(payload),
                                                  e["timestamp"].alias("timestamp")))))
         return F.transform(
-            F.coalesce(F.col(items_col), F.array().cast("array<int>")),
+            F.col(items_col),
             lambda i: F.struct(
                 i.alias(item),
                 lookup[i][payload].cast(payload_type).alias(payload),
                 lookup[i]["timestamp"].alias("timestamp")))
 
-    out = rows.select(
-        *(["cohorte"] if keep_cohort else []), *people,
+    return rows.select(
+        "cohorte", *roster.columns,
         detail("s_items", "sesion_detalle", C.SESSION_ITEM, "tipo_asistencia", "string")
         .alias("sesion_detalle"),
         detail("t_items", "trabajo_detalle", C.ASSIGNMENT_ITEM, "entregado", "boolean")
         .alias("trabajo_detalle"),
         *_summary_columns())
-    return out
 
 
 def legacy_monitoring_detail(spark: SparkSession, base_dir: str,
                              cohort: str = DEFAULT_DENSE_COHORT) -> DataFrame:
     """Legacy monitoring table of one dense cohort."""
-    roster = T.read_roster(spark, base_dir)
-    sessions, assignments = _dense(spark, base_dir)
-    sessions = sessions.where(F.col("cohorte") == cohort)
-    assignments = assignments.where(F.col("cohorte") == cohort)
-    return legacy_detail_table(spark, roster, sessions, assignments, [cohort])
+    own = F.col("cohorte") == cohort
+    logs = (log.where(own) for log in _dense(spark, base_dir))
+    return legacy_detail_table(T.read_roster(spark, base_dir), *logs,
+                               cohort_frame(spark, [cohort])).drop("cohorte")
 
 
 def cohort_log_union(spark: SparkSession, base_dir: str) -> DataFrame:

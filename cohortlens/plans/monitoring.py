@@ -43,8 +43,9 @@ def monitoring_for_cohort(spark: SparkSession, roster: DataFrame, sessions: Data
         planned_frame = literal_rows(spark, [(cohort, planned[0], planned[1])],
                                      [("cohorte", "string"), ("n_sesiones", "int"),
                                       ("n_trabajos", "int")])
-    return M.build_monitoring(spark, roster, sessions, assignments, [cohort],
-                              planned_frame).drop("cohorte")
+    own = F.col("cohorte") == cohort
+    return M.build_monitoring(roster, sessions.where(own), assignments.where(own),
+                              M.cohort_frame(spark, [cohort]), planned_frame).drop("cohorte")
 
 
 def monitoring_table(spark: SparkSession, base_dir: str, cohort: str = DEFAULT_COHORT,
@@ -75,8 +76,11 @@ def monitoring_table_planned(spark: SparkSession, base_dir: str, cohort: str = D
     return M.widen(table, n_sessions, n_assignments)
 
 
-def sparse_cohort_labels(spark: SparkSession, base_dir: str) -> list[str]:
-    return T.calendar_labels(spark, base_dir, SPARSE)
+def sparse_logs(spark: SparkSession, base_dir: str, cohorts: DataFrame, cutoff: date | None = None
+                ) -> tuple[DataFrame, DataFrame]:
+    """Both sparse logs of the cohorts, up to the cutoff."""
+    return tuple(T.in_cohorts(cut(log, cutoff), cohorts) for log in
+                 (T.read_sessions(spark, base_dir), T.read_assignments(spark, base_dir)))
 
 
 def monitoring_table_cohorts(spark: SparkSession, base_dir: str,
@@ -87,12 +91,9 @@ def monitoring_table_cohorts(spark: SparkSession, base_dir: str,
     The cohort list comes from the calendar, so a cohort with no events still
     gets a row per student (zero totals, default cells).
     """
-    labels = sparse_cohort_labels(spark, base_dir)
-    roster = T.read_roster(spark, base_dir)
-    sessions = cut(T.read_sessions(spark, base_dir), cutoff)
-    assignments = cut(T.read_assignments(spark, base_dir), cutoff)
-    return M.build_monitoring(spark, roster, sessions, assignments, labels,
-                              keep_totals=keep_totals)
+    cohorts = T.listed_cohorts(spark, base_dir, SPARSE)
+    return M.build_monitoring(T.read_roster(spark, base_dir), *sparse_logs(spark, base_dir, cohorts, cutoff),
+                              cohorts, keep_totals=keep_totals)
 
 
 def monitoring_table_cohorts_planned(spark: SparkSession, base_dir: str,
@@ -103,12 +104,10 @@ def monitoring_table_cohorts_planned(spark: SparkSession, base_dir: str,
     entries whatever ordinals the logs hold, so items not yet held count as
     pending and stray ordinals only add to the row counts.
     """
-    labels = sparse_cohort_labels(spark, base_dir)
+    cohorts = T.listed_cohorts(spark, base_dir, SPARSE)
     planned = T.read_cohorts(spark, base_dir).select("cohorte", "n_sesiones", "n_trabajos")
-    roster = T.read_roster(spark, base_dir)
-    sessions = cut(T.read_sessions(spark, base_dir), cutoff)
-    assignments = cut(T.read_assignments(spark, base_dir), cutoff)
-    return M.build_monitoring(spark, roster, sessions, assignments, labels, planned)
+    return M.build_monitoring(T.read_roster(spark, base_dir), *sparse_logs(spark, base_dir, cohorts, cutoff),
+                              cohorts, planned)
 
 
 def monitoring_preview(spark: SparkSession, base_dir: str) -> DataFrame:

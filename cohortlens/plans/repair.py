@@ -44,13 +44,14 @@ def repair_logs(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[DataF
 
 def log_repair_score_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sparse cohort and student: the score before and after the repair of the logs."""
-    labels = T.calendar_labels(spark, base_dir, SPARSE)
+    cohorts = T.listed_cohorts(spark, base_dir, SPARSE)
     roster, calendar = T.read_roster(spark, base_dir), T.read_cohorts(spark, base_dir)
     sessions, assignments = repair_logs(
         spark, base_dir, job_folder(spark, f"reparacion/{input_key(base_dir)}"))
 
     def scores(sessions: DataFrame, assignments: DataFrame, name: str) -> DataFrame:
-        return M.build_monitoring(spark, roster, sessions, assignments, labels, calendar).select(
+        return M.build_monitoring(
+            roster, T.in_cohorts(sessions, cohorts), T.in_cohorts(assignments, cohorts), cohorts, calendar).select(
             "cohorte", "id", F.col("complecion_min").alias(name))
     clean = F.col("tabla") == CLEAN
     before = scores(T.read_sessions(spark, base_dir), T.read_assignments(spark, base_dir), "puntaje_original")

@@ -103,12 +103,12 @@ def daily_active_students(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def inactive_students(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sparse cohort: roster students with no row at all in either log."""
-    labels = T.calendar_labels(spark, base_dir, SPARSE)
+    cohorts = T.listed_cohorts(spark, base_dir, SPARSE)
     roster = T.read_roster(spark, base_dir)
     active = (sparse_events(spark, base_dir)
               .where(F.col("estudiante_id").isNotNull())
               .select("cohorte", F.col("estudiante_id").alias("id")).distinct())
-    return (M.roster_by_cohort(roster.select("id", "email"), labels)
+    return (M.roster_by_cohort(roster.select("id", "email"), cohorts)
             .join(active, ["cohorte", "id"], "left_anti")
             .select("cohorte", "id", "email"))
 
@@ -198,9 +198,9 @@ def session_retention_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 def _per_roster_student(spark: SparkSession, base_dir: str, per_student: DataFrame
                         ) -> DataFrame:
     """Left-join per-student values onto every sparse cohort x roster student."""
-    labels = T.calendar_labels(spark, base_dir, SPARSE)
+    cohorts = T.listed_cohorts(spark, base_dir, SPARSE)
     roster = T.read_roster(spark, base_dir)
-    return M.roster_by_cohort(roster.select("id"), labels).join(
+    return M.roster_by_cohort(roster.select("id"), cohorts).join(
         per_student, ["cohorte", "id"], "left")
 
 

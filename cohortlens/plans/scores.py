@@ -11,7 +11,7 @@ from cohortlens.functions import expressions as X
 from cohortlens.functions import text
 from cohortlens.operators import cells as C
 from cohortlens.operators import monitoring as M
-from cohortlens.plans.monitoring import DEFAULT_CUTOFF, monitoring_table_cohorts
+from cohortlens.plans.monitoring import DEFAULT_CUTOFF, monitoring_table_cohorts, sparse_logs
 from cohortlens.plans.programme import cohort_item_calendar
 from cohortlens.session import input_key, job_folder
 from cohortlens.sources import outputs
@@ -28,6 +28,8 @@ CHANGE_CUTOFFS = (date(2025, 10, 20), date(2025, 11, 17))
 # Weekly snapshots: every Monday in this range, inclusive.
 WEEKLY_FIRST = date(2025, 9, 1)
 WEEKLY_LAST = date(2025, 12, 22)
+# Cutoffs that are written together: a stopped run loses at most these.
+SNAPSHOT_GROUP = 6
 
 
 def lowest_scores_top_k(spark: SparkSession, base_dir: str, k: int = FOLLOW_UP) -> DataFrame:
@@ -94,22 +96,20 @@ def pending_reminders(spark: SparkSession, base_dir: str, cutoff: date = DEFAULT
 def pending_reminders_due(spark: SparkSession, base_dir: str, cutoff: date = DEFAULT_CUTOFF
                           ) -> DataFrame:
     """Reminders of what students owe: planned items whose window closed before the cutoff."""
-    labels = T.calendar_labels(spark, base_dir, SPARSE)
-    wanted = F.col("cohorte").isin(labels)
-    closed = cohort_item_calendar(spark, base_dir).where(
-        wanted & X.before_cutoff("ventana_fin", cutoff))
+    cohorts = T.listed_cohorts(spark, base_dir, SPARSE)
+    closed = T.in_cohorts(cohort_item_calendar(spark, base_dir), cohorts).where(
+        X.before_cutoff("ventana_fin", cutoff))
 
     def due(kind: str) -> Column:
         return F.array_sort(F.collect_list(F.when(F.col("tipo_item") == kind, F.col("item_num"))))
     # one row per cohort with a due item
     items = F.broadcast(closed.groupBy("cohorte").agg(due("sesion").alias("s"), due("trabajo").alias("t")))
-    before = wanted & X.before_cutoff("timestamp", cutoff)
-    attended = C.session_student_stats(C.session_cell_stats(T.read_sessions(spark, base_dir).where(before)))
-    delivered = C.assignment_student_stats(
-        C.assignment_cell_stats(T.read_assignments(spark, base_dir).where(before)))
+    sessions, assignments = sparse_logs(spark, base_dir, cohorts, cutoff)
+    attended = C.session_student_stats(C.session_cell_stats(sessions))
+    delivered = C.assignment_student_stats(C.assignment_cell_stats(assignments))
     none = F.array().cast("array<int>")
     return _reminders(
-        M.roster_by_cohort(T.read_roster(spark, base_dir).select("id", "email"), labels)
+        M.roster_by_cohort(T.read_roster(spark, base_dir).select("id", "email"), cohorts)
         .join(items, "cohorte")
         .join(attended.select("cohorte", "id", "atendidas"), ["cohorte", "id"], "left")
         .join(delivered.select("cohorte", "id", "celdas_trabajo"), ["cohorte", "id"], "left")
@@ -139,9 +139,9 @@ def outcomes_by_intake_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     questions = ["pregunta_1", "pregunta_3"]
     # the monitoring table leaves out columns named as questions
     roster = T.read_roster(spark, base_dir).withColumnsRenamed({q: f"en_{q}" for q in questions})
-    table = M.build_monitoring(
-        spark, roster, T.read_sessions(spark, base_dir), T.read_assignments(spark, base_dir),
-        T.calendar_labels(spark, base_dir, SPARSE), T.read_cohorts(spark, base_dir))
+    cohorts = T.listed_cohorts(spark, base_dir, SPARSE)
+    table = M.build_monitoring(roster, *sparse_logs(spark, base_dir, cohorts), cohorts,
+                               T.read_cohorts(spark, base_dir))
     answers = F.array(*[F.struct(F.lit(q).alias("pregunta"),
                                  F.col(f"en_{q}").cast("string").alias("respuesta")) for q in questions])
     active = F.coalesce("sesiones_asistidas", "trabajos_entregados").isNotNull()
@@ -162,12 +162,11 @@ def planned_progress(spark: SparkSession, base_dir: str, cutoffs: list[date]) ->
     before it.
     """
     cohorts = T.read_cohorts(spark, base_dir).where(F.col("convencion") == SPARSE)
-    labels = T.calendar_labels(spark, base_dir, SPARSE)
     roster = T.read_roster(spark, base_dir)
     calendar = F.broadcast(cohorts.select("cohorte", "n_sesiones", "n_trabajos"))
 
-    s_cells = C.session_cell_stats(T.read_sessions(spark, base_dir).where(
-        F.col("estudiante_id").isNotNull() & F.col("cohorte").isin(*labels)))
+    sessions, assignments = sparse_logs(spark, base_dir, cohorts)
+    s_cells = C.session_cell_stats(sessions.where(F.col("estudiante_id").isNotNull()))
     s_first = (s_cells.join(calendar, "cohorte")
                .where((F.col(C.SESSION_ITEM) >= 1)
                       & (F.col(C.SESSION_ITEM) <= F.col("n_sesiones"))
@@ -175,9 +174,8 @@ def planned_progress(spark: SparkSession, base_dir: str, cutoffs: list[date]) ->
                       & F.col("primera.ts").isNotNull())
                .groupBy("cohorte", F.col("estudiante_id").alias("id"))
                .agg(F.collect_list("primera.ts").alias("s_ts")))
-    t_cells = (T.read_assignments(spark, base_dir)
-               .where(F.col("estudiante_id").isNotNull() & F.col("cohorte").isin(*labels)
-                      & F.col("timestamp").isNotNull())
+    t_cells = (assignments
+               .where(F.col("estudiante_id").isNotNull() & F.col("timestamp").isNotNull())
                .groupBy("cohorte", "estudiante_id", C.ASSIGNMENT_ITEM)
                .agg(F.min("timestamp").alias("ts")))
     t_first = (t_cells.join(calendar, "cohorte")
@@ -187,7 +185,7 @@ def planned_progress(spark: SparkSession, base_dir: str, cutoffs: list[date]) ->
                .agg(F.collect_list("ts").alias("t_ts")))
 
     cut_points = F.array(*[F.lit(c).cast("date") for c in cutoffs])
-    base = (M.roster_by_cohort(roster.select("id", "encuesta_inicial", "encuesta_final"), labels)
+    base = (M.roster_by_cohort(roster.select("id", "encuesta_inicial", "encuesta_final"), cohorts)
             .join(calendar, "cohorte")
             .join(s_first, ["cohorte", "id"], "left")
             .join(t_first, ["cohorte", "id"], "left")
@@ -238,13 +236,16 @@ def write_weekly_snapshots(spark: SparkSession, base_dir: str, table_dir: str,
                            cutoffs: list[date]) -> None:
     """Write the snapshot rows of the cutoffs, resuming an unfinished table.
 
-    While cutoffs are missing from the table, only those are written: an
-    earlier run was stopped. Once it has them all, every cutoff is computed
-    anew and replaces its rows, as late events change past weeks too.
+    Cutoffs are written in groups of ``SNAPSHOT_GROUP``, each of which reads the
+    logs once. While cutoffs are missing from the table, only those are
+    written: an earlier run was stopped. Once it has them all, every cutoff is
+    computed anew and replaces its rows, as late events change past weeks too.
     """
     done = outputs.part_versions(spark, table_dir)
     pending = [c for c in cutoffs if f"p-{c}" not in done] or cutoffs
-    outputs.write_parts(planned_progress(spark, base_dir, pending), table_dir, "corte", pending)
+    for at in range(0, len(pending), SNAPSHOT_GROUP):
+        group = pending[at:at + SNAPSHOT_GROUP]
+        outputs.write_parts(planned_progress(spark, base_dir, group), table_dir, "corte", group)
 
 
 def read_weekly_snapshots(spark: SparkSession, table_dir: str) -> DataFrame:

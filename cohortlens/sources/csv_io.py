@@ -15,8 +15,11 @@ are labelled from the file name (no loop over files on the driver).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlens.functions import expressions as X
 from cohortlens.functions.frames import literal_rows
@@ -29,7 +32,8 @@ SESSION_STEM = "sesiones"
 ASSIGNMENT_STEM = "trabajos"
 STAGE_PREFIX = "momento_2_"
 BASE_LABEL, BASE_STAGE_LABEL = "base", "momento_2_final"
-
+# A log that Spark wrote for all cohorts at once lies in folders named archivo=<stem>_<label>.csv.
+FILE_COLUMN = "archivo"
 
 # Quotes are doubled, spaces and times written as they are. An empty field is
 # null and a quoted empty one is empty text, so no text at all stands for null on reading.
@@ -38,109 +42,121 @@ WRITE_OPTIONS = {"header": "true", "escape": '"', "timestampNTZFormat": "yyyy-MM
 READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\0"}
 
 
-def typed(df: DataFrame, schema) -> DataFrame:
-    """Select the schema's columns from text columns and cast them (missing ones are null)."""
-    present = set(df.columns)
-    return df.select(*[
-        (F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType)
-        .alias(f.name) for f in schema.fields])
+def spanning_files(spark: SparkSession, path: str) -> list[str]:
+    """The files in which some value spans lines: a line there has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return [row[0] for row in spark.read.text(path).where(quotes % 2 == 1)
+            .select("_metadata.file_path").distinct().collect()]
 
 
-def read_csv(spark: SparkSession, path: str, schema, multiline: bool = False) -> DataFrame:
-    """A headed CSV file (or glob) with the declared schema; extra columns are ignored.
+def read_csv(spark: SparkSession, path: str, schema, *more: Column) -> DataFrame:
+    """Headed CSV files (a path or glob) with the declared schema; extra columns are ignored.
 
-    ``multiline`` allows quoted values spanning lines (free-text answers);
-    such files are read whole by one task each, so logs, whose fields are
-    single-line, are read without it and split freely.
+    Files are split over many tasks. Only those with a value that spans lines,
+    such as free-text answers, must be read by one task each; a pass over the
+    text finds them first. ``more`` are further columns to select.
     """
-    raw = spark.read.options(**READ_OPTIONS, multiLine=multiline).csv(path)
-    return typed(raw, schema)
+    spanning = spanning_files(spark, path)
+    parts = []
+    for whole in (False, True) if spanning else (False,):
+        raw = spark.read.options(**READ_OPTIONS, multiLine=whole).csv(path)
+        if spanning:
+            raw = raw.where(F.col("_metadata.file_path").isin(spanning) == whole)
+        present = set(raw.columns)
+        parts.append(raw.select(*[
+            (F.col(f"`{field.name}`") if field.name in present else F.lit(None)).cast(field.dataType)
+            .alias(field.name) for field in schema.fields], *more))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def read_roster_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The roster export; its free-text answers may span lines."""
-    return read_csv(spark, f"{folder.rstrip('/')}/estudiantes.csv", schemas.ROSTER,
-                    multiline=True)
+    """The roster export."""
+    return read_csv(spark, f"{folder.rstrip('/')}/estudiantes.csv", schemas.ROSTER)
+
+
+def _log_glob(folder: str, stem: str) -> str:
+    return f"{folder.rstrip('/')}/{{,{FILE_COLUMN}=}}{stem}_*.csv"
+
 
+def _file_label(stem: str) -> Column:
+    """The cohort label in the name of the file that a row comes from.
 
-def _labelled_log(spark: SparkSession, folder: str, stem: str, schema, multiline: bool) -> DataFrame:
+    Paths are percent-encoded there, and the names of folders that Spark
+    partitioned a log by once more.
+    """
+    def decoded(name: Column) -> Column:
+        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    path = F.col("_metadata.file_path")
+    plain, dealt = (F.regexp_extract(path, rf"/{prefix}{stem}_([^/]+?)\.csv(?:/[^/]*)?$", 1)
+                    for prefix in ("", f"{FILE_COLUMN}="))
+    return F.when(dealt != "", decoded(decoded(dealt))).otherwise(decoded(plain))
+
+
+def _labelled_log(spark: SparkSession, folder: str, stem: str, schema) -> DataFrame:
     """Every ``<stem>_<label>.csv`` of the folder, with ``archivo`` = the label in the name.
 
     A name may also be a folder of part files written by Spark.
     """
-    raw = (spark.read.options(**READ_OPTIONS, multiLine=multiline)
-           .csv(f"{folder.rstrip('/')}/{stem}_*.csv")
-           .withColumn("archivo", F.regexp_extract(
-               F.col("_metadata.file_path"), _label_pattern(stem), 1)))
-    fields = [f for f in schema.fields if f.name != "cohorte"]
-    present = set(raw.columns)
-    return raw.select(
-        *[(F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType)
-          .alias(f.name) for f in fields], "archivo")
+    fields = StructType([field for field in schema.fields if field.name != "cohorte"])
+    return read_csv(spark, _log_glob(folder, stem), fields, _file_label(stem).alias("archivo"))
 
 
-def cohort_files(spark: SparkSession, folder: str, labels: list[str]) -> dict[str, str]:
-    """The label in the file names that each cohort is read from, without the skipped cohorts.
+def cohort_files(spark: SparkSession, folder: str, cohorts: DataFrame) -> DataFrame:
+    """``cohorts`` and the label in the file names that each is read from (``archivo``).
 
     A cohort uses its own pair of files, else the pair of its last progress
-    stage, else it is skipped. Only file names are read.
+    stage, else it is left out. Only file names are read.
     """
-    def present(stem: str) -> set[str]:
-        names = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/{stem}_*.csv").select(
-            F.regexp_extract("path", _label_pattern(stem), 1)).distinct()
-        return {row[0] for row in names.collect()}
-    both = present(SESSION_STEM) & present(ASSIGNMENT_STEM)
-    found = {}
-    for label in labels:
-        stage = BASE_STAGE_LABEL if label == BASE_LABEL else STAGE_PREFIX + label
-        if label in both or stage in both:
-            found[label] = label if label in both else stage
-    return found
-
-
-def _label_pattern(stem: str) -> str:
-    return rf"/{stem}_([^/]+?)\.csv(?:/[^/]*)?$"
-
-
-def read_cohort_logs(spark: SparkSession, folder: str, labels: list[str],
-                     dense: list[str] | None = None, multiline: bool = False
-                     ) -> tuple[DataFrame, DataFrame]:
-    """Session and assignment logs of the given cohorts from an export folder.
-
-    Each row gets ``cohorte`` from the file it came from, resolved by
-    :func:`cohort_files`; the result has the sparse-log schemas.
-    Stage files and those of the ``dense`` cohorts hold a row per student and
-    item, so their absences and non-deliveries are left out. ``multiline``
-    is as in :func:`read_csv`.
+    def present(stem: str) -> DataFrame:
+        files = spark.read.format("binaryFile").load(_log_glob(folder, stem))
+        return files.select(_file_label(stem).alias("archivo")).distinct()
+    both = F.broadcast(present(SESSION_STEM).join(present(ASSIGNMENT_STEM), "archivo"))
+    stage = F.when(F.col("cohorte") == BASE_LABEL, BASE_STAGE_LABEL).otherwise(
+        F.concat(F.lit(STAGE_PREFIX), "cohorte"))
+    names = cohorts.select("*", F.posexplode(F.array("cohorte", stage)).alias("_orden", "archivo"))
+    return names.join(both, "archivo").groupBy(*cohorts.columns).agg(
+        F.min_by("archivo", "_orden").alias("archivo"))
+
+
+def named_cohorts(spark: SparkSession, labels: list[str], dense: Iterable[str] = ()) -> DataFrame:
+    """Cohorts to read from exports: ``cohorte``, and ``densa`` if its logs hold absences too."""
+    return literal_rows(spark, [(label, label in dense) for label in labels],
+                        [("cohorte", "string"), ("densa", "boolean")])
+
+
+def read_cohort_logs(spark: SparkSession, folder: str, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Session and assignment logs of cohorts from an export folder.
+
+    ``files`` are :func:`cohort_files` of :func:`named_cohorts`; each row gets
+    ``cohorte`` from the file it came from, and the result has the sparse-log
+    schemas. Stage files and those of dense cohorts hold a row per student and
+    item, so their absences and non-deliveries are left out.
     """
-    sessions = _labelled_log(spark, folder, SESSION_STEM, schemas.SESSION_LOG, multiline)
-    assignments = _labelled_log(spark, folder, ASSIGNMENT_STEM, schemas.ASSIGNMENT_LOG, multiline)
-    files = F.broadcast(literal_rows(spark, list(cohort_files(spark, folder, labels).items()),
-                                     [("cohorte", "string"), ("archivo", "string")]))
-    sparse = (F.col("archivo") == F.col("cohorte")) & ~F.col("cohorte").isin(dense or [])
-    s = (sessions.join(files, "archivo").where(sparse | (F.col("tipo_asistencia") != X.ABSENT))
-         .select(*schemas.SESSION_LOG.fieldNames()))
-    t = (assignments.join(files, "archivo").where(sparse | F.col("entregado"))
-         .select(*schemas.ASSIGNMENT_LOG.fieldNames()))
-    return s, t
+    sparse = (F.col("archivo") == F.col("cohorte")) & ~F.col("densa")
+    found = []
+    for stem, schema, positive in ((SESSION_STEM, schemas.SESSION_LOG, F.col("tipo_asistencia") != X.ABSENT),
+                                   (ASSIGNMENT_STEM, schemas.ASSIGNMENT_LOG, F.col("entregado"))):
+        log = _labelled_log(spark, folder, stem, schema).join(F.broadcast(files), "archivo")
+        found.append(log.where(sparse | positive).select(*schema.fieldNames()))
+    return tuple(found)
 
 
 def write_csv_exports(spark: SparkSession, base_dir: str, folder: str) -> None:
     """Write a table folder as CSV exports: the roster, and two logs per cohort of the calendar.
 
-    Each export is a folder of headed part files, named as a single file
-    would be. A log without rows of a cohort gives no file.
+    All cohorts of a log are written in one pass. Each export is a folder of
+    headed part files, named after its cohort. A log without rows of a cohort
+    gives none.
     """
     T.read_table(spark, base_dir, "estudiantes").write.options(**WRITE_OPTIONS).csv(
         f"{folder}/estudiantes.csv")
     for convention, names in ((schemas.SPARSE, ("sesiones", "trabajos")),
                               (schemas.DENSE, ("sesiones_densas", "trabajos_densos"))):
-        labels = T.calendar_labels(spark, base_dir, convention)
+        cohorts = T.listed_cohorts(spark, base_dir, convention)
         for stem, name in zip((SESSION_STEM, ASSIGNMENT_STEM), names):
-            log = T.read_table(spark, base_dir, name).where(F.col("cohorte").isin(labels))
-            for row in log.select("cohorte").distinct().collect():
-                log.where(F.col("cohorte") == row[0]).write.options(**WRITE_OPTIONS).csv(
-                    f"{folder}/{stem}_{row[0]}.csv")
+            log = T.in_cohorts(T.read_table(spark, base_dir, name), cohorts)
+            (log.withColumn(FILE_COLUMN, F.concat(F.lit(f"{stem}_"), "cohorte", F.lit(".csv")))
+             .write.mode("append").partitionBy(FILE_COLUMN).options(**WRITE_OPTIONS).csv(folder))
 
 
 def csv_export_to_tables(spark: SparkSession, folder: str, calendar: DataFrame, out_dir: str) -> None:
@@ -153,14 +169,14 @@ def csv_export_to_tables(spark: SparkSession, folder: str, calendar: DataFrame,
     def written(table: DataFrame, name: str) -> None:
         table.write.mode("errorifexists").parquet(T.table_path(out_dir, name))
 
+    def files(convention: str) -> DataFrame:
+        return cohort_files(spark, folder, T.calendar_cohorts(calendar, convention).withColumn("densa", F.lit(False)))
+
     written(read_roster_csv(spark, folder), "estudiantes")
     written(calendar.select(*schemas.COHORTS.fieldNames()), "cohortes")
-    sparse = T.cohort_labels(calendar, schemas.SPARSE)
-    for log, name in zip(read_cohort_logs(spark, folder, sparse, multiline=True), ("sesiones", "trabajos")):
+    for log, name in zip(read_cohort_logs(spark, folder, files(schemas.SPARSE)), ("sesiones", "trabajos")):
         written(log, name)
-    found = cohort_files(spark, folder, T.cohort_labels(calendar, schemas.DENSE))
-    files = F.broadcast(literal_rows(spark, list(found.items()), [("cohorte", "string"), ("archivo", "string")]))
+    dense = F.broadcast(files(schemas.DENSE))
     for stem, name in ((SESSION_STEM, "sesiones_densas"), (ASSIGNMENT_STEM, "trabajos_densos")):
         schema = T.TABLE_SCHEMAS[name]
-        log = _labelled_log(spark, folder, stem, schema, multiline=True).join(files, "archivo")
-        written(log.select(*schema.fieldNames()), name)
+        written(_labelled_log(spark, folder, stem, schema).join(dense, "archivo").select(*schema.fieldNames()), name)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlens.functions.frames import literal_rows
+from cohortlens.session import job_folder
 
 COMMITS = "_commits"
 PARTS = "_parts"
@@ -35,16 +36,33 @@ def commit(spark: SparkSession, table_dir: str, version: str) -> None:
         "append").json(f"{table_dir}/{COMMITS}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table once and read it back, for plans that use it several times."""
+    path = f"{job_folder(df.sparkSession, 'intermedias')}/{name}-{new_version()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet",
                   partition_by: list[str] | None = None, **options) -> str:
     """Write ``df`` as a new version of the output at ``table_dir``; return its path."""
+    return write_layouts(df.sparkSession, [df], table_dir, fmt, partition_by, **options)
+
+
+def write_layouts(spark: SparkSession, tables: list[DataFrame], table_dir: str, fmt: str = "parquet",
+                  partition_by: list[str] | None = None, **options) -> str:
+    """Write tables of different columns as one new version; return its path.
+
+    They must differ in their partitions, so that every file is of one layout.
+    """
     version = new_version()
     path = f"{table_dir}/{version}"
-    writer = df.write.mode("errorifexists").format(fmt).options(**options)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    commit(df.sparkSession, table_dir, version)
+    for table in tables:
+        writer = table.write.mode("append").format(fmt).options(**options)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(path)
+    commit(spark, table_dir, version)
     return path
 
 

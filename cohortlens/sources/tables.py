@@ -86,15 +86,22 @@ def read_dense_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "trabajos_densos")
 
 
-def cohort_labels(cohorts: DataFrame, convention: str | None = None) -> list[str]:
-    """Labels of the cohort calendar (one row per cohort), optionally of one convention, sorted."""
+def calendar_cohorts(cohorts: DataFrame, convention: str | None = None) -> DataFrame:
+    """The labels of a cohort calendar (``cohorte``), optionally of one convention, each once."""
     if convention is not None:
         cohorts = cohorts.where(F.col("convencion") == convention)
-    rows = cohorts.where(F.col("cohorte").isNotNull()).select("cohorte").distinct().collect()
-    return sorted(row["cohorte"] for row in rows)
+    return cohorts.where(F.col("cohorte").isNotNull()).select("cohorte").distinct()
 
 
-def calendar_labels(spark: SparkSession, base_dir: str, convention: str | None = None
-                    ) -> list[str]:
-    """:func:`cohort_labels` of a folder's calendar as it is now."""
-    return cohort_labels(read_cohorts(spark, base_dir), convention)
+def listed_cohorts(spark: SparkSession, base_dir: str, convention: str | None = None) -> DataFrame:
+    """:func:`calendar_cohorts` of a folder's calendar."""
+    return calendar_cohorts(read_cohorts(spark, base_dir), convention)
+
+
+def in_cohorts(log: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """The rows of a log that belong to the cohorts.
+
+    The labels are broadcast, one row per cohort of the calendar. Where a log
+    is partitioned by cohort, the scan leaves out the others' files.
+    """
+    return log.join(F.broadcast(cohorts.select("cohorte")), "cohorte", "left_semi").select(log.columns)

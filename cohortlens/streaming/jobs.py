@@ -218,9 +218,12 @@ def monitoring_stream_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     The cells (first row, counts, time bounds) are kept as a table in one
     part per cohort. A batch merges its own cells into those of the cohorts
     it has rows of, and rebuilds the monitoring table of these cohorts only.
+    That includes cohorts that the calendar doesn't list yet; the calendar
+    decides only which are returned. When the roster has changed since the
+    last run, the tables of all cohorts are rebuilt from their cells.
     """
     state = _state_dir(spark, "monitoreo", base_dir)
-    labels = T.calendar_labels(spark, base_dir, SPARSE)
+    listed = T.listed_cohorts(spark, base_dir, SPARSE)
     roster = T.read_roster(spark, base_dir)
     rows = _both_logs(spark, base_dir)
     cell_schema = _cells(rows).schema
@@ -231,11 +234,10 @@ def monitoring_stream_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
         s_cells = cells.where(F.col("log") == "s").withColumnRenamed("item", C.SESSION_ITEM)
         a_cells = cells.where(F.col("log") == "t").withColumnRenamed("item", C.ASSIGNMENT_ITEM)
         if totals is None:
-            totals = M.inferred_rows(spark, s_cells, a_cells)
-        return M.monitoring_from_cells(spark, roster, s_cells, a_cells, cohorts, totals)
+            totals = M.inferred_rows(s_cells, a_cells)
+        return M.monitoring_from_cells(roster, s_cells, a_cells, M.cohort_frame(spark, cohorts), totals)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.where(F.col("cohorte").isin(labels))
         changed = [row[0] for row in batch.select("cohorte").distinct().collect()]
         before = outputs.read_parts(spark, f"{state}/celdas", cell_schema, before=batch_id)
         merged = before.where(F.col("cohorte").isin(changed)).unionByName(_cells(batch)).groupBy(*CELL).agg(
@@ -245,13 +247,17 @@ def monitoring_stream_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
         outputs.write_parts(table_of(changed), f"{state}/tabla", "cohorte", changed, batch_id)
 
     _run_available(rows.writeStream.foreachBatch(publish), f"{state}/checkpoint")
+    content = roster.select(F.count(F.lit(1)).alias("filas"), F.bit_xor(F.xxhash64(*roster.columns)).alias("suma"))
+    seen = outputs.latest_version(spark, f"{state}/lista")
+    same = seen is not None and spark.read.schema(content.schema).parquet(seen).first() == content.first()
     done = outputs.part_versions(spark, f"{state}/tabla")
-    silent = [label for label in labels if f"p-{label}" not in done]
-    if silent:
-        outputs.write_parts(table_of(silent), f"{state}/tabla", "cohorte", silent)
+    stale = [row[0] for row in listed.collect() if not same or f"p-{row[0]}" not in done]
+    if stale:
+        outputs.write_parts(table_of(stale), f"{state}/tabla", "cohorte", stale)
+    if not same:
+        outputs.write_version(content, f"{state}/lista")
     no_totals = literal_rows(spark, [], [("cohorte", "string"), ("n_sesiones", "int"), ("n_trabajos", "int")])
-    return outputs.read_parts(spark, f"{state}/tabla", table_of(labels, no_totals).schema).where(
-        F.col("cohorte").isin(labels))
+    return T.in_cohorts(outputs.read_parts(spark, f"{state}/tabla", table_of([], no_totals).schema), listed)
 
 
 def stream_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -46,8 +46,9 @@ def test_cohort_files_with_fallback_and_skip(spark, scratch):
     write(os.path.join(scratch, "sesiones_pesimista.csv"),
           "evento_id,estudiante_id,sesion_num,tipo_asistencia,timestamp\n"
           "e1,1,1,EN VIVO,2024-02-05T09:00:00\n")
-    sessions, assignments = csv_io.read_cohort_logs(
-        spark, scratch, ["base", "optimista", "pesimista", "ordenado"])
+    files = csv_io.cohort_files(spark, scratch, csv_io.named_cohorts(
+        spark, ["base", "optimista", "pesimista", "ordenado"]))
+    sessions, assignments = csv_io.read_cohort_logs(spark, scratch, files)
     got = {(r["cohorte"], r["evento_id"]): r for r in sessions.collect()}
     assert set(got) == {("optimista", "a1"), ("optimista", "a2"), ("base", "c1")}
     assert got[("optimista", "a2")]["timestamp"] == dt.datetime(2024, 2, 12, 10, 0, 0, 500000)
@@ -72,7 +73,8 @@ def test_parquet_to_csv_round_trip(spark, data_root, scratch):
              .option("ignoreLeadingWhiteSpace", "false")
              .option("ignoreTrailingWhiteSpace", "false")
              .csv(f"{scratch}/{stem}_{label}.csv"))
-    sessions, assignments = csv_io.read_cohort_logs(spark, scratch, labels)
+    files = csv_io.cohort_files(spark, scratch, csv_io.named_cohorts(spark, labels))
+    sessions, assignments = csv_io.read_cohort_logs(spark, scratch, files)
     assert rows_of(sessions) == rows_of(T.read_sessions(spark, folder).where(
         F.col("cohorte").isin(*labels)))
     assert rows_of(assignments) == rows_of(T.read_assignments(spark, folder).where(
@@ -97,6 +99,50 @@ def test_text_survives_the_export(spark, scratch):
     assert [row["pregunta_2"] for row in read] == answers
 
 
+LABELS = ["otoño 2025", "100% + uno", "a%41b", "niño's #1", "2024"]
+
+
+def test_labels_of_any_text_keep_their_events(spark, scratch):
+    """Single files and folders that Spark dealt a log into are both found by their labels."""
+    for i, label in enumerate(LABELS):
+        write(os.path.join(scratch, f"sesiones_{label}.csv"),
+              f"evento_id,estudiante_id,sesion_num,tipo_asistencia,timestamp\ns{i},1,1,EN VIVO,2024-02-05T09:00:00\n")
+        write(os.path.join(scratch, f"trabajos_{label}.csv"),
+              f"evento_id,estudiante_id,trabajo_num,entregado,timestamp\nt{i},1,1,true,2024-02-05T09:00:00\n")
+    both = csv_io.read_cohort_logs(spark, scratch, csv_io.cohort_files(
+        spark, scratch, csv_io.named_cohorts(spark, LABELS)))
+    for log in both:
+        assert {int(row["evento_id"][1:]): row["cohorte"] for row in log.collect()} == dict(enumerate(LABELS))
+    for name, log in zip(("sesiones", "trabajos"), both):
+        log.write.parquet(f"{scratch}/tables/{name}.parquet")
+    tables = f"{scratch}/tables"
+    for log, name in zip(both, ("sesiones_densas", "trabajos_densos")):
+        log.limit(0).write.parquet(f"{tables}/{name}.parquet")
+    spark.createDataFrame([(label, "positivos") for label in LABELS], "cohorte string, convencion string").write.parquet(
+        f"{tables}/cohortes.parquet")
+    spark.createDataFrame([(1, "Ana", 1, 0)], "id long, name string, encuesta_inicial int, encuesta_final int").write.parquet(
+        f"{tables}/estudiantes.parquet")
+    table = exports.monitoring_from_csv_exports(spark, tables)
+    assert sorted((row["cohorte"], row["complecion_min"]) for row in table.collect()) == sorted(
+        (label, 95.0) for label in LABELS)
+
+
+def test_only_files_with_inner_line_breaks_are_read_whole(spark, scratch):
+    """A large log is split over tasks, though another file of the folder has a value that spans lines."""
+    rows = "".join(f"e{i},{i},1,EN VIVO,2024-02-05T09:00:00\n" for i in range(20_000))
+    head = "evento_id,estudiante_id,sesion_num,tipo_asistencia,timestamp\n"
+    write(os.path.join(scratch, "sesiones_a.csv"), head + rows)
+    write(os.path.join(scratch, "sesiones_b.csv"), head + '"x\ny",1,1,"EN ""VIVO""",2024-02-05T09:00:00\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        log = csv_io.read_csv(spark, f"{scratch}/sesiones_*.csv", T.TABLE_SCHEMAS["sesiones"])
+        tasks = log.groupBy(F.spark_partition_id()).count().where("count > 1").count()
+        assert log.count() == 20_001 and tasks >= 8
+        assert log.where("estudiante_id = 1 and evento_id <> 'e1'").first()["evento_id"] == "x\ny"
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_tables_from_exports_equal_those_from_the_logs(spark, data_root):
     folder = f"{data_root}/odd"
     table = exports.monitoring_from_csv_exports(spark, folder)
@@ -115,11 +161,11 @@ def test_loads_follow_the_tables(spark, data_root, scratch):
     source = f"{data_root}/sf0.001"
     for name in ("cohortes", "estudiantes"):
         T.read_table(spark, source, name).write.parquet(f"{scratch}/{name}.parquet")
-    before = T.calendar_labels(spark, scratch)
+    before = [row[0] for row in T.listed_cohorts(spark, scratch).collect()]
     T.read_roster(spark, scratch)
     cohorts = T.read_cohorts(spark, source).limit(1).withColumn("cohorte", F.lit("nueva"))
     cohorts.write.mode("append").parquet(f"{scratch}/cohortes.parquet")
-    assert T.calendar_labels(spark, scratch) == sorted([*before, "nueva"])
+    assert sorted(row[0] for row in T.listed_cohorts(spark, scratch).collect()) == sorted([*before, "nueva"])
     T.read_table(spark, source, "estudiantes").limit(1).write.mode("append").parquet(
         f"{scratch}/estudiantes.parquet")
     with pytest.raises(T.RosterError):
@@ -136,6 +182,6 @@ def test_exports_become_a_table_folder_again(spark, data_root, scratch):
                        ("trabajos_densos", "completo")):
         want, got = T.read_table(spark, folder, name), T.read_table(spark, f"{scratch}/tables", name)
         if kind:
-            want = want.where(want.cohorte.isin(T.cohort_labels(calendar, kind)))
+            want = T.in_cohorts(want, T.calendar_cohorts(calendar, kind))
         assert got.count() == want.count() > 0
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

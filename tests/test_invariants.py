@@ -19,7 +19,7 @@ def cohorts_table(spark, sf001):
 
 def test_one_row_per_cohort_and_roster_student(spark, sf001, cohorts_table):
     roster = T.read_roster(spark, sf001).count()
-    sparse = len(P.sparse_cohort_labels(spark, sf001))
+    sparse = T.listed_cohorts(spark, sf001, "positivos").count()
     assert cohorts_table.count() == roster * sparse
     assert cohorts_table.select("cohorte", "id").distinct().count() == roster * sparse
 
@@ -59,9 +59,9 @@ def test_later_cutoff_never_lowers_progress(spark, sf001):
 def test_repartitioned_input_gives_the_same_table(spark, sf001):
     roster = T.read_roster(spark, sf001)
     s, t = T.read_sessions(spark, sf001), T.read_assignments(spark, sf001)
-    plain = M.build_monitoring(spark, roster, s, t, ["aurora"])
-    shuffled = M.build_monitoring(spark, roster.repartition(7), s.repartition(5, "evento_id"),
-                                  t.repartition(3), ["aurora"])
+    aurora = M.cohort_frame(spark, ["aurora"])
+    plain = M.build_monitoring(roster, s, t, aurora)
+    shuffled = M.build_monitoring(roster.repartition(7), s.repartition(5, "evento_id"), t.repartition(3), aurora)
     assert rows_of(plain) == rows_of(shuffled)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.functions import text
+from cohortlens.operators import cells as C
 from cohortlens.plans import exports as E
 from cohortlens.plans import history as H
 from cohortlens.plans import legacy as L
@@ -94,9 +96,41 @@ def test_weekly_snapshots_resume_and_replace(spark, sf001, scratch):
     assert rows_of(table) == rows_of(S.planned_progress(spark, sf001, cutoffs))
 
 
+def test_a_stopped_snapshot_run_resumes_with_the_missing_cutoffs(spark, data_root, scratch, monkeypatch):
+    folder, cutoffs, write = f"{data_root}/sf0.001", S.mondays(date(2025, 9, 1), date(2025, 10, 13)), outputs.write_parts
+    written = []
+
+    def stops_after_a_group(df, table_dir, column, values):
+        if len(written) == 1:
+            raise RuntimeError("stopped")
+        written.append(values)
+        write(df, table_dir, column, values)
+    monkeypatch.setattr(outputs, "write_parts", stops_after_a_group)
+    with pytest.raises(RuntimeError):
+        S.write_weekly_snapshots(spark, folder, scratch, cutoffs)
+    assert written == [cutoffs[:S.SNAPSHOT_GROUP]]
+    monkeypatch.setattr(outputs, "write_parts", lambda *args: (written.append(args[-1]), write(*args)))
+    S.write_weekly_snapshots(spark, folder, scratch, cutoffs)
+    assert written[1:] == [cutoffs[S.SNAPSHOT_GROUP:]]
+    assert rows_of(S.read_weekly_snapshots(spark, scratch)) == rows_of(S.planned_progress(spark, folder, cutoffs))
+
+
+def test_running_cohorts_do_not_train_the_risk_model(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    for name in ("estudiantes", "sesiones", "trabajos"):
+        T.read_table(spark, folder, name).write.parquet(f"{scratch}/{name}.parquet")
+    later = F.when(F.col("cohorte") == "delta", F.expr("fin + interval 90 days")).otherwise(F.col("fin"))
+    T.read_cohorts(spark, folder).withColumn("fin", later).write.parquet(f"{scratch}/cohortes.parquet")
+    parts = MO.dropout_risk_model(spark, scratch).groupBy("cohorte").agg(F.collect_set("conjunto")).collect()
+    parts = {cohort: set(found) for cohort, found in parts}
+    assert parts["delta"] == parts["estela"] == {"sin_resultado"}
+    assert parts["aurora"] == parts["cenit"] == {"entrenamiento", "prueba"}
+
+
 def test_export_round_trip(spark, sf001, scratch):
     report = {r["cohorte"]: r for r in E.export_monitoring(spark, sf001, scratch).collect()}
-    written = outputs.read_latest(spark, f"{scratch}/bm_aurora", fmt="csv", header="true")
+    path = outputs.latest_version(spark, f"{scratch}/bm")
+    written = spark.read.csv(f"{path}/cohorte=aurora", header=True)
     assert len(written.columns) == report["aurora"]["columnas"]
     assert written.count() == report["aurora"]["filas"]
     assert written.columns[:8] == ["id", "name", "username", "email", "encuesta_inicial",
@@ -114,7 +148,7 @@ def test_export_round_trip(spark, sf001, scratch):
 def test_export_rejects_a_malformed_cutoff_before_writing(spark, sf001, scratch):
     with pytest.raises(ValueError):
         E.export_monitoring(spark, sf001, scratch, cutoff_text="2025-13-40")
-    assert outputs.latest_version(spark, f"{scratch}/bm_aurora") is None
+    assert not os.listdir(scratch)
 
 
 def test_handle_rule_on_made_up_names(spark):
@@ -184,9 +218,9 @@ def test_legacy_export_layout(spark, sf001, scratch):
     report = {r["cohorte"]: r for r in E.export_legacy_monitoring(spark, sf001, scratch).collect()}
     items = {(r["cohorte"], r["tipo_item"]): r["items"]
              for r in L.legacy_item_lists(spark, sf001).collect()}
+    path = outputs.latest_version(spark, f"{scratch}/bm")
     for cohort, row in report.items():
-        written = outputs.read_latest(spark, f"{scratch}/bm_{cohort}", fmt="csv", header="true",
-                                      multiLine="true")
+        written = spark.read.csv(f"{path}/cohorte={cohort}", header=True, multiLine=True)
         sessions, assignments = items[(cohort, "sesion")], items[(cohort, "trabajo")]
         interleaved = ([f"sesion_{i}_{k}" for i in sessions for k in ("tipo", "timestamp")]
                        + [f"trabajo_{j}_{k}" for j in assignments
@@ -199,10 +233,28 @@ def test_legacy_export_layout(spark, sf001, scratch):
 def test_export_with_cutoff_names_outputs_by_cutoff(spark, sf001, scratch):
     report = E.export_monitoring(spark, sf001, scratch, cutoff_text="2025-10-20").collect()
     assert report
-    for row in report:
-        path = outputs.latest_version(spark, f"{scratch}/bm_{row['cohorte']}_2025-10-20")
-        assert path is not None
-        assert outputs.latest_version(spark, f"{scratch}/bm_{row['cohorte']}") is None
+    path = outputs.latest_version(spark, f"{scratch}/bm_2025-10-20")
+    found = spark.read.csv(path, header=True).select("cohorte").distinct().collect()
+    assert {row[0] for row in found} == {row["cohorte"] for row in report}
+    assert outputs.latest_version(spark, f"{scratch}/bm") is None
+
+
+def test_exports_keep_labels_that_look_like_numbers(spark, data_root, scratch):
+    """With cohorts 2024 and 2025 only, labels stay text and all item columns are written."""
+    calendar = T.read_cohorts(spark, f"{data_root}/sf0.001").where("convencion = 'positivos'")
+    first, second = [row[0] for row in calendar.join(
+        T.read_assignments(spark, f"{data_root}/sf0.001"), "cohorte", "left_semi").select("cohorte").take(2)]
+    renamed = F.when(F.col("cohorte") == first, "2024").when(F.col("cohorte") == second, "2025")
+    T.read_table(spark, f"{data_root}/sf0.001", "estudiantes").write.parquet(f"{scratch}/estudiantes.parquet")
+    for name in ("cohortes", "sesiones", "trabajos"):
+        (T.read_table(spark, f"{data_root}/sf0.001", name).withColumn("cohorte", renamed)
+         .where("cohorte is not null").write.parquet(f"{scratch}/{name}.parquet"))
+    report = E.export_monitoring(spark, scratch, f"{scratch}/out")
+    assert dict(report.dtypes)["cohorte"] == "string"
+    totals = {row[0]: row[1] + row[2] for row in C.inferred_totals(
+        T.read_sessions(spark, scratch), T.read_assignments(spark, scratch)).collect()}
+    assert {row["cohorte"]: row["columnas"] for row in report.collect()} == {
+        label: 17 + totals[label] for label in ("2024", "2025")}
 
 
 def test_validated_logs_add_up_and_stay_apart(spark, data_root):

@@ -89,6 +89,23 @@ def test_resume_after_new_files_arrive(spark, small, tmp_path):
         rows_of(P.monitoring_table_cohorts(spark, small))
 
 
+def test_refresh_follows_the_calendar_and_the_roster(spark, small, tmp_path):
+    """A cohort is added after its events, and a student later still, without new events."""
+    folder = str(tmp_path)
+    calendar, roster = T.read_cohorts(spark, small), T.read_table(spark, small, "estudiantes")
+    for name in ("sesiones", "trabajos"):
+        T.read_table(spark, small, name).write.parquet(T.table_path(folder, name))
+    calendar.where("cohorte <> 'aurora'").write.parquet(T.table_path(folder, "cohortes"))
+    roster.where("id % 5 > 0").write.parquet(T.table_path(folder, "estudiantes"))
+    assert S.monitoring_stream_refresh(spark, folder).where("cohorte = 'aurora'").isEmpty()
+    calendar.where("cohorte = 'aurora'").write.mode("append").parquet(T.table_path(folder, "cohortes"))
+    refreshed = S.monitoring_stream_refresh(spark, folder)
+    assert not refreshed.where("cohorte = 'aurora' and sesiones_asistidas > 0").isEmpty()
+    assert rows_of(refreshed) == rows_of(P.monitoring_table_cohorts(spark, folder))
+    roster.where("id % 5 = 0").write.mode("append").parquet(T.table_path(folder, "estudiantes"))
+    assert rows_of(S.monitoring_stream_refresh(spark, folder)) == rows_of(P.monitoring_table_cohorts(spark, small))
+
+
 def test_late_audit_does_not_depend_on_the_order_of_files(spark, small, tmp_path):
     """Later receipts are read first, so the watermarks of days already read rise afterwards."""
     receipts = T.read_receipts(spark, small)
