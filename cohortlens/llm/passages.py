@@ -1,4 +1,4 @@
-"""Substring dedup: passages that documents share, found by seeds at places that the text itself fixes."""
+"""Substring dedup: content-defined chunks, cut by a gear hash, find the passages that documents share."""
 
 from __future__ import annotations
 
@@ -13,8 +13,9 @@ from cohortlens.llm.tables import read_documents, stored
 
 # A passage counts from this many bytes on.
 LEAST_BYTES = 128
-# Seeds are chosen by the hash of their first bytes.
+# Bytes that the gear hash covers, and places of which at least one is a cut.
 HASHED = 16
+SPREAD = 40
 # Fewer equal bytes beside a passage are taken for chance.
 CHANCE_BYTES = 16
 GEAR = np.random.default_rng(20).integers(0, 1 << 32, 256, np.uint32)
@@ -22,75 +23,76 @@ GEAR = np.random.default_rng(20).integers(0, 1 << 32, 256, np.uint32)
 OUTSIDE = b"\xff"
 
 
-def seed_bytes(least_bytes: int) -> int:
-    """The length of a seed: longer ones mislead less often, shorter ones can lie farther apart."""
-    return max(least_bytes * 5 // 8, HASHED)
+def certain_bytes(least_bytes: int = LEAST_BYTES) -> int:
+    """The length from which a shared passage is always found, wherever it stands."""
+    return least_bytes + 4 * SPREAD + HASHED - 4
 
 
-def seed_starts(data: np.ndarray, least_bytes: int = LEAST_BYTES) -> np.ndarray:
-    """Where the seeds of a text's bytes start (winnowing).
+def chunk_cuts(data: np.ndarray) -> np.ndarray:
+    """Where the chunks of a text's bytes begin, and its end.
 
-    Of all the seeds that fit into ``least_bytes`` bytes, the one with the
-    lowest hash is chosen, for every place of those bytes. So two texts that
-    share as many bytes choose the same seed there.
+    The text is cut where the hash of the next ``HASHED`` bytes is the lowest
+    among ``SPREAD`` neighbouring places. So cuts depend on the nearby bytes
+    only, and come back at the same bytes after an insertion.
 
     The gear hash adds up a random number for each byte, shifted left once
     per step, so a byte falls out after ``HASHED`` steps of two bits.
     """
-    size = seed_bytes(least_bytes)
-    if len(data) < max(least_bytes, size):
-        return np.zeros(0, np.int64)
+    ends = [0, len(data)]
+    if len(data) < SPREAD + HASHED:
+        return np.array(ends)
     rolled, width = GEAR[data], 1
     while width < HASHED:
         older = np.zeros_like(rolled)
         older[width:] = rolled[:-width] << np.uint32(2 * width)
         rolled, width = rolled + older, 2 * width
-    hashes = rolled[HASHED - 1:len(data) - size + HASHED].astype(np.uint64)
-    lowest = hashes << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
-    window, width = max(least_bytes - size + 1, 1), 1
-    while width < window:
-        step = min(width, window - width)
+    hashes = rolled[HASHED - 1:].astype(np.uint64)
+    lowest, width = hashes << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64), 1
+    while width < SPREAD:
+        step = min(width, SPREAD - width)
         lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
-    starts = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    return starts[np.diff(starts, prepend=-1) != 0]
-
-
-def text_seeds(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
-    """The seeds of each text: ``doc_id, start, digest``, and ``again`` if an earlier one is equal."""
-    size = seed_bytes(least_bytes)
-
+    cuts = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return np.concatenate([ends[:1], cuts[(np.diff(cuts, prepend=0) != 0)], ends[1:]])
+
+
+def chunk_groups(data: bytes, least_bytes: int = LEAST_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, length and digest of each chunk with the following ones that make ``least_bytes``."""
+    cuts = chunk_cuts(np.frombuffer(data, np.uint8))
+    last = np.searchsorted(cuts, cuts + least_bytes)
+    starts = cuts[last < len(cuts)]
+    ends = cuts[last[last < len(cuts)]]
+    digests = np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())],
+                       np.uint64).view(np.int64)
+    # In a stretch that repeats itself, equal groups follow each other closely: one for each
+    # length of a group covers it.
+    fresh = np.append(True, digests[1:] != digests[:-1])[:len(digests)]
+    nth = (starts - starts[fresh][np.cumsum(fresh) - 1]) // least_bytes
+    kept = fresh | (np.diff(nth, prepend=0) != 0)
+    return starts[kept], (ends - starts)[kept], digests[kept]
+
+
+def text_chunks(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
+    """The chunk groups of each text: ``doc_id, start, length, digest``, and ``again`` if an earlier one is equal."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                row, start, digest, again = [], [], [], []
+                row, columns = [], []
                 for i, data in enumerate(part.column(1).to_pylist()):
-                    starts = seed_starts(np.frombuffer(data, np.uint8), least_bytes)
-                    digests = np.array([xxhash.xxh3_64_intdigest(data[a:a + size])
-                                        for a in starts.tolist()], np.uint64).view(np.int64)
-                    # In a stretch that repeats itself, equal seeds follow each other closely:
-                    # one for each length of a seed covers it.
-                    fresh = np.append(True, digests[1:] != digests[:-1])[:len(digests)]
-                    stretch = np.cumsum(fresh) - 1
-                    nth = (starts - starts[fresh][stretch]) // size
-                    kept = fresh | (np.diff(nth, prepend=0) != 0)
-                    starts, digests = starts[kept], digests[kept]
+                    starts, lengths, digests = chunk_groups(data, least_bytes)
                     repeated = np.ones(len(digests), bool)
                     repeated[np.unique(digests, return_index=True)[1]] = False
                     row.append(np.full(len(starts), i))
-                    start.append(starts)
-                    digest.append(digests)
-                    again.append(repeated)
+                    columns.append((starts.astype(np.int32), lengths.astype(np.int32), digests, repeated))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(np.concatenate(row))),
-                     pa.array(np.concatenate(start).astype(np.int32)),
-                     pa.array(np.concatenate(digest)), pa.array(np.concatenate(again))],
-                    ["doc_id", "start", "digest", "again"])
+                     *(pa.array(np.concatenate(column)) for column in zip(*columns))],
+                    ["doc_id", "start", "length", "digest", "again"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (docs.where(F.octet_length("text") >= least_bytes)
             .select("doc_id", F.col("text").cast("binary"))
-            .mapInArrow(run, f"doc_id {kind}, start int, digest long, again boolean"))
+            .mapInArrow(run, f"doc_id {kind}, start int, length int, digest long, again boolean"))
 
 
 def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES, id_col: str = "doc_id",
@@ -103,19 +105,20 @@ def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES, id_col: s
     another; of documents that hold nearly the same one, the smallest id
     counts. Null and empty texts have none. Repeated rows of one id count once.
 
-    Each seed is looked up in the smallest id that holds it. So a passage is
-    missed if for each of its seeds a still smaller id holds that seed, but
-    less than ``least_bytes`` of the text around it.
+    Chunks are looked up by the digest of as many as make ``least_bytes``, in
+    the smallest id that holds them. As each such group is a passage by itself,
+    none is missed because a smaller id holds a part only. A passage of
+    :func:`certain_bytes` has a whole group wherever it stands, so it is always
+    found; a shorter one may lie between the cuts.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    seeds = text_seeds(texts, least_bytes)
-    shared = stored(seeds.groupBy("digest")
+    groups = text_chunks(texts, least_bytes)
+    shared = stored(groups.groupBy("digest")
                     .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"),
                          F.min_by("start", F.when(~F.col("again"), F.col("doc_id"))).alias("first_start"))
-                    .where("first_doc_id < last").drop("last"), "shared-seeds")
-    later = (seeds.join(shared, "digest").where(F.col("doc_id") > F.col("first_doc_id"))
-             .withColumn("length", F.lit(seed_bytes(least_bytes))))
+                    .where("first_doc_id < last").drop("last"), "shared-chunks")
+    later = groups.drop("again").join(shared, "digest").where(F.col("doc_id") > F.col("first_doc_id"))
     runs = stored(_joined(later, kind), "passage-runs")
     return (_joined(_extended(runs, texts, least_bytes), kind, least_bytes)
             .select("doc_id", "start", "length", "first_doc_id"))
