@@ -18,6 +18,10 @@ SAMPLE_ROWS = 5_000
 CELL_ROWS = 800
 MOST_CODEWORDS = 512
 CHUNK_ROWS = 500
+# Vectors whose real neighbours are all found, to see how far the index must search.
+PROBES = 500
+# Steps of the search distance up to the greatest there can be: that of two unit vectors just similar enough.
+STEPS = np.append(0.0, np.geomspace(1e-6, 2 * (1 - LEAST_COSINE) + 1e-9, 200))
 
 
 def codebook(points: np.ndarray, size: int, rounds: int = 10) -> np.ndarray:
@@ -37,23 +41,30 @@ class MultiIndex:
 
     A neighbour lies in another cell than a vector only if it is on the far
     side of the border between their codewords, so cells are visited in order
-    of the squared distance to their borders. How far to go (``reach``) is
-    measured on the sample, with neighbours just similar enough, such that
-    ``TARGET_RECALL`` of them are met.
+    of the squared distance to their borders. How far to go (``reach``) starts
+    from the sample: each vector is moved towards another one until it is just
+    similar enough, and ``TARGET_RECALL`` of these neighbours must be met.
+    :func:`measured_reach` raises it where real neighbours lie farther.
     """
 
     def __init__(self, sample: np.ndarray, size: int):
         half = sample.shape[1] // 2
         self.half, self.size = half, min(size, len(sample))
         self.books = codebook(sample[:, :half], self.size), codebook(sample[:, half:], self.size)
-        noise = np.random.default_rng(3).normal(size=sample.shape)
-        noise -= (noise * sample).sum(1, keepdims=True) * sample
-        noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-12)
-        near = LEAST_COSINE * sample + np.sqrt(1 - LEAST_COSINE ** 2) * noise
-        (_, first), (_, second) = self.borders(sample)
-        (a, _), (b, _) = self.borders(near)
+        # Directions between vectors are those in which the data spread.
+        towards = np.random.default_rng(3).permutation(sample)
+        towards -= (towards * sample).sum(1, keepdims=True) * sample
+        towards /= np.maximum(np.linalg.norm(towards, axis=1, keepdims=True), 1e-12)
+        near = LEAST_COSINE * sample + np.sqrt(1 - LEAST_COSINE ** 2) * towards
         rows = np.arange(len(sample))
-        self.reach = float(np.quantile(first[rows, a] + second[rows, b], TARGET_RECALL))
+        self.reach = float(np.quantile(self.search_distance(sample, near, rows, rows), TARGET_RECALL))
+
+    def search_distance(self, these: np.ndarray, those: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """How far the index must search for ``these[i]`` and ``those[j]`` to meet."""
+        ((a, a_far), (b, b_far)), ((c, c_far), (d, d_far)) = self.borders(these), self.borders(those)
+        here, there = (a * self.size + b)[i], (c * self.size + d)[j]
+        # The one whose home comes first visits the other.
+        return np.where(here <= there, a_far[i, c[j]] + b_far[i, d[j]], c_far[j, a[i]] + d_far[j, b[i]])
 
     def borders(self, vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each half, the own codeword and the squared distance to the border of every other."""
@@ -129,6 +140,42 @@ def in_cells(vectors: DataFrame, index: MultiIndex, width: int) -> DataFrame:
     return vectors.mapInArrow(run, with_fields(vectors, cell="integer", home="boolean"))
 
 
+def measured_reach(vectors: DataFrame, index: MultiIndex, probes: pa.Table, width: int) -> float:
+    """How far to search so that ``TARGET_RECALL`` of the probes' real neighbours are met.
+
+    The probes are compared with all vectors of their label. Tasks count the
+    pairs by distance, so their number doesn't matter.
+    """
+    shared = vectors.sparkSession.sparkContext.broadcast(
+        (index, probes["vec_id"].to_numpy(), probes["label_hash"].to_numpy(),
+         unit_rows(probes["embedding"].combine_chunks(), width)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, probe_ids, probe_labels, probe_rows = shared.value
+        counts = np.zeros(len(STEPS), np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 2000):
+                part = batch.slice(at, 2000)
+                rows = unit_rows(part.column("embedding"), width)
+                near = probe_rows @ rows.T >= LEAST_COSINE
+                near &= probe_labels[:, None] == part.column("label_hash").to_numpy()
+                near &= probe_ids[:, None] != part.column("vec_id").to_numpy()
+                i, j = np.nonzero(near)
+                if len(i):
+                    # Only vectors with a neighbour are placed.
+                    (i_used, i), (j_used, j) = (np.unique(x, return_inverse=True) for x in (i, j))
+                    far = index.search_distance(probe_rows[i_used], rows[j_used], i, j)
+                    counts += np.bincount(np.searchsorted(STEPS, far), minlength=len(STEPS) + 1)[:len(STEPS)]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(STEPS))), pa.array(counts)], ["step", "n"])
+
+    counts = np.zeros(len(STEPS))
+    for step, n in (vectors.select("vec_id", "label_hash", "embedding").mapInArrow(run, "step long, n long")
+                    .groupBy("step").agg(F.sum("n")).collect()):
+        counts[step] = n
+    met = np.cumsum(counts)
+    return float(STEPS[np.searchsorted(met, TARGET_RECALL * met[-1])]) if met[-1] else 0.0
+
+
 def chunk_links(pairs: DataFrame, width: int) -> DataFrame:
     """``vec_id, n, least`` for each linked vector of each pair of chunks.
 
@@ -213,6 +260,10 @@ def _links(distinct: DataFrame, count: int, width: int) -> DataFrame:
               .toArrow()["embedding"].combine_chunks())
     size = int(np.clip(round((count / CELL_ROWS) ** 0.5), 1, MOST_CODEWORDS))
     index = MultiIndex(unit_rows(sample, width), size)
+    if size > 1:
+        hashed = distinct.withColumn("label_hash", F.xxhash64("label"))
+        probes = sampled(hashed.select("vec_id", "label_hash", "embedding"), "vec_id", PROBES).toArrow()
+        index.reach = max(index.reach, measured_reach(hashed, index, probes, width))
     placed = stored(in_cells(distinct.select("vec_id", "copies", "label", "embedding"), index, width),
                     "vector-cells")
     cell = ["label", "cell", "home"]
