@@ -18,8 +18,7 @@ SCRIPTS = (0x41, 0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0xE00, 0x10A0, 0x1100
 GRAMS = 1 << 15
 TRAINING_TEXTS = 4_000
 SWITCH = 12.0
-BLOCK = 256
-CHARS = 300_000
+CHARS = 1_000_000
 
 
 @lru_cache(maxsize=1)
@@ -71,30 +70,34 @@ class LanguageModel:
         return np.where(allowed, sums, np.float32(-1e6))
 
     def labels(self, words: Words) -> np.ndarray:
-        """The language of each word on the best path, where each switch costs ``SWITCH``.
+        """The language of each word on its text's best path, where each switch costs ``SWITCH``.
 
-        Texts are cut into blocks of ``BLOCK`` words, each with a path of its
-        own, so all blocks of a batch move on together.
+        All texts move on together by one word at a time, the longest first, so
+        that those still under way stay side by side.
         """
         scores = self.word_scores(words)
-        firsts = np.searchsorted(words.text, words.text)
-        place = (np.arange(len(scores)) - firsts) % BLOCK
-        block = np.cumsum(place == 0) - 1
-        steps = np.zeros((place.max() + 1, block[-1] + 1, scores.shape[1]), np.float32)
-        steps[place, block] = scores
-        came = np.empty(steps.shape, np.int16)
+        begins = np.flatnonzero(np.diff(words.text, prepend=-1))
+        lengths = np.diff(np.append(begins, len(scores)))
+        order = np.argsort(-lengths, kind="stable")
+        begins, lengths = begins[order], lengths[order]
+        # How many texts have a word at each place.
+        under_way = np.searchsorted(-lengths, -np.arange(lengths[0]))
+        came = np.empty(scores.shape, np.int16)
         stay = np.arange(scores.shape[1], dtype=np.int16)
-        best = steps[0]
-        for i in range(1, len(steps)):
-            top = best.argmax(1)
-            switched = np.take_along_axis(best, top[:, None], 1) - np.float32(SWITCH)
-            came[i] = np.where(best >= switched, stay, top[:, None])
-            best = np.maximum(best, switched) + steps[i]
-        path = np.empty(steps.shape[:2], np.int16)
-        path[-1] = best.argmax(1)
-        for i in range(len(steps) - 1, 0, -1):
-            path[i - 1] = np.take_along_axis(came[i], path[i][:, None].astype(int), 1)[:, 0]
-        return path[place, block]
+        best = scores[begins]
+        for i, n in enumerate(under_way[1:].tolist(), 1):
+            at, behind = begins[:n] + i, best[:n]
+            top = behind.argmax(1)[:, None]
+            # Only differences matter, and they stay small however long the text is.
+            behind = behind - np.take_along_axis(behind, top, 1)
+            came[at] = np.where(behind >= -SWITCH, stay, top)
+            best[:n] = np.maximum(behind, np.float32(-SWITCH)) + scores[at]
+        path = np.empty(len(scores), np.int64)
+        path[begins + lengths - 1] = best.argmax(1)
+        for i in range(len(under_way) - 1, 0, -1):
+            at = begins[:under_way[i]] + i
+            path[at - 1] = came[at, path[at]]
+        return path
 
 
 def by_size(texts: list[str | None]) -> Iterator[slice]:

@@ -106,7 +106,7 @@ def packing_plan(counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[tup
     if left[capacity]:
         plan.append((((capacity, 1),), int(left[capacity])))
         left[capacity] = 0
-    while left.sum() > 4 * capacity:
+    while left.any():
         before = left.sum()
         for amount, pattern in fractional_patterns(left, capacity):
             times = min(int(amount), *(int(left[length]) // n for length, n in pattern))

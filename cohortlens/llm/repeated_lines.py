@@ -11,6 +11,9 @@ from cohortlens.llm.tables import read_documents, stored, with_value
 STRIPPED = " \t\n\x0b\f\r"
 LEAST_CHARS = 20
 LEAST_DOCS = 3
+# Documents are indexed in at least so many batches, and in more if one would be larger than this.
+BATCHES = 5
+BATCH_DOCS = 100_000_000
 
 
 def line_key(line: Column) -> Column:
@@ -87,37 +90,36 @@ class LineRuns:
         return rows.groupBy("h1", "h2").agg(F.sum("docs").alias("docs"), F.max("last").alias("last"))
 
 
-def file_batches(docs: DataFrame, batches: int) -> list[DataFrame]:
-    """The documents as batches of whole files, the newest first; one batch if not read from files."""
-    files = sorted(docs.inputFiles(), reverse=True)
-    if len(files) < 2:
-        return [docs]
-    size = -(-len(files) // batches)
-    reader = docs.sparkSession.read.schema(docs.schema)
-    return [reader.parquet(*files[i:i + size]) for i in range(0, len(files), size)]
+def indexed_lines(docs: DataFrame) -> DataFrame:
+    """Lines that enough of the documents ``doc_id, text`` hold, by adding them to the runs in batches.
 
+    The hashes are written once, a part for each batch. All rows of one id are
+    in one batch, so they count as one document.
+    """
+    batches = max(BATCHES, -(-docs.count() // BATCH_DOCS))
+    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int").alias("batch")
+    lines = stored(hashed_lines(docs).select("h1", "h2", "doc_id", batch), "lines", "batch")
+    index = LineRuns()
+    for i in range(batches):
+        index.add(lines.where(F.col("batch") == i))
+    return index.repeated()
 
-def drop_repeated_lines(docs: DataFrame, batches: list[DataFrame] | None = None,
-                        id_col: str = "doc_id", text_col: str = "text",
+
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         keep: tuple[str, ...] = ()) -> DataFrame:
     """Drop lines that three or more documents hold, except in the one with the largest id.
 
-    ``batches`` are the same documents in parts, as they came in. A line's key
-    is the line stripped of white space, with A-Z in lower case, and counts
-    from 20 characters on; every line with a dropped key goes. A null or empty
-    text is one empty line. Repeated rows in one batch count as one document,
-    those in several batches as one each. Returns
-    ``doc_id, n_lines, n_dropped, text`` for every row, and the columns in
-    ``keep`` as they are.
+    A line's key is the line stripped of white space, with A-Z in lower case,
+    and counts from 20 characters on; every line with a dropped key goes. A
+    null or empty text is one empty line. Repeated rows of one id count as one
+    document. Returns ``doc_id, n_lines, n_dropped, text`` for every row, and
+    the columns in ``keep`` as they are.
     """
     def plain(rows: DataFrame, *more: str) -> DataFrame:
         return rows.select(F.col(id_col).alias("doc_id"),
                            F.coalesce(F.col(text_col), F.lit("")).alias("text"), *more)
 
-    index = LineRuns()
-    for batch in batches or [docs]:
-        index.add(hashed_lines(plain(batch)))
-    texts, repeated = plain(docs, *keep), index.repeated()
+    texts, repeated = plain(docs, *keep), indexed_lines(plain(docs))
     places = (hashed_lines(texts).join(repeated, ["h1", "h2"])
               .where(F.col("doc_id") < F.col("last"))
               .groupBy("doc_id", "body")
@@ -142,5 +144,5 @@ def _without(lines: Column) -> Column:
 def document_lines(spark: SparkSession, table_folder: str) -> DataFrame:
     """Every document's line counts and the digest of the text that stays."""
     docs = read_documents(spark, table_folder)
-    return (drop_repeated_lines(docs, file_batches(docs, 3))
+    return (drop_repeated_lines(docs)
             .select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")))

@@ -18,14 +18,16 @@ def read_documents(spark: SparkSession, table_folder: str) -> DataFrame:
     return spark.read.parquet(f"{table_folder}/documents.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, *parts: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
     This cuts the lineage: a lost executor costs only the tasks it was
-    running, and steps that read the table twice see the same rows.
+    running, and steps that read the table twice see the same rows. ``parts``
+    are columns by which the files are parted, so that a filter on them reads
+    no others.
     """
     path = f"{job_folder(df.sparkSession, 'llm')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.partitionBy(*parts).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -29,6 +29,30 @@ def test_language_spans_and_odd_texts(spark):
     assert languages.found_in(["text"], None) == [("und", 0.0, [])]
 
 
+def test_language_path_is_the_best_of_the_whole_text(spark):
+    """Word by word in plain Python, over a long mixed text beside short ones."""
+    random = np.random.default_rng(3)
+    # Made-up labelled texts of two languages that share many letters.
+    rows = [(i, " ".join(random.choice(["alo", "ma", "tero", "sil"] if i % 2 else ["alu", "mo", "taro", "sul"], 30)),
+             ["x", "y"][i % 2]) for i in range(40)]
+    model = languages.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = [rows[0][1], " ".join(rows[i][1] for i in random.integers(0, 40, 60)), None, "alo", rows[1][1]]
+    words = languages.Words(texts)
+    scores, want = model.word_scores(words).astype(float), []
+    for text in (0, 1, 3, 4):
+        own = scores[words.text == text]
+        best, came = own[0], []
+        for row in own[1:]:
+            moved = best.max() - languages.SWITCH
+            came.append([k if best[k] >= moved else int(best.argmax()) for k in range(2)])
+            best = np.maximum(best, moved) + row
+        path = [int(best.argmax())]
+        for step in reversed(came):
+            path.append(step[path[-1]])
+        want += path[::-1]
+    assert model.labels(words).tolist() == want and len(set(want)) == 2
+
+
 def test_quality_held_out_order(spark, data_root):
     folder = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality is not null")

@@ -40,6 +40,14 @@ def test_stages_keep_columns_and_clean_documents(spark, scratch):
         assert tuple(row)[2:4] + tuple(row)[5:] == ("en", None, "b", 7, "s", row.doc_id, None, 3)
 
 
+def test_documents_without_a_language_get_one(spark, scratch):
+    docs = documents(spark, {i: f"{STORY} {i}" for i in range(40)} | {50: STORY, 51: "12 + 34"})
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") < 50, F.col("lang")))
+    kept = corpus_pipeline.known_language(spark, docs, scratch)
+    assert kept.schema == docs.schema and kept.count() == 41
+    assert kept.where("lang = 'en'").count() == 41
+
+
 def test_documents_without_labels_stay(spark, scratch):
     docs = documents(spark, {1: None, 2: "", 3: "12 + 34", 4: STORY, 5: "ж", 6: "7 owls"})
     docs = docs.withColumn("lang", F.lit(None).cast("string"))
