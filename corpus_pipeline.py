@@ -16,18 +16,22 @@ from cohortlens.llm.tables import read_documents, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those without a letter.
+    """Drop documents in no language, those without a letter, and name the language of the others.
 
-    Without labels to learn from, all documents with a letter stay just the same.
+    Documents without a ``lang`` get the one that their text is found to be in,
+    so all that stay have one. Without labels to learn from, it stays as it is.
     """
-    model = languages.learned_languages(docs) or languages.any_language()
-    return languages.identify(docs, model).where("lang <> 'und'").select("row.*")
+    model = languages.learned_languages(docs)
+    found = languages.identify(docs, model or languages.any_language()).where("lang <> 'und'")
+    if model is None:
+        return found.select("row.*")
+    return found.select(*[F.coalesce(F.col("row.lang"), "lang").alias(name) if name == "lang"
+                          else F.col("row")[name].alias(name) for name in docs.columns])
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that many documents hold, and documents that have no other lines."""
-    lines = repeated_lines.drop_repeated_lines(
-        _texts(docs), repeated_lines.file_batches(docs, 3), keep=("rest",))
+    lines = repeated_lines.drop_repeated_lines(_texts(docs), keep=("rest",))
     left = F.btrim("text", F.lit(repeated_lines.STRIPPED)) != ""
     return _documents(lines.where((F.col("n_dropped") == 0) | left), docs)
 
