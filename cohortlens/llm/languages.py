@@ -18,7 +18,7 @@ SCRIPTS = (0x41, 0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0xE00, 0x10A0, 0x1100
 GRAMS = 1 << 15
 TRAINING_TEXTS = 4_000
 SWITCH = 12.0
-CHARS = 1_000_000
+CHARS = 4_000_000
 
 
 @lru_cache(maxsize=1)
@@ -161,8 +161,8 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                rows = batch.column("row").slice(at, 200)
+            for at in range(0, batch.num_rows, 2000):
+                rows = batch.column("row").slice(at, 2000)
                 texts = rows.field(text_col).to_pylist()
                 found = [x for part in by_size(texts) for x in found_in(texts[part], shared.value)]
                 columns = [pa.array(column, kind) for column, kind in zip(
