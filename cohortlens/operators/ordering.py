@@ -59,18 +59,30 @@ def positions_within_groups(df: DataFrame, group_cols: list[str], order_cols: li
     return out.drop("_slice", "_local", "_offset")
 
 
-def exact_median(ranked: DataFrame, counts: DataFrame, group_cols: list[str], value_col: str
+def exact_median(rows: DataFrame, counts: DataFrame, group_cols: list[str], value_col: str
                  ) -> DataFrame:
     """``counts`` with the exact median of ``value_col`` per group (``mediana``).
 
-    ``ranked`` has the rows' positions from :func:`positions_within_groups`,
-    ordered by the value with nulls last, and ``counts`` the number of
-    values per group in ``_total``. The groups must be few (planned items):
-    their counts are broadcast, so the rows aren't shuffled on the group.
+    Quantile sketches first give a narrow range around the middle of each
+    group. Only the rows in it are sorted; the others are counted. The groups
+    must be few (planned items), as their ranges are broadcast.
     """
-    totals = F.broadcast(counts.select(*group_cols, "_total"))
+    work_root(rows.sparkSession)
+    value = F.col(value_col)
+    rows = rows.where(value.isNotNull())
+    # The sketch errs by a ten-thousandth of the rows at most, the range has five on each side.
+    ranges = rows.groupBy(*group_cols).agg(
+        F.percentile_approx(value, [0.4995, 0.5005], 10_000).alias("_rango")).select(
+        *group_cols, F.col("_rango")[0].alias("_desde"), F.col("_rango")[1].alias("_hasta")).checkpoint()
+    placed = rows.select(*group_cols, value_col).join(F.broadcast(ranges), group_cols)
+    totals = placed.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("_total"), F.count_if(value < F.col("_desde")).alias("_antes"))
+    ranked = positions_within_groups(
+        placed.where(value.between(F.col("_desde"), F.col("_hasta"))).select(*group_cols, value_col),
+        group_cols, [value_col])
     # the one or two middle rows: halves of total + 1, rounded down and up
-    middle = ranked.join(totals, group_cols).where(
-        F.col("_pos").between(F.floor((F.col("_total") + 1) / 2), F.ceil((F.col("_total") + 1) / 2)))
+    half = (F.col("_total") + 1) / 2
+    middle = ranked.join(F.broadcast(totals), group_cols).where(
+        (F.col("_pos") + F.col("_antes")).between(F.floor(half), F.ceil(half)))
     medians = middle.groupBy(*group_cols).agg(F.avg(value_col).alias("mediana"))
-    return counts.join(medians, group_cols, "left").drop("_total")
+    return counts.join(medians, group_cols, "left")

@@ -21,7 +21,7 @@ from pyspark.sql import types as TY
 from cohortlens.functions import expressions as X
 from cohortlens.operators import attendance as A
 from cohortlens.operators import cells as C
-from cohortlens.operators.ordering import exact_median, positions_within_groups
+from cohortlens.operators.ordering import exact_median
 from cohortlens.plans.reports import roster_size
 from cohortlens.sources import tables as T
 from cohortlens.sources.schemas import DENSE, SPARSE
@@ -128,17 +128,13 @@ def schedule_adherence(spark: SparkSession, base_dir: str) -> DataFrame:
 def schedule_offset_by_item(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per cohort and planned item: label counts and the exact median offset."""
     keys = ["cohorte", "tipo_item", "item_num"]
-    # the positions are kept in a checkpoint, so the logs are read once
-    ranked = positions_within_groups(
-        schedule_adherence(spark, base_dir).select(*keys, "desfase_horas", "etiqueta"), keys,
-        [F.col("desfase_horas").asc_nulls_last()])
-    counts = ranked.groupBy(*keys).agg(
+    events = schedule_adherence(spark, base_dir).select(*keys, "desfase_horas", "etiqueta")
+    counts = events.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("etiqueta") == "temprano").alias("temprano"),
         F.count_if(F.col("etiqueta") == "a_tiempo").alias("a_tiempo"),
-        F.count_if(F.col("etiqueta") == "tarde").alias("tarde"),
-        F.count("desfase_horas").alias("_total"))
-    return exact_median(ranked, counts, keys, "desfase_horas").withColumnRenamed(
+        F.count_if(F.col("etiqueta") == "tarde").alias("tarde"))
+    return exact_median(events, counts, keys, "desfase_horas").withColumnRenamed(
         "mediana", "mediana_desfase_horas")
 
 
@@ -331,3 +327,37 @@ def progress_stage_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
         X.percent_half_up("sesiones_asistidas", "k_sesiones").alias("pct_asistencia"),
         X.percent_half_up("trabajos_entregados", "k_trabajos").alias("pct_entrega"),
         "primera_actividad", "ultima_actividad")
+
+
+def delivery_by_attendance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sparse cohort and planned assignment: deliveries by how students attended its session.
+
+    The session is the one whose slot the assignment uses. Counted are roster
+    students with any row in the cohort's logs; those who neither attended live
+    nor watched the recording are ``SIN ASISTENCIA``. Each student carries their
+    cells, so each log is aggregated once.
+    """
+    cohorts = T.read_cohorts(spark, base_dir).where(F.col("convencion") == SPARSE)
+    n_s, n_t, j = F.col("n_sesiones"), F.col("n_trabajos"), F.col("trabajo_num")
+    items = F.broadcast(cohorts.select("cohorte", n_s, n_t, F.explode(X.item_range(n_t)).alias("trabajo_num"))
+                        .select("cohorte", "trabajo_num", assignment_slot(j, n_s, n_t).cast("int").alias("sesion_num")))
+    attended = C.session_student_stats(C.session_cell_stats(T.in_cohorts(T.read_sessions(spark, base_dir), cohorts)))
+    delivered = C.assignment_student_stats(
+        C.assignment_cell_stats(T.in_cohorts(T.read_assignments(spark, base_dir), cohorts)))
+    students = (attended.select("cohorte", "id", "celdas_sesion")
+                .join(delivered.select("cohorte", "id", "celdas_trabajo"), ["cohorte", "id"], "full")
+                .join(T.read_roster(spark, base_dir).select("id"), "id", "left_semi"))
+    status = F.try_element_at("celdas_sesion", F.col("sesion_num"))
+    group = F.when(X.is_attended(status), status).otherwise(F.lit(X.ABSENT)).alias("asistencia")
+    counts = (students.join(items, "cohorte")
+              .select("cohorte", "trabajo_num", group,
+                      F.coalesce(F.array_contains("celdas_trabajo", j), F.lit(False)).alias("entregado"))
+              .groupBy("cohorte", "trabajo_num", "asistencia")
+              .agg(F.count(F.lit(1)).alias("estudiantes"), F.count_if("entregado").alias("entregas")))
+    groups = F.explode(F.array(*[F.lit(name) for name in (X.LIVE, X.RECORDING, X.ABSENT)])).alias("asistencia")
+    none = F.lit(0).cast("long")
+    return (items.select("cohorte", "trabajo_num", groups, "sesion_num")
+            .join(counts, ["cohorte", "trabajo_num", "asistencia"], "left")
+            .select("cohorte", "trabajo_num", "asistencia", "sesion_num",
+                    F.coalesce("estudiantes", none).alias("estudiantes"), F.coalesce("entregas", none).alias("entregas"),
+                    X.ratio("entregas", "estudiantes").alias("tasa_entrega")))

@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from cohortlens.functions import expressions as X
 from cohortlens.operators import monitoring as M
-from cohortlens.operators.skew import join_splitting_hot_keys
 from cohortlens.plans.quality import CLEAN, QUARANTINED, unknown_status_report
 from cohortlens.session import input_key, job_folder
 from cohortlens.sources import outputs
@@ -26,7 +25,10 @@ def repair_logs(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[DataF
     """
     meant = unknown_status_report(spark, base_dir).where("sugerido is not null").select(
         F.col("estado").alias("tipo_asistencia"), "sugerido")
-    sessions = join_splitting_hot_keys(T.read_sessions(spark, base_dir), meant, "tipo_asistencia")
+    # One row per misspelling. Once stored, its size is known, and Spark broadcasts it if it is small.
+    sessions = T.read_sessions(spark, base_dir)
+    sessions = sessions.join(outputs.stored(meant, "estados"), "tipo_asistencia", "left").select(
+        *sessions.columns, "sugerido")
     sessions = sessions.select(
         *[F.coalesce("sugerido", name).alias(name) if name == "tipo_asistencia" else F.col(name)
           for name in sessions.columns if name != "sugerido"],

@@ -35,13 +35,25 @@ def test_positions_match_a_sort(spark, skewed):
 
 def test_exact_median_matches_numpy(spark, skewed):
     df, pdf = skewed
-    counts = df.groupBy("g").agg(F.count("v").alias("_total"))
-    ranked = positions_within_groups(df, ["g"], ["v"])
-    got = {r["g"]: r["mediana"] for r in exact_median(ranked, counts, ["g"], "v").collect()}
+    counts = df.groupBy("g").count()
+    got = {r["g"]: r["mediana"] for r in exact_median(df, counts, ["g"], "v").collect()}
     expected = pdf.groupby("g")["v"].median().to_dict()
     assert got == pytest.approx(expected)
 
 
+def test_exact_median_sorts_only_rows_near_the_middle(spark, monkeypatch):
+    rows = spark.range(200_001).select((F.col("id") % 2).alias("g"), F.hash("id").cast("double").alias("v"))
+    sorted_rows = []
+
+    def positions(near, *more):
+        sorted_rows.append(near.count())
+        return positions_within_groups(near, *more)
+    monkeypatch.setattr("cohortlens.operators.ordering.positions_within_groups", positions)
+    got = {r["g"]: r["mediana"] for r in exact_median(rows, rows.groupBy("g").count(), ["g"], "v").collect()}
+    assert got == pytest.approx(rows.toPandas().groupby("g")["v"].median().to_dict())
+    assert sorted_rows[0] < 1000
+
+
 def test_hot_key_join_equals_plain_left_join(spark, skewed):
     df, pdf = skewed
     lookup = spark.createDataFrame(pd.DataFrame({"g": [0, 1, 2, 3], "name": list("abcd")}))
