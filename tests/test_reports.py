@@ -17,6 +17,7 @@ from cohortlens.plans import history as H
 from cohortlens.plans import legacy as L
 from cohortlens.plans import models as MO
 from cohortlens.plans import monitoring as P
+from cohortlens.plans import programme as PR
 from cohortlens.plans import quality as Q
 from cohortlens.plans import reports as R
 from cohortlens.plans import scores as S
@@ -127,6 +128,63 @@ def test_running_cohorts_do_not_train_the_risk_model(spark, data_root, scratch):
     assert parts["aurora"] == parts["cenit"] == {"entrenamiento", "prueba"}
 
 
+def _logged(folder) -> pd.DataFrame:
+    """Both sparse logs in one frame, read without Spark."""
+    parts = []
+    for name, kind, item in (("sesiones", "sesion", "sesion_num"), ("trabajos", "trabajo", "trabajo_num")):
+        log = pd.read_parquet(f"{folder}/{name}.parquet").rename(columns={item: "item_num"})
+        parts.append(log[["cohorte", "evento_id", "estudiante_id", "item_num", "timestamp"]].assign(tipo_item=kind))
+    return pd.concat(parts, ignore_index=True)
+
+
+def test_history_holds_every_event_in_order(spark, sf001):
+    log = _logged(sf001).dropna(subset=["estudiante_id", "timestamp"]).drop_duplicates()
+    log = log.sort_values(["cohorte", "estudiante_id", "timestamp", "evento_id", "tipo_item"], ignore_index=True)
+    student = log.groupby(["cohorte", "estudiante_id"])
+    log["orden"], log["horas"] = student.cumcount() + 1, student["timestamp"].diff().dt.total_seconds() / 3600
+    found = H.student_event_history(spark, sf001).toPandas().sort_values(
+        ["cohorte", "estudiante_id", "orden"], ignore_index=True)
+    for name in ("cohorte", "estudiante_id", "orden", "evento_id", "tipo_item"):
+        assert (found[name] == log[name]).all()
+    assert np.allclose(found["horas_desde_anterior"].fillna(-1), log["horas"].fillna(-1))
+
+
+def test_approximate_students_per_item(spark, sf001):
+    log = _logged(sf001).dropna(subset=["estudiante_id", "item_num"])
+    exact = log.groupby(["cohorte", "tipo_item", "item_num"])["estudiante_id"].agg(["nunique", "size"])
+    rows = K.approx_distinct_students_per_item(spark, sf001).collect()
+    assert len(rows) == len(exact)
+    for cohort, kind, item, students, count in rows:
+        distinct, size = exact.loc[(cohort, kind, item)]
+        assert count == size and abs(students - distinct) <= 0.05 * distinct
+
+
+def test_approximate_first_activity(spark, sf001):
+    starts = pd.read_parquet(f"{sf001}/cohortes.parquet").set_index("cohorte")["inicio"]
+    first = _logged(sf001).dropna(subset=["estudiante_id", "timestamp"]).groupby(
+        ["cohorte", "estudiante_id"])["timestamp"].min().reset_index()
+    first["horas"] = (first["timestamp"] - first["cohorte"].map(starts)).dt.total_seconds() / 3600
+    rows = K.approx_first_activity_quantiles(spark, sf001).collect()
+    assert len(rows) == 3 * first["cohorte"].nunique()
+    for cohort, q, hours, n in rows:
+        values = first.loc[first["cohorte"] == cohort, "horas"]
+        assert n == len(values)
+        assert (values < hours - 1e-6).mean() - 0.01 <= q <= (values <= hours + 1e-6).mean() + 0.01
+
+
+def test_fitted_alpha_is_the_best(spark, sf001):
+    """No other factor on a fine grid fits the observed rates better."""
+    frame = PR.participation_frame(spark, sf001).toPandas()
+    fitted = PR.fit_cohort_alpha(spark, sf001).toPandas().set_index("cohorte")
+    assert set(fitted.index) == set(frame["cohorte"])
+    column = next(name for name in fitted.columns if name.startswith("alpha_a"))
+    for cohort, items in frame.groupby("cohorte"):
+        def error(alpha):
+            return ((items["observado"] - np.clip(alpha * items["base"], 0, 1)) ** 2).sum()
+        if items["observado"].sum() > 0:
+            assert error(fitted.loc[cohort, column]) <= min(map(error, np.linspace(0, 3, 3001))) + 1e-9
+
+
 def test_export_round_trip(spark, sf001, scratch):
     report = {r["cohorte"]: r for r in E.export_monitoring(spark, sf001, scratch).collect()}
     path = outputs.latest_version(spark, f"{scratch}/bm")
