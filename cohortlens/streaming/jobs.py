@@ -19,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlens.functions import expressions as X
 from cohortlens.functions.frames import literal_rows
@@ -74,16 +75,16 @@ def _run_available(query_writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def commit_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
+def commit_batch(df: DataFrame, table_dir: str, batch_id: int, *parts: str) -> None:
     """Write one micro-batch's rows as a new version and commit it under its batch id.
 
-    A replay of the same batch id after a failure commits a newer version;
+    ``parts`` are columns by which its files are parted. A replay of the same batch id after a failure commits a newer version;
     readers take one version per batch id, so rows are never duplicated.
     """
     version = outputs.new_version()
-    df.write.mode("errorifexists").parquet(f"{table_dir}/{version}")
-    literal_rows(df.sparkSession, [(batch_id, version)],
-                 [("batch", "long"), ("version", "string")]).coalesce(1).write.mode("append").json(f"{table_dir}/{BATCH_COMMITS}")
+    df.write.mode("errorifexists").partitionBy(*parts).parquet(f"{table_dir}/version={version}")
+    literal_rows(df.sparkSession, [(batch_id, version)], [("batch", "long"), ("version", "string")]).coalesce(
+        1).write.mode("append").json(f"{table_dir}/{BATCH_COMMITS}")
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
@@ -93,15 +94,15 @@ def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     """
     try:
         log = spark.read.schema("batch long, version string").json(f"{table_dir}/{BATCH_COMMITS}")
-        rows = spark.read.schema(schema).parquet(f"{table_dir}/v*")
+        empty = spark.createDataFrame([], schema)
+        rows = (spark.read.schema(StructType([*empty.schema.fields]).add("version", "string"))
+                .option("basePath", table_dir).parquet(f"{table_dir}/version=*"))
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
     latest = log.groupBy("batch").agg(F.max("version").alias("version"))
-    version = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    return (rows.withColumn("version", version).join(latest, "version", "left_semi")
-            .select(rows.columns))
+    return rows.join(latest, "version", "left_semi").select(empty.columns)
 
 
 def add_counts(counts: DataFrame, table_dir: str, batch_id: int) -> None:
@@ -316,7 +317,8 @@ def stream_late_event_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("dia", F.to_date("recibido")).select(
             *spark.createDataFrame([], RECEIPTS).columns)
-        commit_batch(rows, f"{state}/recibidas", batch_id)
+        # Parted by day, so that only the days to judge are read again.
+        commit_batch(rows, f"{state}/recibidas", batch_id, "dia")
         received = read_batches(spark, f"{state}/recibidas", RECEIPTS)
         before = outputs.read_parts(spark, f"{state}/ultimas", newest_schema, before=batch_id)
         batch_days = rows.groupBy("log", "dia").agg(F.max("timestamp").alias("ultima"))

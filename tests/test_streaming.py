@@ -116,5 +116,8 @@ def test_late_audit_does_not_depend_on_the_order_of_files(spark, small, tmp_path
     for part in parts:
         part.write.mode("append").parquet(T.table_path(str(tmp_path), "recepciones"))
         audit = S.stream_late_event_audit(spark, str(tmp_path))
+    received = S.read_batches(spark, f"{S._state_dir(spark, 'tardios', str(tmp_path))}/recibidas", S.RECEIPTS)
+    plan = received.where("dia = date'2025-10-01'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dia" in plan
     expected = rows_of(S.stream_late_event_audit(spark, small))
     assert expected and rows_of(audit) == expected
