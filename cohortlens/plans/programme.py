@@ -86,9 +86,9 @@ def planned_calendar(cohorts: DataFrame) -> DataFrame:
                         window_us(n_s).alias("w_us"))
 
 
-def cohort_item_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Planned calendar: every cohort item's slot centre and tolerated window."""
-    cal = planned_calendar(T.read_cohorts(spark, base_dir))
+def item_windows(cohorts: DataFrame) -> DataFrame:
+    """Every planned item's slot centre and tolerated window."""
+    cal = planned_calendar(cohorts)
     centre = F.floor("offset_us")
     return cal.select(
         "cohorte", "tipo_item", "item_num",
@@ -99,6 +99,11 @@ def cohort_item_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
         .alias("ventana_fin"))
 
 
+def cohort_item_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Planned calendar: every cohort item's slot centre and tolerated window."""
+    return item_windows(T.read_cohorts(spark, base_dir))
+
+
 def schedule_adherence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every logged event's offset from its planned slot, labelled early, on time or late.
 
@@ -151,19 +156,8 @@ def expected_rate(position, n_items, curve: tuple[float, float], alpha) -> "F.Co
     return base, F.least(F.lit(1.0), F.greatest(F.lit(0.0), alpha * base))
 
 
-def participation_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per sparse cohort and planned item: ``base``, ``esperado`` and ``observado``."""
-    cohorts = T.read_cohorts(spark, base_dir).where(F.col("convencion") == SPARSE)
-    roster = T.read_roster(spark, base_dir)
-    attended = A.attended_session_cells(T.read_sessions(spark, base_dir), roster, cohorts)
-    delivered = A.delivered_assignment_cells(T.read_assignments(spark, base_dir), roster,
-                                             cohorts)
-    observed = (attended.groupBy("cohorte", F.col(C.SESSION_ITEM).alias("item_num"))
-                .agg(F.count(F.lit(1)).alias("c")).withColumn("tipo_item", F.lit("sesion"))
-                .unionByName(delivered.groupBy("cohorte", F.col(C.ASSIGNMENT_ITEM)
-                                               .alias("item_num"))
-                             .agg(F.count(F.lit(1)).alias("c"))
-                             .withColumn("tipo_item", F.lit("trabajo"))))
+def expected_participation(cohorts: DataFrame) -> DataFrame:
+    """``cohorte, alpha, tipo_item, item_num, base, esperado`` for every planned item."""
     rows = []
     for kind, total, curve in (("sesion", "n_sesiones", SESSION_CURVE),
                                ("trabajo", "n_trabajos", ASSIGNMENT_CURVE)):
@@ -173,13 +167,33 @@ def participation_frame(spark: SparkSession, base_dir: str) -> DataFrame:
         base, expected = expected_rate(F.col("item_num") - 1, F.col("n"), curve, F.col("alpha"))
         rows.append(items.select("cohorte", "alpha", "tipo_item", "item_num",
                                  base.alias("base"), expected.alias("esperado")))
-    items = rows[0].unionByName(rows[1])
-    out = items.join(observed, ["cohorte", "tipo_item", "item_num"], "left")
+    return rows[0].unionByName(rows[1])
+
+
+def participation(cohorts: DataFrame, roster: DataFrame, sessions: DataFrame,
+                  assignments: DataFrame) -> DataFrame:
+    """:func:`expected_participation` and ``observado``, the share of the roster that took part."""
+    attended = A.attended_session_cells(sessions, roster, cohorts)
+    delivered = A.delivered_assignment_cells(assignments, roster, cohorts)
+    observed = (attended.groupBy("cohorte", F.col(C.SESSION_ITEM).alias("item_num"))
+                .agg(F.count(F.lit(1)).alias("c")).withColumn("tipo_item", F.lit("sesion"))
+                .unionByName(delivered.groupBy("cohorte", F.col(C.ASSIGNMENT_ITEM)
+                                               .alias("item_num"))
+                             .agg(F.count(F.lit(1)).alias("c"))
+                             .withColumn("tipo_item", F.lit("trabajo"))))
+    out = expected_participation(cohorts).join(observed, ["cohorte", "tipo_item", "item_num"], "left")
     return out.select(
         "cohorte", "alpha", "tipo_item", "item_num", "base", "esperado",
         X.ratio(F.coalesce("c", F.lit(0)), roster_size(roster)).alias("observado"))
 
 
+def participation_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sparse cohort and planned item: ``base``, ``esperado`` and ``observado``."""
+    return participation(T.read_cohorts(spark, base_dir).where(F.col("convencion") == SPARSE),
+                         T.read_roster(spark, base_dir), T.read_sessions(spark, base_dir),
+                         T.read_assignments(spark, base_dir))
+
+
 def participation_vs_expected(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sparse cohort and item: observed participation against the expected curve."""
     frame = participation_frame(spark, base_dir)
@@ -276,16 +290,19 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
                          "alpha_ajustado": [alpha], "error": [err]})
 
 
-def fit_cohort_alpha(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per sparse cohort: the engagement factor that best fits observed participation.
+def fitted_alpha(items: DataFrame) -> DataFrame:
+    """The factor that best fits ``observado`` over each cohort's rows of :func:`participation`.
 
-    The observed rates are Spark aggregates over the logs; the fit itself
-    runs per cohort on its planned items only (one small group per cohort,
-    bounded by the calendar), in a grouped pandas function.
+    The fit runs per cohort on its planned items only (one small group per
+    cohort, bounded by the calendar), in a grouped pandas function.
     """
-    frame = participation_frame(spark, base_dir).select(
-        "cohorte", "alpha", "base", "observado")
-    return frame.groupBy("cohorte").applyInPandas(_fit_group, FIT_SCHEMA)
+    return items.select("cohorte", "alpha", "base", "observado").groupBy("cohorte").applyInPandas(
+        _fit_group, FIT_SCHEMA)
+
+
+def fit_cohort_alpha(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sparse cohort: the engagement factor that best fits observed participation."""
+    return fitted_alpha(participation_frame(spark, base_dir))
 
 
 def progress_stage_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
