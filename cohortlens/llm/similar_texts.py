@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cohortlens.llm.components import components
 from cohortlens.llm.tables import read_documents, stored
@@ -18,7 +18,10 @@ LEAST = 75
 # Two sets of similarity s agree in one of the BANDS with 1 - (1 - s**ROWS)**BANDS:
 # all but 2 in 100,000 pairs at 0.75, and fewer than 1 in 100,000 at 0.05.
 BANDS, ROWS = 40, 5
-BLOCK_SHINGLES = 500_000
+# A task joins two blocks of about so many shingles.
+BLOCK_SHINGLES = 100_000
+# About so many sets of a large component are compared with all its others first.
+PIVOTS = 8
 MOST_BITS = 1 << 17
 MIX = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(8)
@@ -179,7 +182,8 @@ def verified_links(members: DataFrame) -> DataFrame:
     """Links ``a, b`` within each group of ``doc_id, text, component, i, j, block``.
 
     A group holds block ``i`` of a candidate component, and block ``j`` if
-    that is another. Groups arrive one after the other, so a task holds one.
+    that is another; links are sought within the one or between the two.
+    Groups arrive one after the other, so a task holds one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(key: tuple, rows: list) -> pa.RecordBatch:
@@ -212,6 +216,57 @@ def verified_links(members: DataFrame) -> DataFrame:
             .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long"))
 
 
+def _number(size: str, block: int) -> Column:
+    return F.ceil(F.col(size) / block).cast("int")
+
+
+def linked_sets(texts: DataFrame, candidates: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """``node, component`` of the similar documents within each group of candidates.
+
+    ``candidates`` are ``doc_id, component, n_shingles``. A group is joined in
+    blocks. First each block is joined with itself and a few pivots, random
+    members that all blocks get: copies of one text, however many, are then
+    linked through them. What isn't linked to the largest part of its group
+    yet is compared with everything else there, block by block.
+    """
+    groups = (candidates.groupBy("component")
+              .agg(F.sum("n_shingles").alias("size"), F.count(F.lit(1)).alias("sets"))
+              .withColumn("blocks", _number("size", block_shingles)))
+    place = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("pivot")), F.lit(1 << 30)) / (1 << 30)
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    first = candidates.join(groups, "component").select(
+        "doc_id", "component", F.explode(F.when(draw * F.col("sets") < PIVOTS, every).otherwise(F.array(place)))
+        .alias("block")).withColumns({"i": F.col("block"), "j": F.col("block")})
+    links = stored(verified_links(texts.join(first, "doc_id")), "links-in-blocks")
+    found = components(links)
+
+    parts = (candidates.join(groups.where("blocks > 1").select("component"), "component")
+             .join(found.toDF("doc_id", "part"), "doc_id", "left")
+             .withColumn("part", F.coalesce("part", "doc_id")))
+    split = stored(parts.groupBy("component", "part").agg(F.sum("n_shingles").alias("size"))
+                   .groupBy("component").agg(F.max_by("part", "size").alias("main"), F.max("size").alias("main_size"),
+                                             (F.sum("size") - F.max("size")).alias("rest_size"))
+                   .where("rest_size > 0"), "split-groups")
+    if split.isEmpty():
+        return found
+    # The blocks of the main part have negative numbers.
+    blocks, mains = _number("rest_size", block_shingles), _number("main_size", block_shingles)
+    in_rest, in_main = (F.pmod(F.xxhash64("doc_id"), n).cast("int") for n in (blocks, mains))
+    rests = F.sequence(F.lit(0), blocks - 1)
+
+    def pair(i: Column, j: Column, block: Column) -> Column:
+        return F.struct(i.alias("i"), j.alias("j"), block.alias("block"))
+
+    of_main = F.transform(rests, lambda other: pair(other, -1 - in_main, -1 - in_main))
+    of_rest = F.concat(
+        F.transform(rests, lambda other: pair(F.least(in_rest, other), F.greatest(in_rest, other), in_rest)),
+        F.transform(F.sequence(-mains, F.lit(-1)), lambda other: pair(in_rest, other, in_rest)))
+    second = parts.join(split, "component").select(
+        "doc_id", "component", F.inline(F.when(F.col("part") == F.col("main"), of_main).otherwise(of_rest)))
+    return components(links.unionAll(verified_links(texts.join(second, "doc_id"))))
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id``: documents linked by a Jaccard similarity of 0.75 or more.
 
@@ -220,7 +275,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
        components split the work: signature trees over everything would
        compare nearly all pairs, as high nodes hold every bit.
     3. Each component is joined with itself by signature trees, in blocks of
-       a bounded size, and every link is checked on the whole sets.
+       a bounded size (:func:`linked_sets`), and every link is checked on the
+       whole sets.
 
     ``component_id`` is the smallest id reachable by links. A document without
     words or text has no shingles and only itself. Repeated rows of one id are
@@ -237,15 +293,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     candidates = components(keys.join(shared, "band").select(F.col("doc_id").alias("a"), "b"))
     candidates = stored(candidates.withColumnRenamed("node", "doc_id")
                         .join(sets.select("doc_id", "n_shingles"), "doc_id"), "candidates")
-    blocks = (candidates.groupBy("component")
-              .agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    members = (texts.join(candidates.select("doc_id", "component"), "doc_id")
-               .join(blocks, "component")
-               .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-               .select("doc_id", "text", "component", "block", other)
-               .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
-    linked = components(verified_links(members)).withColumnRenamed("node", "doc_id")
+    linked = linked_sets(texts, candidates).withColumnRenamed("node", "doc_id")
     moved = stored(sets.select("k1", "k2", "doc_id").join(linked, "doc_id", "left")
                    .select("k1", "k2", F.coalesce("component", "doc_id").alias("component_id")),
                    "set-components")
