@@ -14,7 +14,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as TY
 
@@ -308,36 +308,43 @@ def fit_cohort_alpha(spark: SparkSession, base_dir: str) -> DataFrame:
 def progress_stage_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Summaries of each sparse cohort restricted to the items of each progress stage.
 
-    Built from the cell aggregates: each cell is copied to the (at most
-    three) stages that include its ordinal, then summed per student.
+    One aggregation of both logs gives a row per student that holds all the
+    stages, each with the rows up to its last ordinals. So neither events nor
+    cells are copied to the stages, and repeated events are summed before the
+    shuffle.
     """
     cohorts = T.read_cohorts(spark, base_dir).where(F.col("convencion") == SPARSE)
-    stages = F.array(*[F.struct(F.lit(m).alias("momento"), F.lit(share).alias("cuota"))
-                       for m, share in STAGES])
-
-    def k(total):
-        return F.greatest(F.lit(1), F.floor(F.col(total) * F.col("cuota"))).cast("int")
-    calendar = cohorts.select("cohorte", F.inline(stages), "n_sesiones", "n_trabajos").select(
-        "cohorte", "momento", k("n_sesiones").alias("k_sesiones"),
-        k("n_trabajos").alias("k_trabajos"))
-
-    def cells(log: DataFrame, item: str, kind: str) -> DataFrame:
-        return (log.where(F.col("estudiante_id").isNotNull() & F.col(item).isNotNull())
-                .groupBy("cohorte", "estudiante_id", F.col(item).alias("item")).agg(
-                    F.count(F.lit(1)).alias("n"),
-                    F.min("timestamp").alias("ts_min"), F.max("timestamp").alias("ts_max"))
-                .withColumn("tipo", F.lit(kind)))
-    all_cells = (cells(T.read_sessions(spark, base_dir), C.SESSION_ITEM, "s")
-                 .unionByName(cells(T.read_assignments(spark, base_dir), C.ASSIGNMENT_ITEM, "t")))
-    staged = all_cells.join(F.broadcast(calendar), "cohorte").where(
-        F.col("item") <= F.when(F.col("tipo") == "s", F.col("k_sesiones"))
-        .otherwise(F.col("k_trabajos")))
-    per_student = staged.groupBy("cohorte", "momento", "estudiante_id",
-                                 "k_sesiones", "k_trabajos").agg(
-        F.sum(F.when(F.col("tipo") == "s", F.col("n"))).alias("sesiones_asistidas"),
-        F.sum(F.when(F.col("tipo") == "t", F.col("n"))).alias("trabajos_entregados"),
-        F.min("ts_min").alias("primera_actividad"),
-        F.max("ts_max").alias("ultima_actividad"))
+
+    def k(total: str, share: float) -> Column:
+        return F.greatest(F.lit(1), F.floor(F.col(total) * F.lit(share))).cast("int")
+    totals = ["n_sesiones", "n_trabajos"]
+    calendar = F.broadcast(cohorts.select("cohorte", *totals))
+
+    def events(log: DataFrame, item: str, total: str) -> DataFrame:
+        """The log's rows with the first stage that includes them, as its place in ``STAGES``."""
+        first = F.coalesce(*[F.when(F.col(item) <= k(total, share), F.lit(place))
+                             for place, (_, share) in enumerate(STAGES)])
+        return log.where(F.col("estudiante_id").isNotNull()).join(calendar, "cohorte").select(
+            "cohorte", "estudiante_id", *totals, "timestamp", first.alias("etapa"),
+            F.lit(total).alias("total")).where(F.col("etapa").isNotNull())
+    both = events(T.read_sessions(spark, base_dir), C.SESSION_ITEM, "n_sesiones").unionByName(
+        events(T.read_assignments(spark, base_dir), C.ASSIGNMENT_ITEM, "n_trabajos"))
+    sums, stages = [], []
+    for place, (moment, share) in enumerate(STAGES):
+        kept = F.col("etapa") <= place
+        when = F.when(kept, F.col("timestamp"))
+        sums += [F.count_if(kept & (F.col("total") == "n_sesiones")).alias(f"s{place}"),
+                 F.count_if(kept & (F.col("total") == "n_trabajos")).alias(f"t{place}"),
+                 F.min(when).alias(f"desde{place}"), F.max(when).alias(f"hasta{place}")]
+        stages.append(F.struct(
+            F.lit(moment).alias("momento"), k("n_sesiones", share).alias("k_sesiones"),
+            k("n_trabajos", share).alias("k_trabajos"),
+            F.nullif(F.col(f"s{place}"), F.lit(0)).alias("sesiones_asistidas"),
+            F.nullif(F.col(f"t{place}"), F.lit(0)).alias("trabajos_entregados"),
+            F.col(f"desde{place}").alias("primera_actividad"), F.col(f"hasta{place}").alias("ultima_actividad")))
+    per_student = both.groupBy("cohorte", "estudiante_id", *totals).agg(*sums).select(
+        "cohorte", "estudiante_id", F.inline(F.array(*stages))).where(
+        F.col("sesiones_asistidas").isNotNull() | F.col("trabajos_entregados").isNotNull())
     return per_student.select(
         "cohorte", "momento", "estudiante_id", "k_sesiones", "k_trabajos",
         "sesiones_asistidas", "trabajos_entregados",
