@@ -15,7 +15,6 @@ streaming plans run unchanged with a processing-time trigger.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from cohortlens.functions import expressions as X
 from cohortlens.functions.frames import literal_rows
 from cohortlens.operators import cells as C
 from cohortlens.operators import monitoring as M
-from cohortlens.plans.quality import QUARANTINE_COLUMNS, classify
+from cohortlens.plans.quality import CLEAN, QUARANTINE_COLUMNS, QUARANTINED, classify
 from cohortlens.session import input_key, job_folder
 from cohortlens.sources import outputs
 from cohortlens.sources import tables as T
@@ -264,31 +263,31 @@ def monitoring_stream_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate both logs as they stream in: clean rows and quarantined rows, per batch.
 
-    Each log is its own stream with its own checkpoint; every batch is
-    classified against the static roster and calendar and its clean and
-    quarantined rows are committed under the batch id.
+    Each log is its own stream with its own checkpoint. Every batch is
+    classified against the static roster and calendar, and its rows are
+    committed under the batch id: one pass writes both tables, as the parts
+    ``limpio`` and ``cuarentena``, since the roster lookup shuffles the batch.
     """
     roster = T.read_roster(spark, base_dir, check=False)
     cohorts = T.read_cohorts(spark, base_dir)
-    state = _state_dir(spark, "cuarentena", base_dir)
+    state = _state_dir(spark, "validacion", base_dir)
     for kind in ("sesiones", "trabajos"):
         def publish(batch: DataFrame, batch_id: int, kind=kind) -> None:
-            # two writes read the batch: keep it instead of reading its files twice
-            rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
-            classified = classify(rows, kind, roster, cohorts).withColumn(
-                "log", F.lit(kind))
-            commit_batch(classified.where(F.col("motivo").isNotNull()),
-                         f"{state}/{kind}_cuarentena", batch_id)
-            commit_batch(classified.where(F.col("motivo").isNull()).drop("motivo"),
-                         f"{state}/{kind}_limpio", batch_id)
-            rows.unpersist()
+            part = F.when(F.col("motivo").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINED))
+            commit_batch(classify(batch, kind, roster, cohorts).withColumn("log", F.lit(kind))
+                         .withColumn("tabla", part), f"{state}/{kind}", batch_id, "tabla")
         _run_available(read_log_stream(spark, base_dir, kind).writeStream.foreachBatch(publish),
                        f"{state}/{kind}_checkpoint")
+    return validated_rows(spark, base_dir, QUARANTINED).select("log", *QUARANTINE_COLUMNS)
+
+
+def validated_rows(spark: SparkSession, base_dir: str, part: str) -> DataFrame:
+    """The ``CLEAN`` or ``QUARANTINED`` rows of both logs that :func:`stream_quarantine` has written."""
+    state = _state_dir(spark, "validacion", base_dir)
     schema = ("evento_id string, estudiante_id bigint, item_num int, estado string, "
-              "timestamp timestamp_ntz, cohorte string, motivo string, log string")
-    parts = [read_batches(spark, f"{state}/{kind}_cuarentena", schema)
-             for kind in ("sesiones", "trabajos")]
-    return parts[0].unionByName(parts[1]).select("log", *QUARANTINE_COLUMNS)
+              "timestamp timestamp_ntz, cohorte string, motivo string, log string, tabla string")
+    parts = [read_batches(spark, f"{state}/{kind}", schema) for kind in ("sesiones", "trabajos")]
+    return parts[0].unionByName(parts[1]).where(F.col("tabla") == part).drop("tabla")
 
 
 RECEIPTS = ("recepcion_id long, log string, cohorte string, estudiante_id long, item_num int, "

@@ -121,3 +121,16 @@ def test_late_audit_does_not_depend_on_the_order_of_files(spark, small, tmp_path
     assert "PartitionFilters: [isnotnull(dia" in plan
     expected = rows_of(S.stream_late_event_audit(spark, small))
     assert expected and rows_of(audit) == expected
+
+
+def test_stream_quarantine_writes_both_tables_in_one_pass(spark, shuffled_feed, small):
+    """The clean and the quarantined rows are the whole logs, with one written version per batch."""
+    S.stream_quarantine(spark, shuffled_feed)
+    clean, failed = (S.validated_rows(spark, shuffled_feed, part) for part in (Q.CLEAN, Q.QUARANTINED))
+    logs = [T.read_table(spark, small, name).select("evento_id") for name in ("sesiones", "trabajos")]
+    assert rows_of(clean.unionByName(failed).select("evento_id")) == rows_of(logs[0].union(logs[1]))
+    assert clean.where("motivo IS NOT NULL").isEmpty() and failed.where("motivo IS NULL").isEmpty()
+    state = S._state_dir(spark, "validacion", shuffled_feed)
+    for kind in ("sesiones", "trabajos"):
+        batches = spark.read.json(f"{state}/{kind}/{S.BATCH_COMMITS}")
+        assert batches.count() == batches.select("batch").distinct().count()
