@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cohortlens.plans import programme
+from cohortlens.plans import programme, scores
 
 
 def _plan(df) -> str:
@@ -12,3 +12,17 @@ def _plan(df) -> str:
 def test_stage_summaries_take_one_aggregation(spark, sf001):
     """Events are summed per student at once, not per item first and then once per stage."""
     assert _plan(programme.progress_stage_snapshot(spark, sf001)).count("Aggregate") == 1
+
+
+def _joined_types(plan) -> set[str]:
+    """The types of all columns that come out of the plan's left joins."""
+    types = set()
+    if plan.nodeName() == "Join" and plan.joinType().toString() == "LeftOuter":
+        types = {plan.output().apply(i).dataType().simpleString() for i in range(plan.output().size())}
+    return types.union(*[_joined_types(plan.children().apply(i)) for i in range(plan.children().size())])
+
+
+def test_reminders_name_the_items_after_the_joins(spark, sf001):
+    """The joins sort the students' ordinals, not the longer lists of names made of them."""
+    types = _joined_types(scores.pending_reminders(spark, sf001)._jdf.queryExecution().optimizedPlan())
+    assert "array<int>" in types and "array<string>" not in types
