@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from cohortlens.operators import cells as C
+from cohortlens.operators import monitoring as M
 from cohortlens.plans import programme, scores
+from cohortlens.sources import tables as T
 
 
 def _plan(df) -> str:
@@ -26,3 +29,14 @@ def test_reminders_name_the_items_after_the_joins(spark, sf001):
     """The joins sort the students' ordinals, not the longer lists of names made of them."""
     types = _joined_types(scores.pending_reminders(spark, sf001)._jdf.queryExecution().optimizedPlan())
     assert "array<int>" in types and "array<string>" not in types
+
+
+def test_tables_from_kept_cells_join_ordinals(spark, sf001):
+    """A table rebuilt from a stream's kept cells joins no lists of texts either."""
+    labels = M.cohort_frame(spark, ["aurora"])
+    s_cells = C.session_cell_stats(T.read_sessions(spark, sf001))
+    a_cells = C.assignment_cell_stats(T.read_assignments(spark, sf001))
+    totals = T.read_cohorts(spark, sf001).select("cohorte", "n_sesiones", "n_trabajos")
+    table = M.monitoring_from_cells(T.read_roster(spark, sf001), s_cells, a_cells, labels, totals)
+    types = _joined_types(table._jdf.queryExecution().optimizedPlan())
+    assert "array<int>" in types and "array<string>" not in types
