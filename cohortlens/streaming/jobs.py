@@ -25,7 +25,7 @@ from cohortlens.functions.frames import literal_rows
 from cohortlens.operators import cells as C
 from cohortlens.operators import monitoring as M
 from cohortlens.plans.quality import CLEAN, QUARANTINE_COLUMNS, QUARANTINED, classify
-from cohortlens.session import input_key, job_folder
+from cohortlens.session import input_key, job_folder, partitions_for
 from cohortlens.sources import outputs
 from cohortlens.sources import tables as T
 from cohortlens.sources.schemas import SPARSE
@@ -228,23 +228,32 @@ def monitoring_stream_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _both_logs(spark, base_dir)
     cell_schema = _cells(rows).schema
 
-    def table_of(cohorts: list[str], totals: DataFrame | None = None) -> DataFrame:
-        cells = outputs.read_parts(spark, f"{state}/celdas", cell_schema).where(
+    def cells_of(cohorts: list[str], before: int | None = None) -> DataFrame:
+        return outputs.read_parts(spark, f"{state}/celdas", cell_schema, before).where(
             F.col("cohorte").isin(cohorts))
+
+    def table_of(cohorts: list[str], totals: DataFrame | None = None) -> DataFrame:
+        cells = cells_of(cohorts)
         s_cells = cells.where(F.col("log") == "s").withColumnRenamed("item", C.SESSION_ITEM)
         a_cells = cells.where(F.col("log") == "t").withColumnRenamed("item", C.ASSIGNMENT_ITEM)
         if totals is None:
             totals = M.inferred_rows(s_cells, a_cells)
         return M.monitoring_from_cells(roster, s_cells, a_cells, M.cohort_frame(spark, cohorts), totals)
 
+    def rebuild(cohorts: list[str], batch_id: int = 0) -> None:
+        with partitions_for(spark, cells_of(cohorts).count() + roster.count() * len(cohorts)):
+            outputs.write_parts(table_of(cohorts), f"{state}/tabla", "cohorte", cohorts, batch_id)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changed = [row[0] for row in batch.select("cohorte").distinct().collect()]
-        before = outputs.read_parts(spark, f"{state}/celdas", cell_schema, before=batch_id)
-        merged = before.where(F.col("cohorte").isin(changed)).unionByName(_cells(batch)).groupBy(*CELL).agg(
+        counts = dict(batch.groupBy("cohorte").count().collect())
+        changed = list(counts)
+        before = cells_of(changed, batch_id)
+        merged = before.unionByName(_cells(batch)).groupBy(*CELL).agg(
             *[F.sum(name).alias(name) for name in CELL_COUNTS], F.min("ts_min").alias("ts_min"),
             F.max("ts_max").alias("ts_max"), F.min("primera").alias("primera"))
-        outputs.write_parts(merged, f"{state}/celdas", "cohorte", changed, batch_id)
-        outputs.write_parts(table_of(changed), f"{state}/tabla", "cohorte", changed, batch_id)
+        with partitions_for(spark, before.count() + sum(counts.values())):
+            outputs.write_parts(merged, f"{state}/celdas", "cohorte", changed, batch_id)
+        rebuild(changed, batch_id)
 
     _run_available(rows.writeStream.foreachBatch(publish), f"{state}/checkpoint")
     content = roster.select(F.count(F.lit(1)).alias("filas"), F.bit_xor(F.xxhash64(*roster.columns)).alias("suma"))
@@ -253,7 +262,7 @@ def monitoring_stream_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     done = outputs.part_versions(spark, f"{state}/tabla")
     stale = [row[0] for row in listed.collect() if not same or f"p-{row[0]}" not in done]
     if stale:
-        outputs.write_parts(table_of(stale), f"{state}/tabla", "cohorte", stale)
+        rebuild(stale)
     if not same:
         outputs.write_version(content, f"{state}/lista")
     no_totals = literal_rows(spark, [], [("cohorte", "string"), ("n_sesiones", "int"), ("n_trabajos", "int")])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens import session
 from cohortlens.plans import monitoring as P
 from cohortlens.plans import quality as Q
 from cohortlens.plans import reports as R
@@ -60,6 +61,26 @@ def test_monitoring_refresh_equals_batch_table(spark, shuffled_feed, small):
     assert rows_of(streamed) == rows_of(batch)
 
 
+def test_refresh_takes_more_tasks_for_more_rows(spark, small, tmp_path, monkeypatch):
+    """The rows that a task sorts don't grow with the logs; the session's settings are left as they were."""
+    monkeypatch.setattr(session, "PARTITION_ROWS", 200)
+    for name in ("estudiantes", "cohortes", "sesiones", "trabajos"):
+        T.read_table(spark, small, name).write.parquet(T.table_path(str(tmp_path), name))
+    before, size = (spark.conf.get(f"spark.sql.{key}") for key in ("shuffle.partitions", "autoBroadcastJoinThreshold"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        streamed = S.monitoring_stream_refresh(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert rows_of(streamed) == rows_of(P.monitoring_table_cohorts(spark, small))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = S._state_dir(spark, "monitoreo", str(tmp_path))
+    for table in ("celdas", "tabla"):
+        tasks = (spark.read.option("basePath", f"{state}/{table}").parquet(f"{state}/{table}/version=*").select(
+            F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)).distinct().count())
+        assert tasks > 2 * int(before), table
+
+
 def test_stream_quarantine_equals_batch_validation(spark, shuffled_feed, small):
     streamed = S.stream_quarantine(spark, shuffled_feed)
     batch = (Q.split_log_sessions(spark, small).withColumn("log", F.lit("sesiones"))
