@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cohortlens.llm.components import components
-from cohortlens.llm.tables import read_documents, stored
+from cohortlens.llm.tables import marked, read_documents, stored
 
 WORDS = 5
 # Similarity in hundredths.
@@ -293,7 +293,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     candidates = components(keys.join(shared, "band").select(F.col("doc_id").alias("a"), "b"))
     candidates = stored(candidates.withColumnRenamed("node", "doc_id")
                         .join(sets.select("doc_id", "n_shingles"), "doc_id"), "candidates")
-    linked = linked_sets(texts, candidates).withColumnRenamed("node", "doc_id")
+    # Most texts have no candidate, so they are left out before the rest is shuffled.
+    linked = linked_sets(marked(texts, candidates), candidates).withColumnRenamed("node", "doc_id")
     moved = stored(sets.select("k1", "k2", "doc_id").join(linked, "doc_id", "left")
                    .select("k1", "k2", F.coalesce("component", "doc_id").alias("component_id")),
                    "set-components")

@@ -12,6 +12,8 @@ from cohortlens.session import job_folder
 
 # A document is kept away from training when this checksum of its id is 0.
 FOLDS = 5
+# A set of ids is marked in so many bits (4 MB), written in blocks of the size that Spark's bitmaps have.
+MARKS, BLOCK = 1 << 25, 1 << 15
 
 
 def read_documents(spark: SparkSession, table_folder: str) -> DataFrame:
@@ -31,6 +33,25 @@ def stored(df: DataFrame, name: str, *parts: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def marked(rows: DataFrame, ids: DataFrame, how: str = "left_semi", id_col: str = "doc_id") -> DataFrame:
+    """The rows whose id may be in ``ids``; with ``left_anti``, the others, whose id surely isn't.
+
+    Each of the ``ids`` sets one bit, and every task gets the bits, whose size
+    is fixed. So a join of long rows with few ids needs to shuffle little more
+    than the rows that it finds.
+    """
+    def place(df: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(df[id_col].cast("long")), F.lit(MARKS))
+
+    bits = (ids.select(place(ids).alias("place"))
+            .groupBy(F.floor(F.col("place") / BLOCK).alias("block"))
+            .agg(F.bitmap_construct_agg(F.col("place") % BLOCK).alias("bits")))
+    at = place(rows) % BLOCK
+    byte = F.conv(F.hex(F.substring(bits["bits"], F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    found = (F.floor(place(rows) / BLOCK) == bits["block"]) & (F.getbit(byte.cast("int"), (at % 8).cast("int")) == 1)
+    return rows.join(F.broadcast(bits), found, how)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the fifth of the documents that no model may learn from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % FOLDS == 0, F.lit(False))

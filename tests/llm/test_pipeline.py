@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cohortlens.llm.tables import stored
+from cohortlens.llm.tables import marked, stored
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars int, "
           # Further columns with names that the stages use themselves.
@@ -56,6 +56,17 @@ def test_documents_without_labels_stay(spark, scratch):
     assert sorted(kept.collect()) == sorted(docs.where("doc_id > 3").collect())
 
 
+def test_marked_rows_hold_all_ids(spark):
+    """Every bit of a byte and every block is found again, for negative and null ids too."""
+    rows = spark.range(-500, 500).select(F.col("id").alias("doc_id")).unionByName(
+        spark.sql("SELECT CAST(NULL AS BIGINT) AS doc_id"))
+    ids = rows.where("doc_id % 3 = 0")
+    chosen = {row.doc_id for row in ids.collect()}
+    assert {row.doc_id for row in marked(rows, ids).collect()} == chosen
+    others = [row.doc_id for row in marked(rows, ids, "left_anti").collect()]
+    assert len(others) == 1001 - len(chosen) and None in others and not chosen & set(others)
+
+
 def test_run_packs_what_is_left(spark, scratch):
     documents(spark, {1: STORY, 2: STORY, 3: "an owl", 4: None}).write.parquet(f"{scratch}/documents.parquet")
     rows = corpus_pipeline.run(spark, scratch).collect()
