@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cohortlens.llm import languages, packing, repeated_lines, secrets, similar_texts
-from cohortlens.llm.tables import read_documents, stored
+from cohortlens.llm.tables import marked, read_documents, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +39,12 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the smallest id."""
     groups = similar_texts.similar_documents(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    # Few documents go, so the texts of the others needn't be shuffled.
+    copies = stored(groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"))
+                    .where("NOT stays").select("doc_id"), "copies")
+    known = docs.where("doc_id IS NOT NULL")
+    return marked(known, copies, "left_anti").unionByName(
+        marked(known, copies).join(copies, "doc_id", "left_anti"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -67,6 +67,21 @@ def test_marked_rows_hold_all_ids(spark):
     assert len(others) == 1001 - len(chosen) and None in others and not chosen & set(others)
 
 
+def test_texts_that_stay_are_not_shuffled(spark, scratch):
+    """Only documents that may be copies go through the shuffled join."""
+    docs = documents(spark, {1: STORY, 2: STORY, 3: "an owl", 4: None})
+    docs = docs.unionAll(docs.where("doc_id = 3"))
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline.one_of_each_group(spark, docs, scratch)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(row.doc_id for row in kept.collect()) == [1, 3, 3, 4]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert "BroadcastHashJoin" in plan
+
+
 def test_run_packs_what_is_left(spark, scratch):
     documents(spark, {1: STORY, 2: STORY, 3: "an owl", 4: None}).write.parquet(f"{scratch}/documents.parquet")
     rows = corpus_pipeline.run(spark, scratch).collect()
